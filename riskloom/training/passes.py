@@ -1,0 +1,187 @@
+"""The Spark jobs of boosting. Each reads the binned rows once and serves a whole wave of trees."""
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.arrays import chunks, to_lists
+from riskloom.functions.gradients import (
+    MAX_CHUNK_ROWS,
+    Penalties,
+    Split,
+    best_split,
+    bin_goes_left,
+    bin_sums,
+    loss_terms,
+)
+from riskloom.functions.trees import Model, Node, leaf_positions, leaf_values
+from riskloom.operators.auc import roc_auc
+from riskloom.operators.relational import collect_bounded
+from riskloom.sources.storage import checkpoint
+from riskloom.training.binning import Chunk, Layout, read_chunks
+
+# No task adds up the sums of more shards than this; beyond it they are merged in stages.
+MAX_FAN_IN = 256
+
+_SUMS = "tree int, leaf int, source int, sums binary"
+_SPLITS = """tree long, leaf long, gain double, column long, last_left_bin long,
+    missing_left boolean, left_rows long, right_rows long, left_step double, right_step double"""
+
+
+class Sapling(NamedTuple):
+    """A tree that is still growing, with all that a task needs to sum up its open leaves."""
+
+    trial: int
+    held_out_fold: int
+    positive_weight: float
+    penalties: Penalties
+    row_salt: int
+    row_share: float
+    columns: np.ndarray
+    nodes: list[Node]
+    open_leaves: list[int]
+
+
+def find_splits(
+    binned: DataFrame, saplings: Sequence[Sapling], layout: Layout, bins: int
+) -> dict[int, dict[int, Split]]:
+    """The best split of every open leaf, by the sapling's place in the list and the leaf's position.
+
+    Tasks sum their rows' gradients per leaf, feature and bin. The sums are shuffled by leaf, and
+    the task that completes a leaf's sums picks its split. So the shuffle does not grow with the
+    rows, and only one short row per leaf is collected.
+    """
+
+    def split_rows(leaves: Iterable[tuple[int, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        found = [
+            {"tree": tree, "leaf": leaf, **split._asdict()}
+            for tree, leaf, sums in leaves
+            if (split := best_split(sums, saplings[tree].positive_weight, saplings[tree].penalties))
+        ]
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
+
+    def shard_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tree, leaf, sums in _sum_open_leaves(batches, saplings, layout.lanes, bins):
+            yield _sums_row(tree, leaf, 0, sums)
+
+    def merged_sums(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        yield _sums_row(*(part.as_py() for part in key), _add_up(batches, bins))
+
+    def merged_split(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        yield from split_rows([(key[0].as_py(), key[1].as_py(), _add_up(batches, bins))])
+
+    if layout.shards == 1:
+        # The only shard's sums are complete as they are, so there is nothing to shuffle.
+        splits = binned.mapInArrow(
+            lambda batches: split_rows(_sum_open_leaves(batches, saplings, layout.lanes, bins)),
+            _SPLITS,
+        )
+    else:
+        sums = binned.mapInArrow(shard_sums, _SUMS)
+        sums = sums.withColumn("source", (F.spark_partition_id() / layout.lanes).cast("int"))
+        sources = layout.shards
+        while sources > MAX_FAN_IN:
+            sums = sums.withColumn("source", (F.col("source") / MAX_FAN_IN).cast("int"))
+            sums = sums.groupBy("tree", "leaf", "source").applyInArrow(merged_sums, _SUMS)
+            sources = -(-sources // MAX_FAN_IN)
+        splits = sums.groupBy("tree", "leaf").applyInArrow(merged_split, _SPLITS)
+
+    by_tree: dict[int, dict[int, Split]] = defaultdict(dict)
+    for tree, leaf, *split in splits.collect():
+        by_tree[tree][leaf] = Split(*split)
+    return by_tree
+
+
+def _sum_open_leaves(
+    batches: Iterator[pa.RecordBatch], saplings: Sequence[Sapling], lanes: int, bins: int
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """``(tree, leaf, sums)`` over one task's rows, for the saplings of that task's lane."""
+    totals: dict[int, np.ndarray] = {}
+    for chunk in read_chunks(batches):
+        for tree in range(chunk.lane, len(saplings), lanes):
+            sums = _sum_chunk(chunk, saplings[tree], bins)
+            totals[tree] = totals[tree] + sums if tree in totals else sums
+    for tree, by_leaf in totals.items():
+        for leaf, sums in zip(saplings[tree].open_leaves, by_leaf):
+            yield tree, leaf, sums
+
+
+def _sum_chunk(chunk: Chunk, sapling: Sapling, bins: int) -> np.ndarray:
+    slot_of_node = np.full(len(sapling.nodes), -1)
+    slot_of_node[sapling.open_leaves] = range(len(sapling.open_leaves))
+    slots = slot_of_node.take(
+        leaf_positions(sapling.nodes, chunk.codes, len(chunk.labels), bin_goes_left)
+    )
+    # A row's lot depends on its id and the tree alone, so every pass and every retry agree on it.
+    lots = chunk.draws * np.uint64(sapling.row_salt) >> np.uint64(32)
+    drawn = lots < round(sapling.row_share * 2**32)
+    rows = np.flatnonzero(drawn & (slots >= 0) & (chunk.folds != sapling.held_out_fold))
+    terms = loss_terms(
+        chunk.margins[sapling.trial].take(rows), chunk.labels.take(rows), sapling.positive_weight
+    )
+    columns = [chunk.codes[column] for column in sapling.columns]
+    return bin_sums(columns, rows, slots.take(rows), terms, len(sapling.open_leaves), bins)
+
+
+def _sums_row(tree: int, leaf: int, source: int, sums: np.ndarray) -> pa.RecordBatch:
+    keys = [pa.array([number], pa.int32()) for number in (tree, leaf, source)]
+    return pa.record_batch([*keys, [sums.tobytes()]], names=["tree", "leaf", "source", "sums"])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch], bins: int) -> np.ndarray:
+    parts = (np.frombuffer(sums.as_buffer()) for batch in batches for sums in batch["sums"])
+    return sum(parts).reshape(3, -1, bins)
+
+
+def add_trees(binned: DataFrame, new_trees: dict[int, Model]) -> DataFrame:
+    """The binned rows with each trial's new trees added to its margins.
+
+    The result is checkpointed: losing an executor then costs at most the wave in progress.
+    """
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in chunks(batches, MAX_CHUNK_ROWS):
+            chunk = Chunk.of(rows)
+            margins = chunk.margins.copy()
+            for trial, trees in new_trees.items():
+                margins[trial] += sum(leaf_values(trees, chunk.codes, len(rows), bin_goes_left))
+            updated = rows.drop_columns("margins").append_column("margins", to_lists(margins))
+            yield from updated.to_batches()
+
+    return checkpoint(binned.mapInArrow(advance, binned.schema.toNullable()))
+
+
+def held_out_aucs(
+    binned: DataFrame, new_trees: dict[int, Model], held_out_folds: Sequence[int], layout: Layout
+) -> dict[int, list[float | None]]:
+    """Per trial, the exact AUC on its held-out fold after each of its new trees."""
+
+    def stages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in read_chunks(batches):
+            for trial, trees in new_trees.items():
+                rows = np.flatnonzero(chunk.folds == held_out_folds[trial])
+                codes = chunk.codes.take(rows, axis=1)
+                steps = list(leaf_values(trees, codes, len(rows), bin_goes_left))
+                margins = chunk.margins[trial].take(rows) + np.cumsum(steps, axis=0)
+                columns = [np.full(len(rows), trial), chunk.labels.take(rows), to_lists(margins)]
+                yield pa.record_batch(columns, names=["trial", "label", "margins"])
+
+    each_row_once = binned.where(F.pmod("draw", F.lit(layout.lanes)) == F.col("lane"))
+    staged = each_row_once.mapInArrow(stages, "trial long, label int, margins array<double>").select(
+        "trial", "label", F.posexplode("margins").alias("tree", "margin")
+    )
+    aucs = {trial: [None] * len(trees) for trial, trees in new_trees.items()}
+    measured = roc_auc(staged, "margin", "label", ["trial", "tree"])
+    for row in collect_bounded(measured, sum(map(len, aucs.values())), "a wave's AUCs").to_pylist():
+        aucs[row["trial"]][row["tree"]] = row["auc"]
+    return aucs
