@@ -192,13 +192,15 @@ HISTORY_MARKERS = (
 )
 
 
-def with_history_features(applications: DataFrame, tables: Tables) -> DataFrame:
-    """Append the 70 history features. A client absent from a history has null in all of its own.
+def history_features(clients: DataFrame, tables: Tables) -> DataFrame:
+    """The 70 history features of each of the given, distinct clients.
 
-    Each roll-up ends partitioned by client, so the joins add no shuffle on the history side.
+    A client absent from a history has null in all of that history's features. Each roll-up ends
+    partitioned by client, so the joins add no shuffle. They are made on the bare ids: carrying a
+    wide application row through five joins would copy it ten times.
     """
     return attach(
-        applications,
+        clients.select(CLIENT),
         CLIENT,
         bureau_rollup(tables["bureau"], tables["bureau_balance"]),
         previous_application_rollup(tables["previous_application"]),

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features.application import all_applications, with_application_features
-from riskloom.features.history import with_history_features
+from riskloom.features.history import history_features
 from riskloom.operators.encoding import encode, fit_dictionary
-from riskloom.operators.relational import select_existing, shared_columns, union_tagged
+from riskloom.operators.relational import attach, select_existing, shared_columns, union_tagged
 from riskloom.schema import CLIENT, LABEL, text_columns
 from riskloom.session import run_together
 from riskloom.sources.storage import checkpoint
@@ -44,16 +44,28 @@ def feature_names(matrix: DataFrame) -> list[str]:
 
 
 def with_all_features(applications: DataFrame, tables: Tables) -> DataFrame:
-    """Append the form and history features. Text columns stay text."""
-    return with_history_features(with_application_features(applications), tables)
+    """Append the form and history features to applications with distinct ids. Text stays text."""
+    return _with_features(applications, history_features(applications, tables))
+
+
+def _with_features(applications: DataFrame, history: DataFrame) -> DataFrame:
+    # Deriving the form features after the join lets them share its projection of the wide row.
+    joined = attach(applications, CLIENT, history)
+    featured = with_application_features(joined)
+    derived = featured.columns[len(joined.columns) :]
+    return select_existing(featured, [*applications.columns, *derived, *history.columns[1:]])
 
 
 def train_matrix(tables: Tables) -> DataFrame:
     """The labelled matrix alone, for work that never looks at the test applications."""
     applications = tables["application_train"]
     text = text_columns(applications.schema)
-    encoded = encode(applications, fit_dictionary(applications, text), text, CLIENT)
-    return with_all_features(encoded, tables)
+    featured, dictionary = run_together(
+        tables.spark,
+        lambda: with_all_features(applications, tables),
+        lambda: fit_dictionary(applications, text),
+    )
+    return encode(featured, dictionary, text, CLIENT)
 
 
 def build_matrices(tables: Tables, shared_codes: bool = False) -> Matrices:
@@ -65,21 +77,19 @@ def build_matrices(tables: Tables, shared_codes: bool = False) -> Matrices:
     """
     applications = all_applications(tables)
     text = text_columns(applications.drop("split").schema)
-    joined, dictionaries = run_together(
+    history, dictionaries = run_together(
         tables.spark,
-        lambda: checkpoint(with_all_features(applications, tables)),
+        lambda: checkpoint(history_features(applications, tables)),
         lambda: fit_dictionary(applications, text, by=["split"]),
     )
-    added = [name for name in joined.columns if name not in set(applications.columns)]
 
-    def rows_of(frame: DataFrame, split: str) -> DataFrame:
-        return frame.where(F.col("split") == split).drop("split")
+    def dictionary_of(split: str) -> DataFrame:
+        return dictionaries.where(F.col("split") == split).drop("split")
 
     def matrix_of(split: str) -> DataFrame:
-        source = tables[f"application_{split}"]
-        rows = select_existing(rows_of(joined, split), [*source.columns, *added])
-        dictionary = rows_of(dictionaries, "train" if shared_codes else split)
+        rows = _with_features(tables[f"application_{split}"], history)
+        dictionary = dictionary_of("train" if shared_codes else split)
         return encode(rows, dictionary, text_columns(rows.schema), CLIENT)
 
     train, test = run_together(tables.spark, lambda: matrix_of("train"), lambda: matrix_of("test"))
-    return Matrices(train, test, rows_of(dictionaries, "train"))
+    return Matrices(train, test, dictionary_of("train"))

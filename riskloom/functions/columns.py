@@ -3,6 +3,7 @@
 A missing value is null. A test on a missing value is false, and arithmetic on one is null.
 """
 
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -27,10 +28,19 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(quoted(value)) if isinstance(value, str) else value
 
 
+def typed_array(names: Iterable[str], element_type: str) -> Column:
+    """The named columns as one array of the given type, nulls kept."""
+    items = ", ".join(f"CAST({quoted(name)} AS {element_type})" for name in names)
+    return F.expr(f"CAST(array({items}) AS ARRAY<{element_type}>)")
+
+
 def double_array(names: Iterable[str]) -> Column:
-    """The named columns as one array of doubles, nulls kept."""
-    items = ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in names)
-    return F.expr(f"CAST(array({items}) AS ARRAY<DOUBLE>)")
+    return typed_array(names, "double")
+
+
+def literal_array(values: Iterable, element_type: str = "string") -> Column:
+    """A constant array, sent to Spark in one call; ``lit`` makes several calls per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def flag(condition: Column) -> Column:

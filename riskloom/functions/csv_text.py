@@ -18,7 +18,8 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def split_lines(body: Column) -> Column:
-    return F.split(body, r"\r?\n")
+    """Lines end with LF or CRLF. Splitting at one plain character avoids the regex engine."""
+    return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def split_fields(line: Column) -> Column:

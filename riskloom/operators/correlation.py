@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import chunks, to_matrix
-from riskloom.functions.columns import clip, double_array
+from riskloom.functions.columns import clip, double_array, literal_array
 from riskloom.operators.relational import literal_frame, melt
 
 _CELLS_PER_CHUNK = 1 << 23
@@ -25,95 +25,115 @@ def _pearson(sab: Column, saa: Column, sbb: Column, both_vary: Column) -> Column
 
 
 def correlate_with_label(frame: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Per ``feature``: ``pair_count``, ``correlation`` with a 0/1 label, and its mean per class."""
+    """``(feature, pair_count, correlation)`` for a few features, in built-in aggregates."""
     values = melt(frame, features, [label], name="feature")
     names = literal_frame(frame.sparkSession, zip(features), "feature string")
     x = F.when(F.col(label).isNotNull(), F.col("value"))
     y = F.when(F.col("value").isNotNull(), F.col(label).cast("double"))
     # Merged partial variances of a constant need not be exactly 0, so the extremes decide.
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    correlation = _pearson(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y), both_vary)
     return (
         values.unionByName(names, allowMissingColumns=True)
         .groupBy("feature")
-        .agg(
-            F.count(x).alias("pair_count"),
-            _pearson(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y), both_vary).alias("correlation"),
-            F.avg(F.when(F.col(label) == 0, F.col("value"))).alias("mean_negative"),
-            F.avg(F.when(F.col(label) == 1, F.col("value"))).alias("mean_positive"),
-        )
+        .agg(F.count(x).alias("pair_count"), correlation.alias("correlation"))
+    )
+
+
+def screen_against_label(frame: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """``correlate_with_label`` for hundreds of features, with each one's mean in either class."""
+    # Paired with a column that is present in one class only, a feature has that class's mean.
+    classes = {"mean_negative": 0, "mean_positive": 1}
+    marked = frame.withColumns({name: F.when(F.col(label) == value, 1) for name, value in classes.items()})
+    pairs = correlate_columns(marked, features, against=[label, *classes])
+
+    def against(partner: str, column: str) -> Column:
+        return F.max(F.when(F.col("column_b") == partner, F.col(column)))
+
+    return pairs.groupBy(F.col("column_a").alias("feature")).agg(
+        against(label, "pair_count").alias("pair_count"),
+        against(label, "correlation").alias("correlation"),
+        *(against(name, "mean_a").alias(name) for name in classes),
     )
 
 
-def correlate_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column_a, column_b, pair_count, correlation)``, ``column_a`` being the later one listed.
+def correlate_columns(
+    frame: DataFrame, columns: Sequence[str], against: Sequence[str] = ()
+) -> DataFrame:
+    """``(column_a, column_b, pair_count, correlation, mean_a)`` for many pairs of columns.
 
+    Each of ``columns`` is paired with those listed before it, or else with all of ``against``.
     Two hundred columns make twenty thousand pairs, far too many for SQL aggregates. So each task
     gets the moments of all pairs from a few matrix products, and Spark pools them pair by pair.
     The table is read once, and the shuffle holds moments only.
     """
-    width = len(columns)
+    names = [*against, *columns]
+    first, partners = max(len(against), 1), len(against) or len(names)
 
     def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, max(1, _CELLS_PER_CHUNK // width)):
-            yield pa.record_batch(_pair_moments(to_matrix(chunk["values"], width)))
+        for chunk in chunks(batches, max(1, _CELLS_PER_CHUNK // len(names))):
+            values = to_matrix(chunk["values"], len(names))
+            yield pa.record_batch(_pair_moments(values, first, partners))
 
-    partials = frame.select(double_array(columns).alias("values")).mapInArrow(
-        partial_moments, _MOMENTS
-    )
-    every_pair = frame.sparkSession.range(1, width, 1, 1).selectExpr(
-        "int(id) AS a", "explode(sequence(0, int(id) - 1)) AS b", "0L AS n"
+    partials = frame.select(double_array(names).alias("values")).mapInArrow(partial_moments, _MOMENTS)
+    every_pair = frame.sparkSession.range(first, len(names), 1, 1).selectExpr(
+        "int(id) AS a", f"explode(sequence(0, least(int(id), {partners}) - 1)) AS b", "0L AS n"
     )
     pair, n = Window.partitionBy("a", "b"), F.col("n")
     centred = partials.unionByName(every_pair, allowMissingColumns=True).withColumns(
         {
-            f"shift_{side}": F.col(f"mean_{side}")
-            - F.try_divide(F.sum(n * F.col(f"mean_{side}")).over(pair), F.sum(n).over(pair))
+            f"centre_{side}": F.try_divide(
+                F.sum(n * F.col(f"mean_{side}")).over(pair), F.sum(n).over(pair)
+            )
             for side in "ab"
         }
     )
 
-    def pooled(first: str, second: str) -> Column:
-        between_tasks = n * F.col(f"shift_{first}") * F.col(f"shift_{second}")
-        return F.sum(F.col(f"s{first}{second}") + between_tasks)
+    def pooled(sides: str) -> Column:
+        shift_1, shift_2 = (F.col(f"mean_{side}") - F.col(f"centre_{side}") for side in sides)
+        return F.sum(F.col(f"s{sides}") + n * shift_1 * shift_2)
 
     def varies(side: str) -> Column:
         return (F.max(f"s{side}{side}") > 0) | (F.min(f"mean_{side}") < F.max(f"mean_{side}"))
 
-    correlation = _pearson(
-        pooled("a", "b"), pooled("a", "a"), pooled("b", "b"), varies("a") & varies("b")
-    )
-    names = F.lit(list(columns))
+    correlation = _pearson(pooled("ab"), pooled("aa"), pooled("bb"), varies("a") & varies("b"))
     return (
         centred.groupBy("a", "b")
-        .agg(F.sum(n).alias("pair_count"), correlation.alias("correlation"))
-        .select(
-            F.get(names, "a").alias("column_a"),
-            F.get(names, "b").alias("column_b"),
-            "pair_count",
-            "correlation",
+        .agg(
+            F.get(literal_array(names), "a").alias("column_a"),
+            F.get(literal_array(names), "b").alias("column_b"),
+            F.sum(n).alias("pair_count"),
+            correlation.alias("correlation"),
+            F.max("centre_a").alias("mean_a"),
         )
+        .drop("a", "b")
     )
 
 
-def _pair_moments(values: np.ndarray) -> dict[str, np.ndarray]:
-    """Count, means and centred sums of products for the column pairs that share a row here."""
+def _pair_moments(values: np.ndarray, first: int, partners: int) -> dict[str, np.ndarray]:
+    """Count, means and centred sums of products of the pairs that share a row in this chunk.
+
+    The pairs are all ``a > b`` with ``a >= first`` and ``b < partners``.
+    """
     present = ~np.isnan(values)
     middles = np.array([np.median(row[has]) if has.any() else 0.0 for row, has in zip(values, present)])
     shifted = np.where(present, values - middles[:, None], 0.0)
-    weights = present.astype(float)
-    counts, sums = weights @ weights.T, shifted @ weights.T
-    squares, products = shifted**2 @ weights.T, shifted @ shifted.T
+    ones, squared = present.astype(float), shifted**2
+    a, b = np.nonzero(np.tril(ones @ ones[:partners].T, -1))
+    a, b = a[a >= first], b[a >= first]
+
+    def total(of_a: np.ndarray, of_b: np.ndarray) -> np.ndarray:
+        return (of_a @ of_b[:partners].T)[a, b]
 
-    a, b = np.nonzero(np.tril(counts, -1))
-    n, sum_a, sum_b = counts[a, b], sums[a, b], sums[b, a]
+    n, sum_a, sum_b = total(ones, ones), total(shifted, ones), total(ones, shifted)
+    raw_aa, raw_bb = total(squared, ones), total(ones, squared)
     mean_a, mean_b = middles[a] + sum_a / n, middles[b] + sum_b / n
-    saa, sbb = squares[a, b] - sum_a**2 / n, squares[b, a] - sum_b**2 / n
-    sab = products[a, b] - sum_a * sum_b / n
+    saa, sbb = raw_aa - sum_a**2 / n, raw_bb - sum_b**2 / n
+    sab = total(shifted, shifted) - sum_a * sum_b / n
 
     # A pair whose shared rows are (nearly) constant, away from the column's middle, is done again
     # on those rows alone. A constant then has a spread of exactly 0.
-    shaky = (saa < _CANCELLATION * squares[a, b]) | (sbb < _CANCELLATION * squares[b, a])
-    for pair in np.flatnonzero(shaky):
+    for pair in np.flatnonzero((saa < _CANCELLATION * raw_aa) | (sbb < _CANCELLATION * raw_bb)):
         shared = values[[a[pair], b[pair]]][:, present[a[pair]] & present[b[pair]]]
         means = shared[:, 0] + (shared - shared[:, :1]).mean(axis=1)
         x, y = shared - means[:, None]

@@ -1,4 +1,4 @@
-"""Judging scores against labels: folds, boosting rounds, cut-offs, deciles and exemplary rows."""
+"""Measuring scores against labels: folds, boosting rounds, cut-offs, deciles and exemplary rows."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

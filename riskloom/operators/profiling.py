@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import quoted, round_half_even
+from riskloom.functions.columns import literal_array, quoted, round_half_even
 from riskloom.operators.ranking import rank_rows, rank_summary
 from riskloom.operators.relational import literal_frame, union_tagged
 
@@ -30,9 +30,9 @@ def count_missing(frame: DataFrame, columns: Sequence[str] | None = None) -> Dat
     present = ", ".join(f"count({quoted(name)})" for name in columns)
     totals = frame.selectExpr("count(*) AS row_count", f"array({present}) AS present")
     return totals.select("row_count", F.posexplode("present").alias("position", "values")).select(
-        F.get(F.lit(columns), "position").alias("column_name"),
+        F.get(literal_array(columns), "position").alias("column_name"),
         (F.col("position") + 1).alias("column_no"),
-        F.get(F.lit([types[name] for name in columns]), "position").alias("data_type"),
+        F.get(literal_array(types[name] for name in columns), "position").alias("data_type"),
         "row_count",
         (F.col("row_count") - F.col("values")).alias("missing_count"),
     )
@@ -89,5 +89,5 @@ def default_rate_by(
     return (
         rates.withColumn("overall_rate", rate)
         .where(F.col(name).isNotNull())
-        .orderBy(F.array_position(F.lit(list(segments)), F.col(name)))
+        .orderBy(F.array_position(literal_array(segments), F.col(name)))
     )

@@ -12,7 +12,7 @@ from riskloom.sources.storage import checkpoint
 # Doubles that differ only by summation order must not swap ranks, so they compare at 9 decimals.
 RANK_DECIMALS = 9
 
-_BUCKETS_PER_LOG_UNIT = 8192
+_BUCKETS_PER_LOG_UNIT = 1024
 _BELOW_LEAST_LOG = -750.0
 
 
@@ -23,7 +23,7 @@ def rank_key(value: ColumnOrName) -> Column:
 def magnitude_bucket(value: ColumnOrName) -> Column:
     """A bucket number that never falls as the value rises.
 
-    A bucket spans about 0.01% of its values' magnitude, so running sums over distinct values can
+    A bucket spans about 0.1% of its values' magnitude, so running sums over distinct values can
     be taken inside buckets in parallel and then across the few buckets. The cut points need no
     look at the data, and outliers do not crowd the other values together.
     """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from riskloom.functions.columns import ColumnOrName, quoted
+from riskloom.functions.columns import ColumnOrName, literal_array, quoted, typed_array
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 64 << 20
@@ -80,13 +80,15 @@ def melt(
     value: str = "value",
     value_type: str = "double",
 ) -> DataFrame:
-    """One row per input row and column, so that one scan and one grouping serve all columns."""
+    """One row per input row and column, so that one scan and one grouping serve all columns.
+
+    It explodes an array. ``DataFrame.unpivot`` would compile a projection per column in each task.
+    """
+    cells = F.posexplode(typed_array(columns, value_type)).alias("_position", value)
     kept = [quoted(column) for column in keep]
-    if not columns:
-        nothing = (f"string(NULL) AS {name}", f"CAST(NULL AS {value_type}) AS {value}")
-        return frame.selectExpr(*kept, *nothing).limit(0)
-    casts = (f"CAST({quoted(column)} AS {value_type}) AS {quoted(column)}" for column in columns)
-    return frame.selectExpr(*kept, *casts).unpivot(kept, None, name, value)
+    return frame.select(*kept, cells).select(
+        *kept, F.get(literal_array(columns), "_position").alias(name), value
+    )
 
 
 def attach(parents: DataFrame, key: str, *rollups: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How good the saved models are, judged on the applications that each of them held out."""
+"""How good the saved models are, measured on the applications that each of them held out."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

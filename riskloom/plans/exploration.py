@@ -277,7 +277,7 @@ def default_rate_by_lateness_trend(spark: SparkSession, data_dir: str) -> DataFr
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and ten key numeric columns, each correlated with each."""
-    return correlate_columns(_train(spark, data_dir), [LABEL, *KEY_NUMBERS])
+    return correlate_columns(_train(spark, data_dir), [LABEL, *KEY_NUMBERS]).drop("mean_a")
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,8 +298,7 @@ def derived_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     """Each of the 18 form features against default: which of them earn their place?"""
     train = _train(spark, data_dir)
     featured = with_application_features(train)
-    correlations = correlate_with_label(featured, featured.columns[len(train.columns) :], LABEL)
-    return correlations.select("feature", "pair_count", "correlation")
+    return correlate_with_label(featured, featured.columns[len(train.columns) :], LABEL)
 
 
 def client_behaviour_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,7 +310,7 @@ def behaviour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default against days past due and late payments, among the clients who have such history."""
     clients = _labels_with(spark, data_dir, *REPAYMENT_METRICS)
     correlations = correlate_with_label(clients, REPAYMENT_METRICS, LABEL)
-    return correlations.select(F.col("feature").alias("metric"), "pair_count", "correlation")
+    return correlations.withColumnRenamed("feature", "metric")
 
 
 def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

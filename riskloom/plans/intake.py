@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.application import with_application_features
-from riskloom.features.history import with_history_features
+from riskloom.features.history import history_features
+from riskloom.functions.columns import literal_array
 from riskloom.functions.trees import split_features
 from riskloom.operators.relational import attach_to_repeated, latest_per_key, select_existing
 from riskloom.operators.scoring import mean_score_under, risk_label
@@ -47,7 +48,7 @@ def application_csv_ingest(
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: how its header departs from the form, and why its records fail."""
     files = read_table(spark, data_dir, "application_files")
-    known = F.lit(APPLICATION.names)
+    known = literal_array(APPLICATION.names)
     headers = files.withColumn("header", header_names()).select(
         "file_id",
         F.size(F.array_except(known, "header")).alias("absent_columns"),
@@ -132,7 +133,7 @@ def score_new_applications(
     )
     needed = ["file_id", "line_no", CLIENT, *split_features(models)]
     forms = select_existing(with_application_features(records), needed)
-    history = with_history_features(records.select(CLIENT).distinct(), tables)
+    history = history_features(records.select(CLIENT).distinct(), tables)
     rows = attach_to_repeated(forms, CLIENT, select_existing(history, needed), ["file_id", "line_no"])
     scores = rows.select("file_id", "line_no", CLIENT, mean_score_under(models).alias("score"))
     return store_table(scores.withColumn("risk_label", risk_label()), child(output_dir, "scores"))

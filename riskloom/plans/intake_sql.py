@@ -46,7 +46,7 @@ _BAD_NUMBER = " OR ".join(
     if sql_type != "VARCHAR"
 )
 
-_JUDGED = f"""
+_CHECKED = f"""
     SELECT *, CASE WHEN malformed THEN 'malformed' WHEN sk_id_curr IS NULL THEN 'missing_id'
         WHEN {_BAD_NUMBER} THEN 'bad_number' ELSE 'accepted' END AS outcome
     FROM (
@@ -59,7 +59,7 @@ _JUDGED = f"""
 ACCEPTED_RECORDS_SQL = f"""
     SELECT file_id, received_at, line_no,
         {", ".join(f"TRY_CAST({name} AS {sql_type}) AS {name}" for name, sql_type in _TYPES.items())}
-    FROM ({_JUDGED}) WHERE outcome = 'accepted'
+    FROM ({_CHECKED}) WHERE outcome = 'accepted'
 """
 
 LATEST_RECORDS_SQL = f"""
@@ -81,7 +81,7 @@ DELIVERY_AUDIT_SQL = f"""
     FROM (
         SELECT file_id, len(header) AS named, len(list_intersect(header, {list(_TYPES)})) AS known
         FROM ({_FILES})
-    ) LEFT JOIN ({_JUDGED}) USING (file_id) GROUP BY file_id, named, known
+    ) LEFT JOIN ({_CHECKED}) USING (file_id) GROUP BY file_id, named, known
 """
 
 CSV_SCHEMA_INFERENCE_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.features.matrix import build_matrices, feature_names, train_matrix
 from riskloom.functions.columns import percent
 from riskloom.operators.auc import roc_auc
-from riskloom.operators.correlation import correlate_columns, correlate_with_label
+from riskloom.operators.correlation import correlate_columns, screen_against_label
 from riskloom.operators.profiling import count_missing
 from riskloom.operators.ranking import rank_key, rank_summary
 from riskloom.operators.relational import literal_frame, melt, spread, union_rows
@@ -21,7 +21,7 @@ MIN_SHARED_ROWS = 3
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model feature's correlation with default, and its mean in each class."""
     matrix = train_matrix(Tables(spark, data_dir))
-    return correlate_with_label(matrix, feature_names(matrix), LABEL).withColumnsRenamed(
+    return screen_against_label(matrix, feature_names(matrix), LABEL).withColumnsRenamed(
         {"mean_negative": "mean_repaid", "mean_positive": "mean_default"}
     )
 
@@ -52,7 +52,7 @@ def feature_missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def redundant_feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of model features that say nearly the same thing."""
     matrix = train_matrix(Tables(spark, data_dir))
-    pairs = correlate_columns(matrix, sorted(feature_names(matrix), reverse=True))
+    pairs = correlate_columns(matrix, sorted(feature_names(matrix), reverse=True)).drop("mean_a")
     return pairs.where(
         (F.col("pair_count") >= MIN_SHARED_ROWS) & (F.abs("correlation") >= REDUNDANT_CORRELATION)
     ).withColumnsRenamed({"column_a": "feature_a", "column_b": "feature_b"})

@@ -7,7 +7,7 @@ and unknown ones ignored. Everything here is row-wise, so it works on batches an
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import double_array
+from riskloom.functions.columns import double_array, literal_array
 from riskloom.functions.csv_text import is_missing, split_fields, split_lines
 from riskloom.schema import APPLICATION, CLIENT, numeric_features, text_columns
 
@@ -67,13 +67,15 @@ def parse_applications(files: DataFrame) -> DataFrame:
     ``rejection`` is null for an accepted record. Store the result before filtering on it: Spark
     would otherwise parse a record again for each filter.
     """
-    wanted = F.split(F.lit(",".join(APPLICATION.names)), ",")
-    positions = F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))
-    in_schema_order = F.transform("positions", lambda position: F.get("fields", position))
-    texts = F.transform(in_schema_order, lambda text: F.when(~is_missing(text), text))
-    records = split_records(files, positions=positions).select(
-        *ARRIVAL, "raw", F.when(F.col("fields").isNotNull(), texts).alias("texts")
+    wanted = literal_array(APPLICATION.names)
+    places = F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))
+    # Most files have exactly the expected header; their fields need no looking up.
+    records = split_records(files, places=F.when(F.col("header") != wanted, places))
+    in_order = F.when(F.col("places").isNull() | F.col("fields").isNull(), F.col("fields")).otherwise(
+        F.transform("places", lambda place: F.get("fields", place))
     )
+    texts = F.transform(in_order, lambda text: F.when(~is_missing(text), text))
+    records = records.select(*ARRIVAL, "raw", texts.alias("texts"))
     typed = records.selectExpr(
         "*",
         *(
@@ -93,14 +95,19 @@ def _has_bad_number() -> Column:
     """Whether a numeric column holds text that is not a finite number of its type.
 
     A cast alone is too lenient: it takes edge spaces, "Infinity", "1f" and hexadecimal. One look
-    for foreign characters in all numeric fields together rules those out.
+    for foreign characters in all numeric fields together rules those out. A field that does not
+    cast at all is treated like one that overflows.
     """
-    numeric = [CLIENT, *numeric_features(APPLICATION)]
-    texts = F.expr(f"array({', '.join(f'texts[{APPLICATION.names.index(n)}]' for n in numeric)})")
-    finite = F.filter(double_array(numeric), lambda value: F.abs(value) < float("inf"))
-    return F.array_join(texts, "").rlike(r"[^0-9+\-.eE]") | (
-        F.size(finite) < F.size(F.array_compact(texts))
+    numeric = {
+        name: f"texts[{APPLICATION.names.index(name)}]"
+        for name in (CLIENT, *numeric_features(APPLICATION))
+    }
+    foreign = F.expr(f"concat_ws('', {', '.join(numeric.values())})").rlike(r"[^0-9+\-.eE]")
+    sizes = (
+        f"coalesce(abs(double({name})), if({text} IS NULL, 0D, double('inf')))"
+        for name, text in numeric.items()
     )
+    return foreign | F.expr(f"greatest({', '.join(sizes)}) = double('inf')")
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Mapping
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +34,12 @@ def load_models(trees: DataFrame, name: str, fold: int | None = None) -> dict[in
     )
     if not rows.num_rows:
         raise LookupError(f"There is no saved {name!r} model" + (f" of fold {fold}" if fold else ""))
+    rows = rows.sort_by([("fold", "ascending"), ("round_no", "ascending")])
+    node_lists = rows["nodes"].combine_chunks()
+    all_nodes = map(Node, *(node_lists.flatten().field(name).to_pylist() for name in Node._fields))
     models = defaultdict(list)
-    for row in rows.sort_by([("fold", "ascending"), ("round_no", "ascending")]).to_pylist():
-        models[row["fold"]].append([Node(**node) for node in row["nodes"]])
+    for number, size in zip(rows["fold"].to_pylist(), node_lists.value_lengths().to_pylist()):
+        models[number].append(list(islice(all_nodes, size)))
     return dict(models)
 
 
