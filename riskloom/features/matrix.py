@@ -65,7 +65,7 @@ def train_matrix(tables: Tables) -> DataFrame:
         lambda: with_all_features(applications, tables),
         lambda: fit_dictionary(applications, text),
     )
-    return encode(featured, dictionary, text, CLIENT)
+    return encode(featured, dictionary, text)
 
 
 def build_matrices(tables: Tables, shared_codes: bool = False) -> Matrices:
@@ -89,7 +89,7 @@ def build_matrices(tables: Tables, shared_codes: bool = False) -> Matrices:
     def matrix_of(split: str) -> DataFrame:
         rows = _with_features(tables[f"application_{split}"], history)
         dictionary = dictionary_of("train" if shared_codes else split)
-        return encode(rows, dictionary, text_columns(rows.schema), CLIENT)
+        return encode(rows, dictionary, text_columns(rows.schema))
 
     train, test = run_together(tables.spark, lambda: matrix_of("train"), lambda: matrix_of("test"))
     return Matrices(train, test, dictionary_of("train"))

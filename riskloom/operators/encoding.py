@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import as_column
 from riskloom.operators.ranking import rank_rows
 from riskloom.operators.relational import collect_bounded, melt
+from riskloom.schema import CLIENT
 
 UNKNOWN_CODE = -1
 
@@ -44,7 +45,7 @@ def encode(
     frame: DataFrame,
     dictionary: DataFrame,
     columns: Sequence[str],
-    row_id: str,
+    row_id: Sequence[str] = (CLIENT,),
     inline_categories: int = INLINE_CATEGORIES,
 ) -> DataFrame:
     """Replace the text columns by their codes, in place. Null and unseen values become -1.
@@ -90,13 +91,18 @@ def _inline_code(name: str, entries: Sequence[tuple[str, int]]) -> Column:
 
 
 def _join_rare_codes(
-    frame: DataFrame, dictionary: DataFrame, name: str, inline: Column, row_id: str, output: str
+    frame: DataFrame,
+    dictionary: DataFrame,
+    name: str,
+    inline: Column,
+    row_id: Sequence[str],
+    output: str,
 ) -> DataFrame:
     entries = dictionary.where(F.col("column_name") == name).select(
         F.struct(F.col("category").alias("text"), F.lit(-1).alias("salt")).alias("_entry"),
         F.col("code").alias(output),
     )
     settled = inline.isNotNull() | as_column(name).isNull()
-    salt = F.when(settled, F.pmod(F.hash(row_id), F.lit(_SPREAD_KEYS))).otherwise(-1)
+    salt = F.when(settled, F.pmod(F.hash(*row_id), F.lit(_SPREAD_KEYS))).otherwise(-1)
     key = F.struct(as_column(name).alias("text"), salt.alias("salt"))
     return frame.join(entries, key == F.col("_entry"), "left").drop("_entry")

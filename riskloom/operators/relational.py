@@ -132,15 +132,15 @@ def top_k(frame: DataFrame, k: int, *order: ColumnOrName) -> DataFrame:
     return frame.orderBy(*order).limit(k)
 
 
-def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest by the ``order`` columns, null counting lowest.
 
     This is an aggregate and not a window: each task reduces its rows of a key to one before the
     shuffle, so a key that repeats very often is no hot spot. It also works on a stream.
     """
-    others = ", ".join(quoted(name) for name in frame.columns if name not in keys)
+    others = ", ".join(quoted(name) for name in frame.columns if name != key)
     winner = F.max_by(F.expr(f"struct({others})"), F.struct(*order))
-    return frame.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*")
+    return frame.groupBy(key).agg(winner.alias("_winner")).select(key, "_winner.*")
 
 
 def overall(frame: DataFrame, aggregate: Column) -> Column:

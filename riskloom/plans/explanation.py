@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.features.application import all_applications
 from riskloom.features.matrix import with_all_features
-from riskloom.operators.explain import waterfall_rows, with_attributions, with_waterfall
+from riskloom.operators.explain import attribution_rows, waterfall_rows, with_attributions, with_waterfall
 from riskloom.operators.histogram import BIN_COLUMNS
 from riskloom.operators.ranking import rank_key, rank_summary
 from riskloom.operators.relational import spread
@@ -56,7 +56,7 @@ def base_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each form column adds to each test application's log-odds."""
     explained = _explain_forms(Tables(spark, data_dir), "application_test")
-    return explained.select(CLIENT, F.inline_outer("attributions"), "base_value")
+    return attribution_rows(explained, [CLIENT])
 
 
 def shapley_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def shapley_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """``shapley_values`` under the model that also knows the applicant's history."""
     explained = _explain_with_history(Tables(spark, data_dir))
-    return explained.select(CLIENT, F.inline_outer("attributions"), "base_value")
+    return attribution_rows(explained, [CLIENT])
 
 
 def history_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +80,7 @@ def shapley_global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features by how far they move the labelled applications' log-odds, beside their split counts."""
     tables = Tables(spark, data_dir)
     effects = (
-        _explain_forms(tables, "application_train")
-        .select(F.inline_outer("attributions"))
+        attribution_rows(_explain_forms(tables, "application_train"), keep=[])
         .groupBy("feature")
         .agg(F.avg(F.abs("shapley")).alias("mean_abs_shapley"), F.avg("shapley").alias("mean_shapley"))
     )

@@ -18,7 +18,7 @@ from riskloom.functions.columns import (
 )
 from riskloom.operators.correlation import correlate_columns, correlate_with_label
 from riskloom.operators.encoding import count_categories, melt_categories
-from riskloom.operators.histogram import BIN_COLUMNS, histogram, with_density
+from riskloom.operators.histogram import BIN_COLUMNS, column_histograms, histogram, with_density
 from riskloom.operators.profiling import (
     default_measures,
     default_rate_by,
@@ -142,14 +142,13 @@ def sentinel_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employment_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of years in the job, among those who have one."""
-    years = days_to_years(sentinel_to_null("days_employed")).alias("value")
-    return histogram(_train(spark, data_dir).select(years), 50).select(*BIN_COLUMNS)
+    years = days_to_years(sentinel_to_null("days_employed")).alias("years")
+    return column_histograms(_train(spark, data_dir).select(years), ["years"], 50).select(*BIN_COLUMNS)
 
 
 def amount_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of income, credit, annuity and goods price over all labelled applications."""
-    bins = histogram(melt(_train(spark, data_dir), AMOUNTS), 50, ["column_name"])
-    return bins.select("column_name", *BIN_COLUMNS)
+    return column_histograms(_train(spark, data_dir), AMOUNTS, 50).select("column_name", *BIN_COLUMNS)
 
 
 def density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:

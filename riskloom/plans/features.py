@@ -13,19 +13,11 @@ from riskloom.functions.columns import double_array
 from riskloom.operators.encoding import encode, fit_dictionary
 from riskloom.operators.profiling import shapes
 from riskloom.operators.relational import attach
-from riskloom.operators.rollup import (
-    finish_rollup,
-    maximum,
-    merge_rollups,
-    mergeable,
-    rollup,
-    size,
-    total,
-)
+from riskloom.operators.rollup import finish_rollup, maximum, rollup, size, total
 from riskloom.schema import CLIENT, LABEL, LOAN, text_columns
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.run_folder import RunFolder
-from riskloom.sources.storage import checkpoint, new_folder
+from riskloom.sources.storage import new_folder
 from riskloom.sources.tables import Tables, read_table
 
 log = logging.getLogger(__name__)
@@ -151,7 +143,7 @@ def encode_with_train_dictionary(
     tables, run = Tables(spark, data_dir), RunFolder(spark, run_dir)
     text = text_columns(tables["application_test"].schema)
     run.save("dictionary", fit_dictionary(tables["application_train"], text))
-    return encode(tables["application_test"].select(CLIENT, *text), run.load("dictionary"), text, CLIENT)
+    return encode(tables["application_test"].select(CLIENT, *text), run.load("dictionary"), text)
 
 
 def monthly_loads(balances: DataFrame, recent_months: int = 2) -> dict[int, DataFrame]:
@@ -168,17 +160,10 @@ def merge_pos_loads(spark: SparkSession, loads: Mapping[int, DataFrame], path: s
     The table keeps sums and counts rather than means, so a load is merged without the earlier
     ones, and only its own clients are written. A load that the table already has is not read.
     """
-    table = KeyedTable(spark, path, [CLIENT])
+    table = KeyedTable(spark, path, CLIENT)
     measures = {**history.pos_cash_measures(), "last_load": maximum("load")}
     for number, load in sorted(loads.items()):
-        if table.has(number):
-            continue
-        changed = rollup(load.withColumn("load", F.lit(number)), CLIENT, mergeable(measures))
-        if table.last_version() is not None:
-            changed = checkpoint(changed)
-            both = changed.unionByName(table.read(only=changed.select(CLIENT)))
-            changed = merge_rollups(both, CLIENT, measures)
-        table.upsert(changed, number)
+        table.accumulate(load.withColumn("load", F.lit(number)), measures, number)
     return finish_rollup(table.read(), CLIENT, measures)
 
 

@@ -1,16 +1,19 @@
 """Newly delivered applications: parse, audit, merge and score them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.application import with_application_features
 from riskloom.features.history import history_features
 from riskloom.functions.columns import literal_array
-from riskloom.functions.trees import split_features
+from riskloom.functions.trees import Model, split_features
+from riskloom.operators.encoding import encode
 from riskloom.operators.relational import attach_to_repeated, latest_per_key, select_existing
 from riskloom.operators.scoring import mean_score_under, risk_label
 from riskloom.operators.type_inference import infer_types
-from riskloom.schema import APPLICATION, CLIENT
+from riskloom.schema import APPLICATION, CLIENT, text_columns
 from riskloom.session import run_together
 from riskloom.sources.deliveries import (
     ARRIVAL,
@@ -24,6 +27,7 @@ from riskloom.sources.deliveries import (
 )
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.models import FULL, load_models
+from riskloom.sources.run_folder import RunFolder
 from riskloom.sources.storage import checkpoint, child, new_folder, store_table, write_table
 from riskloom.sources.tables import Tables, read_table
 
@@ -84,7 +88,7 @@ class PendingApplications:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, [CLIENT], newest_by=ARRIVAL)
+        self.table = KeyedTable(spark, path, CLIENT, newest_by=ARRIVAL)
 
     def start(self, applications: DataFrame) -> None:
         """Write the first contents, unless the table has some."""
@@ -99,7 +103,7 @@ class PendingApplications:
 
     def merge(self, records: DataFrame) -> None:
         """Replace or insert each applicant's whole row by their latest accepted record."""
-        winners = latest_per_key(records, [CLIENT], ARRIVAL)
+        winners = latest_per_key(records, CLIENT, ARRIVAL)
         stored = self.table.read().select(CLIENT, F.col("change_kind").alias("so_far"))
         kind = F.when(F.col("so_far") != "inserted", "replaced").otherwise("inserted")
         changes = winners.join(stored, CLIENT, "left").withColumn("change_kind", kind)
@@ -120,6 +124,17 @@ def application_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     return pending.table.read().select(*compact_form(), "change_kind", "file_id")
 
 
+def score_records(records: DataFrame, tables: Tables, models: Sequence[Model]) -> DataFrame:
+    """Each accepted record's mean score under models that read the feature matrix."""
+    record_id = ["file_id", "line_no"]
+    needed = [*record_id, CLIENT, *split_features(models)]
+    forms = select_existing(with_application_features(records), needed)
+    history = select_existing(history_features(records.select(CLIENT).distinct(), tables), needed)
+    rows = attach_to_repeated(forms, CLIENT, history, record_id)
+    scores = rows.select(*record_id, CLIENT, mean_score_under(models).alias("score"))
+    return scores.withColumn("risk_label", risk_label())
+
+
 def score_new_applications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -131,9 +146,14 @@ def score_new_applications(
         lambda: admit(tables["application_files"], child(output_dir, "quarantine")),
         lambda: list(load_models(tables["model_trees"], FULL).values()),
     )
-    needed = ["file_id", "line_no", CLIENT, *split_features(models)]
-    forms = select_existing(with_application_features(records), needed)
-    history = history_features(records.select(CLIENT).distinct(), tables)
-    rows = attach_to_repeated(forms, CLIENT, select_existing(history, needed), ["file_id", "line_no"])
-    scores = rows.select("file_id", "line_no", CLIENT, mean_score_under(models).alias("score"))
-    return store_table(scores.withColumn("risk_label", risk_label()), child(output_dir, "scores"))
+    return store_table(score_records(records, tables, models), child(output_dir, "scores"))
+
+
+def score_deliveries(spark: SparkSession, data_dir: str, run_dir: str, output_dir: str) -> DataFrame:
+    """Score every accepted record with a training run's own model and category codes."""
+    tables, run = Tables(spark, data_dir), RunFolder(spark, run_dir)
+    run.require_finished()
+    model, dictionary = run.load_model(), run.load("dictionary")
+    records = admit(tables["application_files"], child(output_dir, "quarantine"))
+    encoded = encode(records, dictionary, text_columns(APPLICATION), ["file_id", "line_no"])
+    return store_table(score_records(encoded, tables, [model.trees]), child(output_dir, "scores"))

@@ -84,13 +84,14 @@ def save_best_model(
 def prepare_run(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> RunFolder:
     """Fill a run folder from the saved full models, as if the training job had just fitted them."""
     tables, run = Tables(spark, data_dir), RunFolder(spark, run_dir)
-    matrices, models, _ = run_together(
-        spark,
-        lambda: save_matrices(build_matrices(tables), run),
-        lambda: load_models(tables["model_trees"], FULL),
-        lambda: save_profiles(run, tables),
-    )
-    save_best_model(run, matrices.train, FULL, models, matrices.features)
+    with run.rewriting():
+        matrices, models, _ = run_together(
+            spark,
+            lambda: save_matrices(build_matrices(tables), run),
+            lambda: load_models(tables["model_trees"], FULL),
+            lambda: save_profiles(run, tables),
+        )
+        save_best_model(run, matrices.train, FULL, models, matrices.features)
     return run
 
 
@@ -133,6 +134,7 @@ def predict(spark: SparkSession, run_dir: str, submission_path: str | None = Non
     """
     run = RunFolder(spark, run_dir)
     run.require(*HANDOVER)
+    run.require_finished()
     model, oof_auc = run.load_model(), run.load_json("auc.json")["oof_auc"]
     log.info("Scoring with the model of fold %d; out-of-fold AUC %s", model.fold, oof_auc)
     submission_path = submission_path or run.path_of(SUBMISSION)

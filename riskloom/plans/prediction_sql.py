@@ -1,7 +1,6 @@
 """What the prediction jobs return, stated in DuckDB SQL. The tests hold the jobs to it."""
 
 from riskloom.plans.evaluation_sql import (
-    BEST_FOLD_SQL,
     FORM_SCORES_SQL,
     FULL_SCORES_SQL,
     RISK_LABEL,
@@ -19,25 +18,30 @@ PROFILE_COLUMNS = """sk_id_curr, amt_income_total, amt_credit, amt_annuity, amt_
     name_education_type, name_family_status, cnt_children, cnt_fam_members, ext_source_1,
     ext_source_2, ext_source_3, amt_req_credit_bureau_year, region_rating_client"""
 
-_RUN = f"""
-    oof AS MATERIALIZED ({FULL_SCORES_SQL}),
-    aucs AS MATERIALIZED ({auc_by_fold("FROM oof")}),
-    best AS MATERIALIZED (
-        SELECT fold AS best_fold FROM (SELECT unnest([1, 2, 3, 4, 5]) AS fold) LEFT JOIN aucs USING (fold)
-        ORDER BY auc DESC NULLS LAST, fold LIMIT 1
-    )
-"""
 _BEST = "(SELECT best_fold FROM best)"
 
+
+def _run(out_of_fold_scores: str) -> str:
+    return f"""
+        oof AS MATERIALIZED ({out_of_fold_scores}),
+        aucs AS MATERIALIZED ({auc_by_fold("FROM oof")}),
+        best AS MATERIALIZED (
+            SELECT fold AS best_fold
+            FROM (SELECT unnest([1, 2, 3, 4, 5]) AS fold) LEFT JOIN aucs USING (fold)
+            ORDER BY auc DESC NULLS LAST, fold LIMIT 1
+        )
+    """
+
+
 PREDICTION_RUN_SQL = f"""
-    WITH {_RUN}
+    WITH {_run(FULL_SCORES_SQL)}
     SELECT sk_id_curr, score AS target, fold AS best_fold,
         (SELECT auc FROM aucs WHERE fold = 0) AS oof_auc
     FROM ({scores(with_all_features(TEST), "full", f"fold = {_BEST}")})
 """
 
 EXEMPLAR_REPORTS_SQL = f"""
-    WITH {_RUN},
+    WITH {_run(FULL_SCORES_SQL)},
     chosen AS MATERIALIZED ({exemplars("FROM oof")}),
     chosen_rows AS MATERIALIZED (
         {with_all_features(f"FROM ({APPLICATIONS_SQL}) SEMI JOIN chosen USING (sk_id_curr)")}
@@ -58,7 +62,7 @@ RUN_DATA_SQL = f"""
 """
 
 BEST_FORM_MODEL_SCORES_SQL = f"""
-    WITH best AS MATERIALIZED (SELECT fold AS best_fold FROM ({BEST_FOLD_SQL}))
+    WITH {_run(FORM_SCORES_SQL)}
     SELECT sk_id_curr, fold, score FROM ({scores(TEST, "form", f"fold = {_BEST}")})
 """
 

@@ -116,7 +116,7 @@ def encoded_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled applications' text columns as the codes that a model gets."""
     train = read_table(spark, data_dir, "application_train")
     text = text_columns(train.schema)
-    return encode(train.select(CLIENT, *text), fit_dictionary(train, text), text, CLIENT)
+    return encode(train.select(CLIENT, *text), fit_dictionary(train, text), text)
 
 
 def clipped_card_months(spark: SparkSession, data_dir: str) -> DataFrame:

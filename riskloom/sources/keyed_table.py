@@ -1,13 +1,14 @@
 """Upserts on plain Parquet: write only the rows that changed, and let the newest win on reading."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.relational import latest_per_key
-from riskloom.sources.storage import child, is_complete, list_names, write_table
+from riskloom.operators.relational import latest_per_key, lookup, select_existing
+from riskloom.operators.rollup import Measure, merge_rollups, mergeable, rollup
+from riskloom.sources.storage import checkpoint, child, is_complete, list_names, write_table
 
 _VERSION = "_version"
 _FOLDER = re.compile(r"(\d+)-(changes|snapshot)")
@@ -29,13 +30,13 @@ class KeyedTable:
         self,
         spark: SparkSession,
         path: str,
-        keys: Sequence[str],
+        key: str,
         newest_by: Sequence[str] = (),
         snapshot_every: int = 16,
     ):
         self.spark = spark
         self.path = path
-        self.keys = list(keys)
+        self.key = key
         self.newest_by = list(newest_by)
         self.snapshot_every = snapshot_every
 
@@ -58,11 +59,23 @@ class KeyedTable:
         if len(live) >= self.snapshot_every:
             write_table(self._current_rows(), self._folder(version, "snapshot"))
 
+    def accumulate(self, rows: DataFrame, measures: Mapping[str, Measure], version: int) -> None:
+        """Add raw rows to the table, which holds the ``mergeable`` roll-up of all rows before them.
+
+        Earlier rows are not needed, and only the keys of the new ones are written.
+        """
+        if self.has(version):
+            return
+        changed = rollup(rows, self.key, mergeable(measures))
+        if self.last_version() is not None:
+            changed = checkpoint(changed)
+            changed = merge_rollups(changed.unionByName(self.read(only=changed)), self.key, measures)
+        self.upsert(changed, version)
+
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or ``only`` those that match a row of the given frame.
+        """The current rows, or ``only`` those whose key occurs in the given frame.
 
-        That frame's columns must be ones that never change for a key. It is applied before
-        versions are compared, so the rest of the table is scanned but not regrouped.
+        Keys are picked before versions are compared, so the rest is scanned but not regrouped.
         """
         return self._current_rows(only).drop(_VERSION)
 
@@ -71,10 +84,10 @@ class KeyedTable:
         if not folders:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet")
         stored = self.spark.read.parquet(*folders)
-        rows = stored if only is None else stored.join(only, only.columns, "left_semi")
+        rows = stored if only is None else lookup(stored, only, self.key)
         if len(folders) > 1:
-            rows = latest_per_key(rows, self.keys, [*self.newest_by, _VERSION])
-        return rows.select(*stored.columns)
+            rows = latest_per_key(rows, self.key, [*self.newest_by, _VERSION])
+        return select_existing(rows, stored.columns)
 
     def _folder(self, version: int, kind: str) -> str:
         return child(self.path, f"{version:010d}-{kind}")

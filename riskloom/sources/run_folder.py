@@ -1,6 +1,7 @@
 """The run folder: everything that training hands over to prediction."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -19,6 +20,8 @@ from riskloom.sources.storage import (
     write_json,
 )
 
+_STATUS = "status.json"
+
 
 class SavedModel(NamedTuple):
     name: str
@@ -51,6 +54,17 @@ class RunFolder:
                 f"The run folder {self.path} lacks {', '.join(absent)}; run the training job first"
             )
 
+    @contextmanager
+    def rewriting(self) -> Iterator[None]:
+        """Mark the run as unfinished until the block ends well, since its items then don't agree."""
+        self.save_json(_STATUS, {"finished": False})
+        yield
+        self.save_json(_STATUS, {"finished": True})
+
+    def require_finished(self) -> None:
+        if not self.load_json(_STATUS)["finished"]:
+            raise RuntimeError(f"The run in {self.path} is unfinished; resume the training job first")
+
     def save(self, item: str, frame: DataFrame) -> DataFrame:
         """Write a table and return it as stored."""
         return store_table(frame, self.path_of(item))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.features import history
 from riskloom.functions.columns import flag
-from riskloom.operators.relational import latest_per_key
+from riskloom.operators.relational import attach, latest_per_key
 from riskloom.operators.rollup import count_equal, maximum, mean, rollup, size, total
 from riskloom.schema import CLIENT, CREDIT, LOAN
 from riskloom.sources.storage import checkpoint
@@ -34,28 +34,37 @@ def stream_bureau_delinquency(
 ) -> DataFrame:
     """Keep each client's bureau delinquency features current as monthly reports arrive.
 
-    The stream aggregates per credit, so the join to the credit's client sees each credit once. A
-    client's mean of shares is then taken anew from their credits, for the changed clients only.
+    The stream aggregates per credit, so the join to its client sees each changed credit once. The
+    client's sums then gain the credit's new figures and lose its old ones. Other credits of the
+    client are not touched, however many there are.
     """
     job = StreamJob(spark, data_dir, output_dir, files_per_batch)
     credits, clients = job.table("credits", CREDIT), job.table("bureau_delinquency", CLIENT)
-    overdue = history.overdue_month()
-    per_credit = {"months": size(), "bb_status_dpd_sum": total(overdue), "bb_status_dpd_mean": mean(overdue)}
+    per_credit = {"months": size(), "overdue": total(history.overdue_month())}
+    # As a decimal, a share that is taken out again leaves no trace in the sum.
+    share = (F.col("overdue") / F.col("months")).cast("decimal(38, 20)")
+    sign = F.col("sign")
     per_client = {
-        "reported_credits": size(),
-        "month_rows": total("months"),
-        **history.bureau_delinquency_measures(),
+        "reported_credits": total(sign),
+        "month_rows": total(sign * F.col("months")),
+        "bureau_bb_dpd_sum": total(sign * F.col("overdue")),
+        "overdue_shares": total(F.when(sign > 0, share).otherwise(-share)),
     }
 
     def update(changed: DataFrame, number: int) -> None:
         owners = read_table(spark, data_dir, "bureau").select(CREDIT, CLIENT)
         # The checkpoint runs the batch in full, which Spark needs in order to update its state.
-        known = checkpoint(changed).join(owners, CREDIT)
-        credits.upsert(known, number)
-        clients.upsert(rollup(credits.read(only=known.select(CLIENT)), CLIENT, per_client), number)
+        new = checkpoint(attach(changed, CREDIT, owners)).where(F.col(CLIENT).isNotNull())
+        old = new.limit(0) if credits.last_version() is None else credits.read(only=new)
+        moves = new.withColumn("sign", F.lit(1)).union(old.withColumn("sign", F.lit(-1)))
+        # Clients come first: after a stop between the two, the old figures are no longer needed.
+        clients.accumulate(moves, per_client, number)
+        credits.upsert(new, number)
 
-    result = job.drain(rollup(job.source("bureau_balance"), CREDIT, per_credit), clients, update)
-    return result.select(CLIENT, "reported_credits", "month_rows", "bureau_bb_dpd_sum", "bureau_bb_dpd_mean")
+    sums = job.drain(rollup(job.source("bureau_balance"), CREDIT, per_credit), clients, update)
+    mean_share = F.col("overdue_shares").cast("double") / F.col("reported_credits")
+    reported = sums.where(F.col("reported_credits") > 0)
+    return reported.withColumn("bureau_bb_dpd_mean", mean_share).drop("overdue_shares")
 
 
 def stream_monthly_pos_delinquency(
@@ -82,7 +91,7 @@ def stream_latest_card_state(
     """Keep every card's newest balance, limit use and days past due, in whatever order months come."""
     job = StreamJob(spark, data_dir, output_dir, files_per_batch)
     snapshots = job.source("credit_card_balance").where(F.col("months_balance").isNotNull())
-    newest = latest_per_key(snapshots.select(LOAN, CLIENT, *CARD_STATE_ORDER[:-1]), [LOAN], CARD_STATE_ORDER)
+    newest = latest_per_key(snapshots.select(LOAN, CLIENT, *CARD_STATE_ORDER[:-1]), LOAN, CARD_STATE_ORDER)
     return job.maintain(
         "card_state", LOAN, newest.withColumn("balance_limit_ratio", history.balance_limit_ratio())
     )

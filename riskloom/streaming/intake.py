@@ -31,7 +31,7 @@ def stream_application_scoring(
     def update(files: DataFrame, number: int) -> None:
         if not scores.has(number):
             records = admit(files, child(job.output_dir, "quarantine", f"batch={number}"))
-            latest = latest_per_key(records, [CLIENT], ARRIVAL)
+            latest = latest_per_key(records, CLIENT, ARRIVAL)
             scores.upsert(latest.select(CLIENT, *ARRIVAL, score), number)
 
     result = job.drain(job.source("application_files"), scores, update)
@@ -57,5 +57,5 @@ def stream_daily_intake(
         "rejected": count_equal("is_accepted", False),
         "amt_credit_sum": total(F.when(F.col("is_accepted"), F.col("amt_credit"))),
     }
-    days = rollup(events.withColumn("received_date", F.col("received_at").cast("date")), "received_date", measures)
-    return job.maintain("daily_intake", "received_date", days)
+    dated = events.withColumn("received_date", F.col("received_at").cast("date"))
+    return job.maintain("daily_intake", "received_date", rollup(dated, "received_date", measures))

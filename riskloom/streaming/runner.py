@@ -32,7 +32,7 @@ class StreamJob:
         return stream_table(self.spark, self.data_dir, table, self.files_per_batch)
 
     def table(self, name: str, key: str, newest_by: Sequence[str] = ()) -> KeyedTable:
-        return KeyedTable(self.spark, child(self.output_dir, name), [key], newest_by)
+        return KeyedTable(self.spark, child(self.output_dir, name), key, newest_by)
 
     def drain(
         self, stream: DataFrame, result: KeyedTable, handle: Callable[[DataFrame, int], None]

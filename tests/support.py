@@ -6,8 +6,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.relational import literal_frame
 from riskloom.schema import SCHEMAS
 
 
@@ -15,6 +16,11 @@ def sample_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def table_of(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """A source table from a few rows; columns that a row leaves out are null."""
+    return literal_frame(spark, [list(map(row.get, SCHEMAS[name].names)) for row in rows], SCHEMAS[name])
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
@@ -58,7 +64,17 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
-        assert_same_rows(frame.toArrow(), connection.sql(sql).to_arrow_table())
+        expected = connection.sql(sql).to_arrow_table()
+    try:
+        assert_same_rows(frame.toArrow(), expected)
+    except AssertionError as difference:
+        difference.add_note(f"on the tables in {data_dir}")
+        raise
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; after an action, the one that really ran."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def tuples(frame: DataFrame) -> list[tuple]:
