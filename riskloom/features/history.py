@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import clip, flag, sentinel_to_null, smoothed_ratio
-from riskloom.operators.relational import attach
+from riskloom.operators.relational import attach, small_side
 from riskloom.operators.rollup import (
     Measure,
     count,
@@ -19,7 +19,7 @@ from riskloom.operators.rollup import (
     size,
     total,
 )
-from riskloom.schema import CLIENT, CREDIT, LOAN
+from riskloom.schema import CLIENT, CREDIT, HISTORY_TABLES, LOAN, SCHEMAS
 from riskloom.sources.tables import Tables
 
 # Monthly bureau statuses that mean overdue, by rising severity.
@@ -73,14 +73,6 @@ def credits_with_months(credits: DataFrame, months: DataFrame) -> DataFrame:
     return attach(credits, CREDIT, bureau_month_rollup(months))
 
 
-def bureau_delinquency_measures() -> dict[str, Measure]:
-    """From credits to the client. Every credit weighs the same, however long it was reported."""
-    return {
-        "bureau_bb_dpd_mean": mean("bb_status_dpd_mean"),
-        "bureau_bb_dpd_sum": total("bb_status_dpd_sum"),
-    }
-
-
 def bureau_rollup(credits: DataFrame, months: DataFrame) -> DataFrame:
     """Per client: size, age, state and delinquency of the credits with other lenders."""
     measures = {
@@ -93,7 +85,9 @@ def bureau_rollup(credits: DataFrame, months: DataFrame) -> DataFrame:
         "bureau_amt_annuity_mean": mean("amt_annuity"),
         "bureau_active_count": count_equal("credit_active", "Active"),
         "bureau_closed_count": count_equal("credit_active", "Closed"),
-        **bureau_delinquency_measures(),
+        # A mean of means: every credit weighs the same, however long it was reported.
+        "bureau_bb_dpd_mean": mean("bb_status_dpd_mean"),
+        "bureau_bb_dpd_sum": total("bb_status_dpd_sum"),
     }
     return rollup(credits_with_months(credits, months), CLIENT, measures).withColumns(
         {
@@ -210,6 +204,25 @@ def history_features(clients: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+def history_of(clients: DataFrame, tables: Tables) -> Tables:
+    """The tables with their histories cut down to the given clients, if those measure few.
+
+    To score a day's applications, the histories then only have to be scanned, not all rolled up.
+    For many clients that would not pay, and the tables stay as they are.
+    """
+    few = small_side(clients.select(CLIENT))
+    if few is None:
+        return tables
+    own = {
+        name: tables[name].join(few, CLIENT, "left_semi")
+        for name in HISTORY_TABLES
+        if CLIENT in SCHEMAS[name].names
+    }
+    if (credits := small_side(own["bureau"].select(CREDIT))) is not None:
+        own["bureau_balance"] = tables["bureau_balance"].join(credits, CREDIT, "left_semi")
+    return tables.replace(**own)
+
+
 def with_behaviour(applications: DataFrame, tables: Tables, *metrics: str) -> DataFrame:
     """Append the named plain measures of past behaviour, null for a client without that history.
 

@@ -39,11 +39,7 @@ def _merge_ranges(
     ranges: DataFrame, into: Sequence[str], order: str, totals: Sequence[str]
 ) -> DataFrame:
     """Merge score ranges that do not overlap: a range's positives beat all negatives below it."""
-    below = (
-        Window.partitionBy(*into or [F.lit(0)])
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    below = Window.partitionBy(*into).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     beaten = F.coalesce(F.sum("negatives").over(below), F.lit(0)).cast("double")
     return (
         ranges.withColumn("wins", F.col("wins") + F.col("positives") * beaten)

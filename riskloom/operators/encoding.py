@@ -14,8 +14,9 @@ from riskloom.schema import CLIENT
 
 UNKNOWN_CODE = -1
 
-# Per column, this many of the most frequent categories are written into the plan itself.
+# Per column, this many of the most frequent categories are written into the plan, unless very long.
 INLINE_CATEGORIES = 256
+_INLINE_LENGTH = 4096
 _SPREAD_KEYS = 1 << 16
 
 
@@ -55,39 +56,41 @@ def encode(
     the dictionary for the rare rest. Rows already settled are spread over that join by their id,
     so neither a dominant category nor the nulls pile up in one task.
     """
-    frequent = _most_frequent(dictionary, columns, inline_categories + 1)
-    codes = {name: _inline_code(name, frequent[name][:inline_categories]) for name in columns}
-    helpers = []
-    for name in columns:
-        if len(frequent[name]) > inline_categories:
-            helpers.append(f"_rare_code_{len(helpers)}")
-            frame = _join_rare_codes(frame, dictionary, name, codes[name], row_id, helpers[-1])
-            codes[name] = F.coalesce(codes[name], helpers[-1])
+    inlined, incomplete = _most_frequent(dictionary, columns, inline_categories)
+    codes = {name: _inline_code(name, inlined[name]) for name in columns}
+    helpers = {name: f"_rare_code_{number}" for number, name in enumerate(sorted(incomplete))}
+    for name, helper in helpers.items():
+        frame = _join_rare_codes(frame, dictionary, name, codes[name], row_id, helper)
+        codes[name] = F.coalesce(codes[name], helper)
     unknown = F.lit(UNKNOWN_CODE)
     encoded = {name: F.coalesce(code, unknown) for name, code in codes.items()}
-    return frame.withColumns(encoded).drop(*helpers)
+    return frame.withColumns(encoded).drop(*helpers.values())
 
 
 def _most_frequent(
     dictionary: DataFrame, columns: Sequence[str], limit: int
-) -> dict[str, list[tuple[str, int]]]:
+) -> tuple[dict[str, dict[str, int]], set[str]]:
+    """Per column the codes to inline, and the columns that have more categories than those."""
+    text = F.when(F.length("category") <= _INLINE_LENGTH, F.col("category"))
     # Spark applies a row_number limit inside each task before the shuffle.
-    by_frequency = Window.partitionBy("column_name").orderBy(F.desc("row_count"), "code")
+    place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("row_count"), "code"))
     leaders = (
         dictionary.where(F.col("column_name").isin(list(columns)))
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") <= limit)
+        .select("column_name", text.alias("text"), "code", place.alias("place"))
+        .where(F.col("place") <= limit + 1)
     )
-    entries = collect_bounded(leaders, limit * len(columns), "the most frequent categories")
-    frequent = defaultdict(list)
+    entries = collect_bounded(leaders, (limit + 1) * len(columns), "the most frequent categories")
+    inlined, incomplete = defaultdict(dict), set()
     for entry in entries.sort_by("place").to_pylist():
-        frequent[entry["column_name"]].append((entry["category"], entry["code"]))
-    return frequent
+        if entry["place"] > limit or entry["text"] is None:
+            incomplete.add(entry["column_name"])
+        else:
+            inlined[entry["column_name"]][entry["text"]] = entry["code"]
+    return inlined, incomplete
 
 
-def _inline_code(name: str, entries: Sequence[tuple[str, int]]) -> Column:
-    codes = F.from_json(F.lit(json.dumps(dict(entries))), "map<string,int>")
-    return F.try_element_at(codes, as_column(name))
+def _inline_code(name: str, codes: dict[str, int]) -> Column:
+    return F.try_element_at(F.from_json(F.lit(json.dumps(codes)), "map<string,int>"), as_column(name))
 
 
 def _join_rare_codes(

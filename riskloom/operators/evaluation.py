@@ -1,11 +1,11 @@
 """Measuring scores against labels: folds, boosting rounds, cut-offs, deciles and exemplary rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.trees import Model
 from riskloom.operators.auc import POOLED_FOLD, roc_auc, with_pooled
-from riskloom.operators.ranking import rank_rows
+from riskloom.operators.ranking import rank_rows, summary_window
 from riskloom.operators.relational import overall
 from riskloom.operators.scoring import predicted_class, staged_margins
 from riskloom.schema import CLIENT, LABEL
@@ -55,7 +55,7 @@ def stopping_points(curves: DataFrame, patience: int) -> DataFrame:
     The best boosting round changes only on a strictly higher AUC. Boosting stops once it is
     ``patience`` past the best, and higher peaks after that are ignored.
     """
-    history = Window.partitionBy("fold").orderBy("round_no")
+    history = summary_window("fold").orderBy("round_no")
     leader = F.max(F.struct("auc", (-F.col("round_no")).alias("earliness"))).over(history)
     progress = curves.where(F.col("auc").isNotNull()).select(
         "fold",
@@ -86,7 +86,7 @@ def confusion_by_cutoff(scores: DataFrame) -> DataFrame:
         .groupBy("cutoff_percent")
         .agg(F.count_if(F.col(LABEL) == 1).alias("bad"), F.count_if(F.col(LABEL) == 0).alias("good"))
     )
-    everything = Window.partitionBy(F.lit(0))
+    everything = summary_window()
     upwards = everything.orderBy(F.desc("cutoff_percent"))
     positives, negatives = F.sum("bad").over(everything), F.sum("good").over(everything)
     caught, alarms = F.sum("bad").over(upwards), F.sum("good").over(upwards)
@@ -119,7 +119,7 @@ def decile_table(scores: DataFrame) -> DataFrame:
         F.avg("score").alias("mean_score"),
         F.max("score").alias("max_score"),
     )
-    everything = Window.partitionBy(F.lit(0))
+    everything = summary_window()
     captured = F.sum("defaults").over(everything.orderBy("decile"))
     return deciles.withColumn(
         "captured_share", F.try_divide(captured, F.sum("defaults").over(everything))

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import literal_array, quoted, round_half_even
-from riskloom.operators.ranking import rank_rows, rank_summary
+from riskloom.operators.ranking import rank_rows, rank_summary, summary_window
 from riskloom.operators.relational import literal_frame, union_tagged
 
 HIGH_MISSING_PERCENT = 50
@@ -84,7 +84,7 @@ def default_rate_by(
         .groupBy(name)
         .agg(*default_measures(label))
     )
-    everything = Window.partitionBy(F.lit(0))
+    everything = summary_window()
     rate = F.try_divide(F.sum("defaults").over(everything), F.sum("clients").over(everything))
     return (
         rates.withColumn("overall_rate", rate)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import ColumnOrName, as_column, round_half_even
@@ -68,9 +68,14 @@ def rank_rows(
     )
 
 
+def summary_window(*by: str) -> WindowSpec:
+    """A window over a summary whose size does not grow with the data, such as one row per band."""
+    return Window.partitionBy(*by)
+
+
 def rank_summary(
     summary: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``rank_no`` to a table whose size the schema bounds, such as one row per column."""
-    window = Window.partitionBy(*by or [F.lit(0)]).orderBy(*order)
+    window = summary_window(*by).orderBy(*order)
     return summary.withColumn("rank_no", F.row_number().over(window))

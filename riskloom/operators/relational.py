@@ -13,6 +13,7 @@ from riskloom.functions.columns import ColumnOrName, literal_array, quoted, type
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 64 << 20
+MAX_PARTIAL_RESULTS = 4096
 ROWS_PER_KEY_SHARE = 200_000
 
 
@@ -33,14 +34,29 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     return rows
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A join side that is broadcast if it measures small, and left to a shuffle join otherwise."""
+def small_side(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """The frame marked for broadcast if it measures small in rows and in bytes, otherwise None."""
     rows = frame.limit(max_rows + 1).toArrow()
     if rows.num_rows > max_rows or rows.nbytes > MAX_BROADCAST_BYTES:
-        return frame
+        return None
     return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
+def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A join side that is broadcast if it measures small, and left to a shuffle join otherwise."""
+    small = small_side(frame, max_rows)
+    return frame if small is None else small
+
+
+def in_few_tasks(frame: DataFrame) -> DataFrame:
+    """All the rows, in a bounded number of tasks.
+
+    Use it where each task sends a bulky partial result, such as a sketch, to one final task. What
+    that task receives then stops growing with the table.
+    """
+    return frame.coalesce(MAX_PARTIAL_RESULTS)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a table scan that comes in too few splits.
 
@@ -129,7 +145,7 @@ def lookup(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 def top_k(frame: DataFrame, k: int, *order: ColumnOrName) -> DataFrame:
     """The first ``k`` rows in the given order. Each task keeps only its own best ``k``."""
-    return frame.orderBy(*order).limit(k)
+    return in_few_tasks(frame).orderBy(*order).limit(k)
 
 
 def latest_per_key(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import as_column
+from riskloom.operators.relational import in_few_tasks
 
 # 2^14 registers give a standard error of 0.8% on a distinct count.
 _REGISTER_BITS = 14
-# An estimated percentile is off by at most this fraction's inverse of the rows.
+# An estimated percentile is off by at most one in this many rows.
 _PERCENTILE_ACCURACY = 5000
 
 
@@ -23,7 +24,7 @@ def key_sketches(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         for key in keys
     )
-    return frame.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    return in_few_tasks(frame).agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
 def approx_percentiles(
@@ -40,7 +41,8 @@ def approx_percentiles(
         for name in columns
     )
     return (
-        frame.agg(F.array(*entries).alias("entries"))
+        in_few_tasks(frame)
+        .agg(F.array(*entries).alias("entries"))
         .select(F.inline("entries"))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "percentile_no"))
         .select(

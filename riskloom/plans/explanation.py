@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.application import all_applications
+from riskloom.features.history import history_of
 from riskloom.features.matrix import with_all_features
 from riskloom.operators.explain import attribution_rows, waterfall_rows, with_attributions, with_waterfall
 from riskloom.operators.histogram import BIN_COLUMNS
@@ -35,7 +36,8 @@ def _explain_forms(tables: Tables, table: str) -> DataFrame:
 def _explain_with_history(tables: Tables) -> DataFrame:
     """The test applications with their attributions under the first model that uses history."""
     model = load_model(tables["model_trees"], FULL, EXPLAINED_FOLD)
-    background = with_all_features(draw_sample(tables["application_train"]), tables)
+    sample = draw_sample(tables["application_train"])
+    background = with_all_features(sample, history_of(sample, tables))
     return with_attributions(with_all_features(tables["application_test"], tables), model, background)
 
 

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features import history
@@ -26,7 +26,7 @@ from riskloom.operators.profiling import (
     rank_missing,
     shapes,
 )
-from riskloom.operators.ranking import rank_key, rank_summary
+from riskloom.operators.ranking import rank_key, rank_summary, summary_window
 from riskloom.operators.relational import attach, melt, overall, top_k, union_rows, union_tagged
 from riskloom.operators.rollup import count, rollup, size, total
 from riskloom.schema import CLIENT, LABEL, SOURCE_TABLES, text_columns
@@ -102,7 +102,7 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaid and defaulted applications, and how many of the first there are to one of the second."""
     classes = _train(spark, data_dir).groupBy(LABEL).agg(F.count("*").alias("clients"))
-    everything = Window.partitionBy(F.lit(0))
+    everything = summary_window()
     rows = F.sum("clients").over(everything)
     defaults = F.sum(F.col("clients") * F.col(LABEL)).over(everything)
     return classes.withColumns(
@@ -121,7 +121,7 @@ def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application columns that are more than half empty, and how many of them there are."""
     high = missing_summary(spark, data_dir).where("high_missing")
-    how_many = F.count("*").over(Window.partitionBy(F.lit(0)))
+    how_many = F.count("*").over(summary_window())
     return high.select("column_name", "missing_percent", how_many.alias("high_missing_columns"))
 
 
@@ -322,7 +322,7 @@ def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     in_train = F.max(F.when(F.col("table_name") == "application_train", F.col("clients")))
     return union_tagged("table_name", counts).withColumn(
-        "percent_of_train", percent("clients", in_train.over(Window.partitionBy(F.lit(0))))
+        "percent_of_train", percent("clients", in_train.over(summary_window()))
     )
 
 

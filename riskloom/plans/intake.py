@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.application import with_application_features
-from riskloom.features.history import history_features
+from riskloom.features.history import history_features, history_of
 from riskloom.functions.columns import literal_array
 from riskloom.functions.trees import Model, split_features
 from riskloom.operators.encoding import encode
@@ -129,7 +129,8 @@ def score_records(records: DataFrame, tables: Tables, models: Sequence[Model]) -
     record_id = ["file_id", "line_no"]
     needed = [*record_id, CLIENT, *split_features(models)]
     forms = select_existing(with_application_features(records), needed)
-    history = select_existing(history_features(records.select(CLIENT).distinct(), tables), needed)
+    clients = records.select(CLIENT).distinct()
+    history = select_existing(history_features(clients, history_of(clients, tables)), needed)
     rows = attach_to_repeated(forms, CLIENT, history, record_id)
     scores = rows.select(*record_id, CLIENT, mean_score_under(models).alias("score"))
     return scores.withColumn("risk_label", risk_label())

@@ -8,12 +8,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Every job gives the same rows in a plain session; these settings only save time and disk.
+# Every job gives the same rows in a plain session; these settings only save time, memory and disk.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # Training writes a checkpoint per wave of trees; let Spark drop those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep a row per client or credit, which can outgrow the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site per column operation dominates the planning of wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

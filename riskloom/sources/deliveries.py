@@ -23,7 +23,7 @@ ARRIVAL = ("received_at", "file_id", "line_no")
 
 def header_names() -> Column:
     """The lower-case names in a file's first line."""
-    line = F.rtrim(F.substring_index("body", "\n", 1), F.lit("\r"))
+    line = F.replace(F.substring_index("body", "\n", 1), F.lit("\r"))
     names = F.when(line != "", split_fields(F.lower(line)))
     return F.coalesce(names, F.array().cast("array<string>"))
 

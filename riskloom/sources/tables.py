@@ -62,3 +62,13 @@ class Tables:
         if name not in self._opened:
             self._opened[name] = read_table(self.spark, self.folder, name)
         return self._opened[name]
+
+    def require(self, *names: str) -> None:
+        for name in names:
+            _existing_path(self.spark, self.folder, name)
+
+    def replace(self, **frames: DataFrame) -> "Tables":
+        """The same tables, but with the given frames in place of those of their names."""
+        other = Tables(self.spark, self.folder)
+        other._opened = self._opened | frames
+        return other

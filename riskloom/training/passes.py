@@ -2,28 +2,27 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import chunks, to_lists
 from riskloom.functions.gradients import (
     MAX_CHUNK_ROWS,
-    Penalties,
     Split,
     best_split,
     bin_goes_left,
     bin_sums,
     loss_terms,
 )
-from riskloom.functions.trees import Model, Node, leaf_positions, leaf_values
+from riskloom.functions.trees import Model, leaf_positions, leaf_values
 from riskloom.operators.auc import roc_auc
 from riskloom.operators.relational import collect_bounded
 from riskloom.sources.storage import checkpoint
-from riskloom.training.binning import Chunk, Layout, read_chunks
+from riskloom.training.binning import Binned, Chunk, read_chunks
+from riskloom.training.growth import Sapling
 
 # No task adds up the sums of more shards than this; beyond it they are merged in stages.
 MAX_FAN_IN = 256
@@ -32,30 +31,18 @@ _SUMS = "tree int, leaf int, source int, sums binary"
 _SPLITS = """tree long, leaf long, gain double, column long, last_left_bin long,
     missing_left boolean, left_rows long, right_rows long, left_step double, right_step double"""
 
+# New trees by the number of the trial that they belong to.
+Wave = dict[int, Model]
 
-class Sapling(NamedTuple):
-    """A tree that is still growing, with all that a task needs to sum up its open leaves."""
 
-    trial: int
-    held_out_fold: int
-    positive_weight: float
-    penalties: Penalties
-    row_salt: int
-    row_share: float
-    columns: np.ndarray
-    nodes: list[Node]
-    open_leaves: list[int]
-
-
-def find_splits(
-    binned: DataFrame, saplings: Sequence[Sapling], layout: Layout, bins: int
-) -> dict[int, dict[int, Split]]:
+def find_splits(binned: Binned, saplings: Sequence[Sapling]) -> dict[int, dict[int, Split]]:
     """The best split of every open leaf, by the sapling's place in the list and the leaf's position.
 
     Tasks sum their rows' gradients per leaf, feature and bin. The sums are shuffled by leaf, and
     the task that completes a leaf's sums picks its split. So the shuffle does not grow with the
     rows, and only one short row per leaf is collected.
     """
+    layout, bins = binned.layout, binned.bins
 
     def split_rows(leaves: Iterable[tuple[int, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         found = [
@@ -82,12 +69,12 @@ def find_splits(
 
     if layout.shards == 1:
         # The only shard's sums are complete as they are, so there is nothing to shuffle.
-        splits = binned.mapInArrow(
+        splits = binned.rows.mapInArrow(
             lambda batches: split_rows(_sum_open_leaves(batches, saplings, layout.lanes, bins)),
             _SPLITS,
         )
     else:
-        sums = binned.mapInArrow(shard_sums, _SUMS)
+        sums = binned.rows.mapInArrow(shard_sums, _SUMS)
         sums = sums.withColumn("source", (F.spark_partition_id() / layout.lanes).cast("int"))
         sources = layout.shards
         while sources > MAX_FAN_IN:
@@ -127,7 +114,7 @@ def _sum_chunk(chunk: Chunk, sapling: Sapling, bins: int) -> np.ndarray:
     drawn = lots < round(sapling.row_share * 2**32)
     rows = np.flatnonzero(drawn & (slots >= 0) & (chunk.folds != sapling.held_out_fold))
     terms = loss_terms(
-        chunk.margins[sapling.trial].take(rows), chunk.labels.take(rows), sapling.positive_weight
+        chunk.margins[sapling.trial_no].take(rows), chunk.labels.take(rows), sapling.positive_weight
     )
     columns = [chunk.codes[column] for column in sapling.columns]
     return bin_sums(columns, rows, slots.take(rows), terms, len(sapling.open_leaves), bins)
@@ -143,7 +130,7 @@ def _add_up(batches: Iterator[pa.RecordBatch], bins: int) -> np.ndarray:
     return sum(parts).reshape(3, -1, bins)
 
 
-def add_trees(binned: DataFrame, new_trees: dict[int, Model]) -> DataFrame:
+def add_trees(binned: Binned, wave: Wave) -> Binned:
     """The binned rows with each trial's new trees added to its margins.
 
     The result is checkpointed: losing an executor then costs at most the wave in progress.
@@ -153,22 +140,23 @@ def add_trees(binned: DataFrame, new_trees: dict[int, Model]) -> DataFrame:
         for rows in chunks(batches, MAX_CHUNK_ROWS):
             chunk = Chunk.of(rows)
             margins = chunk.margins.copy()
-            for trial, trees in new_trees.items():
+            for trial, trees in wave.items():
                 margins[trial] += sum(leaf_values(trees, chunk.codes, len(rows), bin_goes_left))
             updated = rows.drop_columns("margins").append_column("margins", to_lists(margins))
             yield from updated.to_batches()
 
-    return checkpoint(binned.mapInArrow(advance, binned.schema.toNullable()))
+    advanced = binned.rows.mapInArrow(advance, binned.rows.schema.toNullable())
+    return replace(binned, rows=checkpoint(advanced))
 
 
 def held_out_aucs(
-    binned: DataFrame, new_trees: dict[int, Model], held_out_folds: Sequence[int], layout: Layout
+    binned: Binned, wave: Wave, held_out_folds: Sequence[int]
 ) -> dict[int, list[float | None]]:
     """Per trial, the exact AUC on its held-out fold after each of its new trees."""
 
     def stages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in read_chunks(batches):
-            for trial, trees in new_trees.items():
+            for trial, trees in wave.items():
                 rows = np.flatnonzero(chunk.folds == held_out_folds[trial])
                 codes = chunk.codes.take(rows, axis=1)
                 steps = list(leaf_values(trees, codes, len(rows), bin_goes_left))
@@ -176,11 +164,11 @@ def held_out_aucs(
                 columns = [np.full(len(rows), trial), chunk.labels.take(rows), to_lists(margins)]
                 yield pa.record_batch(columns, names=["trial", "label", "margins"])
 
-    each_row_once = binned.where(F.pmod("draw", F.lit(layout.lanes)) == F.col("lane"))
+    each_row_once = binned.rows.where(F.pmod("draw", F.lit(binned.layout.lanes)) == F.col("lane"))
     staged = each_row_once.mapInArrow(stages, "trial long, label int, margins array<double>").select(
         "trial", "label", F.posexplode("margins").alias("tree", "margin")
     )
-    aucs = {trial: [None] * len(trees) for trial, trees in new_trees.items()}
+    aucs = {trial: [None] * len(trees) for trial, trees in wave.items()}
     measured = roc_auc(staged, "margin", "label", ["trial", "tree"])
     for row in collect_bounded(measured, sum(map(len, aucs.values())), "a wave's AUCs").to_pylist():
         aucs[row["trial"]][row["tree"]] = row["auc"]

@@ -166,9 +166,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "model_trees": _model_trees(dice),
     }
     tables["application_test"][0]["code_gender"] = "0 only in test"
+    loans = range(200, 320)
     for name in ("pos_cash_balance", "credit_card_balance", "installments_payments"):
         rows = [
-            random_row(dice, name, sk_id_prev=dice.randrange(200, 320), sk_id_curr=owner() if no % 20 else None)
+            random_row(dice, name, sk_id_prev=dice.choice(loans), sk_id_curr=owner() if no % 20 else None)
             for no in range(500)
         ]
         tables[name] = rows + rows[:25]

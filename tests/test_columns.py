@@ -65,8 +65,9 @@ def test_column_names_may_hold_dots_spaces_and_backticks(spark):
 
 def test_profile_rounds_half_to_even_and_shows_no_job_as_zero(evaluate):
     measures = profile_measures()
-    assert evaluate(measures["income_k"], [20250.0, 20750.0, None], "amt_income_total double") == [20.2, 20.8, None]
-    assert evaluate(measures["employment_years"], [365243.0, None, -730.0], "days_employed double") == [0, 0, 2]
+    incomes, days = [20250.0, 20750.0, None], [365243.0, None, -730.0]
+    assert evaluate(measures["income_k"], incomes, "amt_income_total double") == [20.2, 20.8, None]
+    assert evaluate(measures["employment_years"], days, "days_employed double") == [0, 0, 2]
 
 
 def test_a_score_of_one_half_is_class_one_but_low_risk(evaluate):

@@ -19,7 +19,8 @@ def test_distinct_keys_are_within_five_percent(spark, data_dir):
     for table, key, key_rows, estimate in estimates:
         tables = [name for name in SOURCE_TABLES if table in (name, "all") and key in SCHEMAS[name].names]
         keys = " UNION ALL ".join(f"SELECT {key} FROM {name}" for name in tables)
-        [(rows, distinct)] = database.sql(f"SELECT count({key}), count(DISTINCT {key}) FROM ({keys})").fetchall()
+        exact = database.sql(f"SELECT count({key}), count(DISTINCT {key}) FROM ({keys})")
+        [(rows, distinct)] = exact.fetchall()
         assert key_rows == rows
         assert abs(estimate - distinct) <= 0.05 * distinct
 

@@ -2,7 +2,6 @@
 
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from riskloom.features import history
@@ -11,7 +10,7 @@ from riskloom.plans import features, features_sql
 from riskloom.schema import HISTORY_TABLES
 from riskloom.sources.tables import Tables, read_table, table_path
 from tests.made_up import barren_tables, write_folder
-from tests.support import assert_matches_sql, table_of, tuples
+from tests.support import assert_matches_sql, assert_same_rows, table_of, tuples
 
 
 def test_a_sum_of_nothing_is_zero_but_its_mean_is_null(spark):
@@ -68,6 +67,14 @@ def test_unknown_application_columns_pass_through(spark, barren_data, tmp_path):
     assert "train_only" not in matrices.aligned().train.columns
 
 
+def test_cutting_the_history_down_to_a_few_clients_leaves_their_features_alone(spark, awkward_data):
+    tables = Tables(spark, awkward_data)
+    clients = tables["application_test"]
+    own = history.history_of(clients, tables)
+    assert all(0 < own[name].count() < tables[name].count() for name in HISTORY_TABLES)
+    assert_same_rows(*(history.history_features(clients, source).toArrow() for source in (own, tables)))
+
+
 def test_merged_loads_are_neither_read_nor_counted_again(spark, awkward_data, tmp_path):
     loads = features.monthly_loads(read_table(spark, awkward_data, "pos_cash_balance"))
     features.merge_pos_loads(spark, {1: loads[1], 2: loads[2]}, str(tmp_path))

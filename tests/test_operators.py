@@ -55,16 +55,17 @@ def test_folds_are_balanced_shuffled_and_independent_of_partitioning(spark):
     assert tuples(assign_stratified_folds(rows, seed=43)) != expected
 
 
-@pytest.mark.parametrize("inline_categories", [256, 2])
-def test_codes_follow_code_points_whether_inlined_or_joined(spark, inline_categories):
-    seen = [*CATEGORIES, *["a"] * 30, None]
+@pytest.mark.parametrize("inline_categories, longest", [(256, 1000), (2, 1000), (256, 5000)])
+def test_codes_follow_code_points_whether_inlined_or_joined(spark, inline_categories, longest):
+    categories = [*CATEGORIES, "b" * longest]
+    seen = [*categories, *["a"] * 30, None]
     dictionary = fit_dictionary(literal_frame(spark, zip(seen), "kind string"), ["kind"])
     values = [*seen, "never seen", ""]
     frame = literal_frame(spark, enumerate(values), "sk_id_curr long, kind string")
     encoded = encode(frame, dictionary, ["kind"], inline_categories=inline_categories)
-    codes = {category: code for code, category in enumerate(sorted(CATEGORIES))}
+    codes = {category: code for code, category in enumerate(sorted(categories))}
     assert tuples(encoded) == [(no, codes.get(value, -1)) for no, value in enumerate(values)]
-    assert ("Join" in plan_of(encoded)) == (inline_categories == 2)
+    assert ("Join" in plan_of(encoded)) == (inline_categories == 2 or longest == 5000)
 
 
 def test_a_side_is_broadcast_only_if_it_measures_small(spark):
@@ -166,11 +167,12 @@ def _scores(spark, groups):
 
 
 def test_auc_equals_a_count_of_all_pairs(spark, scored_groups):
-    aucs = {row.name: row.auc for row in roc_auc(_scores(spark, scored_groups), "score", "label", ["name"]).collect()}
+    scores = _scores(spark, scored_groups)
+    aucs = {row.name: row.auc for row in roc_auc(scores, "score", "label", ["name"]).collect()}
     assert aucs == {name: pairwise_auc(*zip(*rows)) for name, rows in scored_groups.items()}
     assert aucs["by hand"] == 3.5 / 6
     everything = [row for rows in scored_groups.values() for row in rows]
-    assert roc_auc(_scores(spark, scored_groups), "score", "label").first().auc == pairwise_auc(*zip(*everything))
+    assert roc_auc(scores, "score", "label").first().auc == pairwise_auc(*zip(*everything))
 
 
 def test_auc_bounds_hold_even_when_all_scores_share_a_bucket(spark, scored_groups):
@@ -194,8 +196,10 @@ def test_stopping_ignores_ties_and_peaks_after_the_stop(spark):
 
 
 def test_a_score_exactly_on_a_cutoff_is_flagged(spark):
-    scores = [float(np.nextafter(cutoff / 100, side)) for cutoff in range(101) for side in (0, cutoff / 100, 1)]
-    sweep = confusion_by_cutoff(literal_frame(spark, [(score, 1) for score in scores], "score double, target int"))
+    edges = [cutoff / 100 for cutoff in range(101)]
+    scores = [float(np.nextafter(edge, side)) for edge in edges for side in (0, edge, 1)]
+    rows = literal_frame(spark, [(score, 1) for score in scores], "score double, target int")
+    sweep = confusion_by_cutoff(rows)
     assert tuples(sweep.select("cutoff_percent", "true_positives")) == [
         (cutoff, sum(score >= cutoff / 100 for score in scores)) for cutoff in range(101)
     ]

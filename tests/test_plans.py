@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from riskloom.plans import evaluation, explanation, exploration, features, prediction, screening, steps
 from riskloom.features.history import history_features
+from riskloom.plans import evaluation, explanation, exploration, features, prediction, screening, steps
 from riskloom.sources.tables import Tables
 from tests.support import plan_of, sample_data
 
@@ -24,7 +24,8 @@ def keyed_shuffles(plan: str) -> int:
 
 
 def test_scans_read_only_the_columns_they_need(plan):
-    assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan(exploration.default_rate_by_bureau_count))) == [
+    text = plan(exploration.default_rate_by_bureau_count)
+    assert sorted(re.findall(r"ReadSchema: struct<(.*)>", text)) == [
         "sk_id_curr:bigint",
         "sk_id_curr:bigint,target:int",
     ]

@@ -6,6 +6,7 @@ One run uses the default settings. The others test the plumbing, and ask for few
 import json
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -62,7 +63,8 @@ def test_the_handover_to_prediction_loses_nothing(spark, tmp_path):
     train, test = (scores[scores.split == split] for split in ("train", "test"))
     for _, members in train.groupby("target"):
         assert abs(members.held_out.sum() - len(members) / 5) < 1
-    assert auc_of(scores[scores.held_out], "reloaded_score") == run.load("cv_summary").first().best_auc >= 0.62
+    best_auc = run.load("cv_summary").first().best_auc
+    assert auc_of(scores[scores.held_out], "reloaded_score") == best_auc >= 0.62
     submission = read_submission(spark, run.path_of("submission.csv"))
     assert dict(tuples(submission)) == dict(zip(test.sk_id_curr, test.reloaded_score))
 
@@ -92,10 +94,20 @@ def test_a_delivered_copy_of_an_application_gets_its_score(spark, tmp_path):
     stored = prediction.predict(spark, run_dir).selectExpr("sk_id_curr", "target AS score")
     assert_same_rows(delivered.select("sk_id_curr", "score").toArrow(), stored.toArrow())
 
-    with pytest.raises(FileNotFoundError):
-        training.train(spark, str(tmp_path / "nowhere"), run_dir, QUICK)
+
+def test_a_mistaken_request_spares_a_run_but_a_broken_off_one_blocks_it(
+    spark, barren_data, tmp_path, monkeypatch
+):
+    run = prediction.prepare_run(spark, barren_data, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="application_train"):
+        training.train(spark, str(tmp_path / "nowhere"), run.path)
+    run.require_finished()
+
+    monkeypatch.setattr(training, "build_matrices", Mock(side_effect=OSError("disk full")))
+    with pytest.raises(OSError, match="disk full"):
+        training.train(spark, barren_data, run.path)
     with pytest.raises(RuntimeError, match="unfinished"):
-        prediction.predict(spark, run_dir)
+        prediction.predict(spark, run.path)
 
 
 def test_prediction_before_training_says_what_is_absent(spark, tmp_path):
@@ -115,13 +127,17 @@ def test_two_attempts_report_who_fitted_which_fold(spark, tmp_path):
     report = training.training_resume(spark, data_dir, str(tmp_path), QUICK).orderBy("fold").toPandas()
     scores = RunFolder(spark, str(tmp_path)).load("oof_scores").toPandas()
     assert (report.fold.tolist(), report.attempt.tolist()) == ([1, 2, 3, 4, 5], [1, 1, 2, 2, 2])
-    assert scores.sk_id_curr.is_unique and len(scores) == read_table(spark, data_dir, "application_train").count()
+    assert scores.sk_id_curr.is_unique
+    assert len(scores) == read_table(spark, data_dir, "application_train").count()
     for row, (_, own) in zip(report.itertuples(), scores.groupby("fold"), strict=True):
-        assert (row.held_out_rows, row.held_out_defaults, row.auc) == (len(own), own.target.sum(), auc_of(own))
+        assert (row.held_out_rows, row.held_out_defaults) == (len(own), own.target.sum())
+        assert row.auc == auc_of(own)
         assert row.oof_auc == auc_of(scores) >= 0.62
 
 
-def test_resuming_reuses_finished_work_and_redoes_a_half_written_fold(spark, awkward_data, tmp_path, monkeypatch):
+def test_resuming_reuses_finished_work_and_redoes_a_half_written_fold(
+    spark, awkward_data, tmp_path, monkeypatch
+):
     first = training.cross_validate_matrix(spark, awkward_data, str(tmp_path), QUICK, max_new_folds=2)
     finished = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("part-*")}
     broken = Path(first.folder.path) / "fold-3"
@@ -167,7 +183,8 @@ def test_the_search_keeps_the_best_candidate(spark, tmp_path):
     short = replace(QUICK, max_rounds=5)
     found = experiments.hyperparameter_search(spark, sample_data("sf0.01"), str(tmp_path), short)
     results = found.orderBy("candidate").toPandas()
-    assert list(zip(results.max_leaves, results.learning_rate)) == [(8, 0.02), (8, 0.1), (34, 0.02), (34, 0.1)]
+    candidates = list(zip(results.max_leaves, results.learning_rate))
+    assert candidates == [(8, 0.02), (8, 0.1), (34, 0.02), (34, 0.1)]
     assert results.index[results.is_best].tolist() == [results.valid_auc.idxmax()]
     best, saved = results[results.is_best].iloc[0], json.loads((tmp_path / "best_settings.json").read_text())
     assert (saved["max_leaves"], saved["learning_rate"]) == (best.max_leaves, best.learning_rate)

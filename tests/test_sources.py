@@ -11,7 +11,7 @@ from riskloom.plans.loading import load_dataset
 from riskloom.schema import APPLICATION, SCHEMAS, SOURCE_TABLES
 from riskloom.sources import storage
 from riskloom.sources.csv_tables import read_csv, read_submission, write_csv, write_submission
-from riskloom.sources.deliveries import accepted, compact_form, parse_applications
+from riskloom.sources.deliveries import REJECTIONS, accepted, compact_form, parse_applications
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, table_of, tuples
@@ -78,7 +78,8 @@ def test_each_delivered_record_gets_the_first_reason_that_applies(spark):
         "1,F,7.0,x": ("bad_number",),
     }
     body = "amt_credit,CODE_GENDER,Sk_Id_Curr,NOTES\r\n\r\n" + "\n".join(outcomes)
-    files = table_of(spark, "application_files", [{"file_id": 1, "received_at": datetime(2025, 1, 1), "body": body}])
+    delivery = {"file_id": 1, "received_at": datetime(2025, 1, 1), "body": body}
+    files = table_of(spark, "application_files", [delivery])
     records = parse_applications(files).orderBy("line_no").collect()
     assert [(record.line_no, record.raw) for record in records] == list(enumerate(outcomes, 3))
     for record, expected in zip(records, outcomes.values()):
@@ -93,11 +94,12 @@ def test_ingest_stores_every_record_once_either_typed_or_quarantined(spark, awkw
     assert bad.columns == ["file_id", "line_no", "raw", "reason"]
     audit = intake.delivery_audit(spark, awkward_data).toPandas().sum()
     assert good.count() == audit.accepted
-    assert dict(bad.groupBy("reason").count().collect()) == audit[["malformed", "missing_id", "bad_number"]].to_dict()
+    assert dict(bad.groupBy("reason").count().collect()) == {reason: audit[reason] for reason in REJECTIONS}
 
 
 def test_deliveries_can_be_merged_in_any_order_and_twice(spark, awkward_data, tmp_path):
-    records = accepted(storage.checkpoint(parse_applications(read_table(spark, awkward_data, "application_files"))))
+    files = read_table(spark, awkward_data, "application_files")
+    records = accepted(storage.checkpoint(parse_applications(files)))
     pending = intake.PendingApplications(spark, str(tmp_path))
     pending.start(read_table(spark, awkward_data, "application_test"))
     for files in ("file_id >= 3", "file_id < 3", "file_id IN (0, 4)"):

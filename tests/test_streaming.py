@@ -11,6 +11,7 @@ from riskloom.streaming import history, history_sql, intake, intake_sql
 from tests.made_up import awkward_tables, write_folder, write_rows
 from tests.support import assert_matches_sql, tuples
 
+STOP = "stopped for the test"
 STREAMS = {
     history.stream_installment_features: ("installments_payments", INSTALLMENT_FEATURES_SQL),
     history.stream_bureau_delinquency: ("bureau_balance", history_sql.BUREAU_DELINQUENCY_SQL),
@@ -28,7 +29,7 @@ def _stopping_upsert(at_version: int, after_writing: bool):
         if version != at_version or after_writing:
             upsert(table, rows, version)
         if version == at_version:
-            raise RuntimeError("stopped for the test")
+            raise RuntimeError(STOP)
 
     return stopping
 
@@ -45,7 +46,7 @@ def test_a_stream_loses_and_repeats_nothing_over_stops(spark, tmp_path, monkeypa
         write_rows(folder, source, rows[part::4], f"part-{part}")
 
     for version, after_writing in ((2, True), (3, False)):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match=STOP):
             patch.setattr(KeyedTable, "upsert", _stopping_upsert(version, after_writing))
             job(spark, data_dir, output, files_per_batch=1)
 
@@ -57,7 +58,8 @@ def test_a_stream_loses_and_repeats_nothing_over_stops(spark, tmp_path, monkeypa
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_a_stream_before_its_first_file_gives_an_empty_table(spark, tmp_path, job):
     source, _ = STREAMS[job]
-    data_dir = write_folder(tmp_path, {name: rows for name, rows in awkward_tables().items() if name != source})
+    others = {name: rows for name, rows in awkward_tables().items() if name != source}
+    data_dir = write_folder(tmp_path, others)
     (tmp_path / f"{source}.parquet").mkdir()
     assert job(spark, data_dir).count() == 0
 

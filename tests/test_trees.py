@@ -41,7 +41,8 @@ def grow(dice: random.Random, features, chain: bool = False):
     nodes, leaves = [leaf(dice.uniform(-1, 1))], [0]
     for feature in features:
         at = leaves.pop(-1 if chain else dice.randrange(len(leaves)))
-        nodes[at] = Node(feature, 0.0 if chain else dice.choice(VALUES[1:]), dice.random() < 0.5, len(nodes), len(nodes) + 1)
+        threshold = 0.0 if chain else dice.choice(VALUES[1:])
+        nodes[at] = Node(feature, threshold, dice.random() < 0.5, len(nodes), len(nodes) + 1)
         leaves += [len(nodes), len(nodes) + 1]
         nodes += [leaf(dice.uniform(-1, 1)), leaf(dice.uniform(-1, 1))]
     return nodes
@@ -65,7 +66,8 @@ def shapley_by_definition(model, features, row, background) -> list[float]:
         return np.mean([walked_margin(model, dict(zip(features, values))) for values in mixed])
 
     count = len(features)
-    worths = {frozenset(team): worth(team) for size in range(count + 1) for team in combinations(features, size)}
+    teams = (team for size in range(count + 1) for team in combinations(features, size))
+    worths = {frozenset(team): worth(team) for team in teams}
     return [
         sum(
             (worths[team | {name}] - worths[team]) / (count * comb(count - 1, len(team)))
@@ -126,7 +128,8 @@ def test_shapley_values_add_up_on_a_path_of_seventy_features():
 )
 def test_a_hand_worked_waterfall(spark, max_steps, expected):
     schema = "a double, b double, c double"
-    row, background = (literal_frame(spark, [values], schema) for values in [(0.2, 0.3, 0.1), (0.9, 0.8, 0.7)])
+    row = literal_frame(spark, [(0.2, 0.3, 0.1)], schema)
+    background = literal_frame(spark, [(0.9, 0.8, 0.7)], schema)
     explained = with_attributions(row, SMALL_MODEL, background)
     assert explained.first().base_value == -4.5
     assert tuples(waterfall_rows(with_waterfall(explained, max_steps), keep=[])) == expected
@@ -135,7 +138,8 @@ def test_a_hand_worked_waterfall(spark, max_steps, expected):
 def test_a_model_without_splits_scores_and_explains(spark):
     rows, model = spark.range(3), [[leaf(-1.5)]]
     explained = with_waterfall(with_attributions(rows, model, rows))
-    assert tuples(explained.select(margin_under(model).alias("margin"), "base_value", "waterfall")) == [(-1.5, -1.5, [])] * 3
+    scored = explained.select(margin_under(model).alias("margin"), "base_value", "waterfall")
+    assert tuples(scored) == [(-1.5, -1.5, [])] * 3
 
 
 def test_models_survive_the_model_table(spark):
