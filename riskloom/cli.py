@@ -77,7 +77,7 @@ def _stream(spark: SparkSession, job: str, **options) -> DataFrame:
 
 
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -91,9 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(folder)
         return subparser
 
-    load = command("load", loading.load_dataset, "Turn CSV exports into a data folder.")
-    load.add_argument("source_dir")
-    load.add_argument("output_dir")
+    load = command("load", loading.load_dataset, "Turn CSV exports into tables.", "source_dir", "output_dir")
     load.add_argument("--quoted-line-breaks", action="store_true", help="fields may span lines")
 
     command("explore", exploration.exploration_report, "Profile the tables.", "data_dir", "report_dir")
@@ -144,4 +142,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    action(build_session(), **options).show(SHOWN_ROWS, truncate=40)
+    try:
+        result = action(build_session(), **options)
+    except (FileNotFoundError, FileExistsError) as mistake:
+        raise SystemExit(f"riskloom: {mistake}") from mistake
+    result.show(SHOWN_ROWS, truncate=40)

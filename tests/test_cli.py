@@ -23,6 +23,11 @@ def test_a_single_job_is_shown_and_saved(spark, awkward_data, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "rates")).count() == 6
 
 
+def test_an_absent_input_ends_with_a_plain_message(tmp_path):
+    with pytest.raises(SystemExit, match="run the training job first"):
+        cli.main(["predict", str(tmp_path)])
+
+
 def test_training_takes_settings_and_can_be_resumed(awkward_data, tmp_path, capsys):
     train = ["train", awkward_data, str(tmp_path), "--max-rounds", "2", "--balance-classes"]
     cli.main(train)
