@@ -4,12 +4,12 @@ AUC is the share of (positive, negative) pairs in which the positive scores high
 half. No pair is ever formed: counting the negatives below each distinct score is enough.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.ranking import magnitude_bucket
+from riskloom.operators.ranking import magnitude_bucket, slice_by_range
 from riskloom.operators.relational import lookup
 from riskloom.operators.rollup import sum_or_zero
 from riskloom.sources.storage import checkpoint
@@ -54,27 +54,28 @@ def roc_auc(
     label: str,
     by: Sequence[str] = (),
     totals: Mapping[str, Column] | None = None,
+    slicing: Callable[[DataFrame, Sequence[str], str], DataFrame] = slice_by_range,
 ) -> DataFrame:
     """Exact ``positives``, ``negatives`` and ``auc`` per group; null without both classes.
 
     Tied scores collapse before the first shuffle, so a very common score is no hot spot. Distinct
-    scores are then ranked inside narrow buckets in parallel, and only one row per bucket reaches
-    the group's own window. Rows without a score are not counted. ``totals`` names further values
-    to sum per group on the way, which saves scoring the rows a second time.
+    scores are then ranked slice by slice in parallel, and only one row per slice reaches the
+    group's own window. Rows without a score are not counted. ``totals`` names further values to
+    sum per group on the way, which saves scoring the rows a second time.
     """
     totals = totals or {}
     ties = scores.groupBy(*by, score).agg(
         *_class_counts(score, label), *(F.sum(value).alias(name) for name, value in totals.items())
     )
-    ties = ties.withColumns({"wins": _pairs() / 2, "_bucket": magnitude_bucket(score)})
-    buckets = _merge_ranges(ties, [*by, "_bucket"], score, list(totals))
-    groups = _merge_ranges(buckets, by, "_bucket", list(totals))
+    ties = slicing(ties, by, score).withColumn("wins", _pairs() / 2)
+    slices = _merge_ranges(ties, [*by, "_slice"], score, list(totals))
+    groups = _merge_ranges(slices, by, "_slice", list(totals))
     auc = F.try_divide("wins", _pairs()).alias("auc")
     return groups.select(*by, "positives", "negatives", auc, *totals)
 
 
 def bounded_auc(
-    scores: DataFrame, score: str, label: str, by: Sequence[str] = (), max_gap: float = 0.002
+    scores: DataFrame, score: str, label: str, by: Sequence[str], max_gap: float = 0.002
 ) -> DataFrame:
     """``auc_estimate`` per group between ``auc_low`` and ``auc_high``, which enclose the truth.
 
@@ -102,7 +103,7 @@ def bounded_auc(
     too_wide = F.coalesce(F.col("auc_high") - F.col("auc_low") > max_gap, F.lit(False))
     if estimates.where(too_wide).isEmpty():
         return estimates
-    group = F.struct(F.lit(0), *by)
+    group = F.struct(*by)
     crowded = lookup(
         scores.withColumn("_group", group),
         estimates.where(too_wide).withColumn("_group", group),

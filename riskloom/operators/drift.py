@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import clip
 from riskloom.operators.profiling import count_missing
-from riskloom.operators.ranking import magnitude_bucket
+from riskloom.operators.ranking import slice_by_range, summary_window
 from riskloom.operators.relational import broadcast_if_small, melt, union_tagged
 from riskloom.schema import text_columns
 
@@ -72,20 +72,16 @@ def _share_gaps(
 def _widest_running_gap(gaps: DataFrame) -> DataFrame:
     """The greatest absolute running sum of the gaps per column, in value order.
 
-    Buckets of values are summed up in parallel. Each hands on only its total and the extremes of
-    its own running sum, which the totals of the buckets before it then shift.
+    Slices of the values are summed up in parallel. Each hands on only its total and the extremes
+    of its own running sum, which the totals of the slices before it then shift.
     """
-    inside = Window.partitionBy("column_name", "bucket").orderBy("value")
-    buckets = (
-        gaps.withColumn("bucket", magnitude_bucket("value"))
+    inside = Window.partitionBy("column_name", "_slice").orderBy("value")
+    slices = (
+        slice_by_range(gaps, ["column_name"], "value")
         .withColumn("running", F.sum("gap").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("column_name", "bucket")
+        .groupBy("column_name", "_slice")
         .agg(F.sum("gap").alias("total"), F.min("running").alias("low"), F.max("running").alias("high"))
     )
-    before = F.sum("total").over(Window.partitionBy("column_name").orderBy("bucket")) - F.col("total")
+    before = F.sum("total").over(summary_window("column_name").orderBy("_slice")) - F.col("total")
     widest = F.greatest(F.abs(before + F.col("low")), F.abs(before + F.col("high")))
-    return (
-        buckets.withColumn("widest", widest)
-        .groupBy("column_name")
-        .agg(F.max("widest").alias("distance"))
-    )
+    return slices.withColumn("widest", widest).groupBy("column_name").agg(F.max("widest").alias("distance"))

@@ -1,20 +1,29 @@
 """Measuring scores against labels: folds, boosting rounds, cut-offs, deciles and exemplary rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.trees import Model
 from riskloom.operators.auc import POOLED_FOLD, roc_auc, with_pooled
-from riskloom.operators.ranking import rank_rows, summary_window
+from riskloom.operators.ranking import rank_rows, slice_by_magnitude, summary_window
 from riskloom.operators.relational import overall
 from riskloom.operators.scoring import predicted_class, staged_margins
 from riskloom.schema import CLIENT, LABEL
 from riskloom.sources.storage import checkpoint
 
 
+def model_auc(
+    rows: DataFrame, by: Sequence[str], output: str = "score", totals: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """``roc_auc`` of a tree model's scores or margins against the label."""
+    return roc_auc(rows, output, LABEL, by, totals, slicing=slice_by_magnitude)
+
+
 def auc_by_fold(scores: DataFrame) -> DataFrame:
     """Exact AUC of out-of-fold scores per fold, and as fold 0 for all of them pooled."""
-    return roc_auc(with_pooled(scores.select("fold", "score", LABEL)), "score", LABEL, ["fold"])
+    return model_auc(with_pooled(scores.select("fold", "score", LABEL)), ["fold"])
 
 
 def summarise_folds(fold_aucs: DataFrame) -> DataFrame:
@@ -41,8 +50,8 @@ def auc_by_round(rows: DataFrame, model: Model) -> DataFrame:
     The boolean column ``held_out`` tells validation rows from training rows. One pass through the
     trees gives the margins of all boosting rounds.
     """
-    stages = staged_margins(rows, {1: model}, F.lit(1), keep=["held_out", LABEL])
-    aucs = roc_auc(stages, "margin", LABEL, ["round_no", "held_out"])
+    stages = staged_margins(rows.withColumn("fold", F.lit(1)), {1: model}, keep=["held_out", LABEL])
+    aucs = model_auc(stages, ["round_no", "held_out"], "margin")
     return aucs.groupBy("round_no").agg(
         F.max(F.when(~F.col("held_out"), F.col("auc"))).alias("train_auc"),
         F.max(F.when(F.col("held_out"), F.col("auc"))).alias("valid_auc"),

@@ -21,17 +21,29 @@ def rank_key(value: ColumnOrName) -> Column:
 
 
 def magnitude_bucket(value: ColumnOrName) -> Column:
-    """A bucket number that never falls as the value rises.
-
-    A bucket spans about 0.1% of its values' magnitude, so running sums over distinct values can
-    be taken inside buckets in parallel and then across the few buckets. The cut points need no
-    look at the data, and outliers do not crowd the other values together.
-    """
+    """A bucket number that never falls as the value rises. A bucket spans 0.1% of its values' size."""
     value = as_column(value)
     steps = F.floor((F.log(F.abs(value)) - _BELOW_LEAST_LOG) * _BUCKETS_PER_LOG_UNIT)
     return F.when(value > 0, steps).when(value < 0, -steps).otherwise(0)
 
 
+def slice_by_range(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Add ``_slice``, which cuts each group's distinct values into ascending, even slices.
+
+    Running sums can then be taken inside the slices in parallel, and after that across the few
+    slices. The cuts follow the data, so this holds however closely the values crowd together.
+    """
+    return frame.repartitionByRange(*by, value).withColumn("_slice", F.spark_partition_id())
+
+
+def slice_by_magnitude(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """``slice_by_range`` at fixed cuts, which saves a shuffle. Only for values that lie on a grid.
+
+    Model margins do, since leaf values are rounded, so a slice has room for only so many of them.
+    """
+    return frame.withColumn("_slice", magnitude_bucket(value))
+
+
 def rank_rows(
     frame: DataFrame,
     order: Sequence[ColumnOrName],
@@ -51,6 +63,7 @@ def rank_rows(
         .sortWithinPartitions(*keys)
         .withColumns(
             {
+                # As a struct, a null in the group's key joins like any other value.
                 "_group": F.struct(F.lit(0), *by),
                 "_slice": F.spark_partition_id(),
                 "_position": F.monotonically_increasing_id(),

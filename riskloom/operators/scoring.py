@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import to_lists, to_matrix
+from riskloom.functions.arrays import chunks, to_lists, to_matrix
 from riskloom.functions.columns import ColumnOrName, as_column, double_array, flag, sigmoid
 from riskloom.functions.trees import Batch, Model, leaf_values, margins, split_features
 from riskloom.operators.ranking import rank_summary
 from riskloom.operators.sampling import fold_by_id
 
 DECISION_THRESHOLD = 0.5
+_MARGINS_PER_CHUNK = 1 << 23
 
 
 def _batch(features: Sequence[str], rows: pa.Array) -> Batch:
@@ -36,30 +37,30 @@ def margin_under(model: Model) -> Column:
     return margin(double_array(features))
 
 
-def _by_model(
-    models: Mapping[int, Model], features: Sequence[str], choices: pa.Array, rows: pa.Array
+def _by_fold(
+    models: Mapping[int, Model], features: Sequence[str], folds: pa.Array, rows: pa.Array
 ) -> Iterator[tuple[Model, np.ndarray, Batch]]:
-    """Divide a batch by the model that each row asks for: the model, its rows' places, those rows."""
-    matrix, choice_of_row = to_matrix(rows, len(features)), choices.to_numpy()
-    for choice in np.unique(choice_of_row):
-        if choice not in models:
-            raise LookupError(f"There is no model for fold {choice}")
-        places = np.flatnonzero(choice_of_row == choice)
-        yield models[choice], places, dict(zip(features, matrix.take(places, axis=1)))
+    """Divide rows by fold: each fold's model, the places of its rows, and those rows."""
+    matrix, fold_of_row = to_matrix(rows, len(features)), folds.to_numpy()
+    for fold in np.unique(fold_of_row):
+        if fold not in models:
+            raise LookupError(f"There is no model for fold {fold}")
+        places = np.flatnonzero(fold_of_row == fold)
+        yield models[fold], places, dict(zip(features, matrix.take(places, axis=1)))
 
 
-def margin_under_own_fold(models: Mapping[int, Model], fold: ColumnOrName = "fold") -> Column:
+def margin_under_own_fold(models: Mapping[int, Model]) -> Column:
     """Each row's log-odds under the model of its own fold, the one that never saw the row."""
     features = split_features(models.values())
 
     @F.arrow_udf("double")
     def own_fold_margin(folds: pa.Array, rows: pa.Array) -> pa.Array:
         result = np.empty(len(rows))
-        for model, places, batch in _by_model(models, features, folds, rows):
+        for model, places, batch in _by_fold(models, features, folds, rows):
             result[places] = margins(model, batch, len(places))
         return pa.array(result)
 
-    return own_fold_margin(fold, double_array(features))
+    return own_fold_margin("fold", double_array(features))
 
 
 def mean_score_under(models: Sequence[Model]) -> Column:
@@ -75,24 +76,23 @@ def mean_score_under(models: Sequence[Model]) -> Column:
     return mean_score(double_array(features))
 
 
-def staged_margins(
-    frame: DataFrame, models: Mapping[int, Model], fold: ColumnOrName, keep: Sequence[str]
-) -> DataFrame:
-    """One row per input row and tree of its fold's model: ``round_no`` and the ``margin`` so far."""
-    features = split_features(models.values())
+def staged_margins(frame: DataFrame, models: Mapping[int, Model], keep: Sequence[str]) -> DataFrame:
+    """One row per input row and tree of its ``fold``'s model: ``round_no`` and the ``margin`` so far."""
+    features, keep = split_features(models.values()), ["fold", *keep]
+    chunk_rows = max(1, _MARGINS_PER_CHUNK // max(map(len, models.values())))
+
+    def running_margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, chunk_rows):
+            for model, places, batch in _by_fold(models, features, chunk["fold"], chunk["values"]):
+                running = np.cumsum(list(leaf_values(model, batch, len(places))), axis=0)
+                kept = chunk.select(keep).take(places)
+                yield from kept.append_column("values", to_lists(running)).to_batches()
 
-    @F.arrow_udf("array<double>")
-    def running_margins(folds: pa.Array, rows: pa.Array) -> pa.Array:
-        parts = [
-            (places, to_lists(np.cumsum(list(leaf_values(model, batch, len(places))), axis=0)))
-            for model, places, batch in _by_model(models, features, folds, rows)
-        ]
-        places, lists = zip(*parts)
-        return pa.concat_arrays(lists).take(np.argsort(np.concatenate(places)))
-
-    stages = F.posexplode(running_margins(fold, double_array(features))).alias("position", "margin")
-    return frame.select(*keep, stages).select(
-        *keep, (F.col("position") + 1).alias("round_no"), "margin"
+    inputs = frame.select(*keep, double_array(features).alias("values"))
+    return (
+        inputs.mapInArrow(running_margins, inputs.schema.toNullable())
+        .select(*keep, F.posexplode("values").alias("position", "margin"))
+        .select(*keep, (F.col("position") + 1).alias("round_no"), "margin")
     )
 
 

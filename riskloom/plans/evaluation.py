@@ -7,7 +7,7 @@ from riskloom.features.history import HISTORY_MARKERS
 from riskloom.features.matrix import feature_names, with_all_features
 from riskloom.functions.columns import flag, row_count, sigmoid
 from riskloom.operators import evaluation
-from riskloom.operators.auc import bounded_auc, roc_auc, with_pooled
+from riskloom.operators.auc import bounded_auc, with_pooled
 from riskloom.operators.encoding import melt_categories
 from riskloom.operators.relational import melt, spread, top_k
 from riskloom.operators.sampling import assign_stratified_folds, fold_by_id
@@ -67,7 +67,7 @@ def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fold whose form model did best on its own rows: the one to keep, without a refit."""
-    aucs = roc_auc(form_scores(Tables(spark, data_dir)), "score", LABEL, ["fold"])
+    aucs = evaluation.model_auc(form_scores(Tables(spark, data_dir)), ["fold"])
     return top_k(aucs, 1, F.desc_nulls_last("auc"), "fold")
 
 
@@ -84,8 +84,8 @@ def early_stopping(
     """After how many trees each fold's model should be cut."""
     tables = Tables(spark, data_dir)
     rows = spread(tables["application_train"]).withColumn("fold", fold_by_id())
-    stages = staged_margins(rows, load_models(tables["model_trees"], FORM), "fold", ["fold", LABEL])
-    curves = roc_auc(stages, "margin", LABEL, ["fold", "round_no"])
+    stages = staged_margins(rows, load_models(tables["model_trees"], FORM), keep=[LABEL])
+    curves = evaluation.model_auc(stages, ["fold", "round_no"], "margin")
     return evaluation.stopping_points(curves, patience)
 
 
@@ -116,7 +116,7 @@ def segment_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = melt_categories(form_scores(Tables(spark, data_dir)), KEY_CATEGORIES, ["score", LABEL])
     totals = {"score_sum": F.col("score"), "high_risk": flag(is_high_risk())}
     clients = F.col("positives") + F.col("negatives")
-    return roc_auc(segments, "score", LABEL, ["column_name", "category"], totals).select(
+    return evaluation.model_auc(segments, ["column_name", "category"], totals=totals).select(
         "column_name",
         "category",
         clients.alias("clients"),
@@ -143,12 +143,10 @@ def history_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
         FULL,
     )
     scores = melt(compared, [FORM, FULL], ["history_sources", "changed", LABEL], "model", "score")
-    aucs = roc_auc(
+    aucs = evaluation.model_auc(
         with_pooled(scores, "history_sources", "all"),
-        "score",
-        LABEL,
         ["history_sources", "model"],
-        {"label_changes": F.col("changed")},
+        totals={"label_changes": F.col("changed")},
     )
     return aucs.groupBy("history_sources").agg(
         F.max(F.col("positives") + F.col("negatives")).alias("clients"),

@@ -1,7 +1,5 @@
 """Getting to know the data: balance, gaps, distributions, and what goes with default."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +28,7 @@ from riskloom.operators.ranking import rank_key, rank_summary, summary_window
 from riskloom.operators.relational import attach, melt, overall, top_k, union_rows, union_tagged
 from riskloom.operators.rollup import count, rollup, size, total
 from riskloom.schema import CLIENT, LABEL, SOURCE_TABLES, text_columns
-from riskloom.session import run_together
+from riskloom.session import background_jobs
 from riskloom.sources.run_folder import RunFolder
 from riskloom.sources.tables import Tables, read_table
 
@@ -376,8 +374,8 @@ def _figures(summary: DataFrame, **figures: str) -> DataFrame:
     return melt(values, list(figures), name="metric", value="metric_value")
 
 
-def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 28 numbers that sum the exploration up."""
+def _headline_figures(spark: SparkSession, data_dir: str, missing: DataFrame) -> DataFrame:
+    """The 28 numbers that sum the exploration up. ``missing`` spares a second full-width scan."""
     sizes = table_shapes(spark, data_dir).toDF("table_name", "rows", "columns")
     return union_rows(
         [
@@ -385,11 +383,7 @@ def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
                 "column_name || '_' || table_name AS metric", "value AS metric_value"
             ),
             _figures(_train(spark, data_dir), default_percent=f"100 * avg({LABEL})"),
-            _figures(
-                missing_summary(spark, data_dir),
-                columns_with_missing="count(*)",
-                columns_high_missing="count_if(high_missing)",
-            ),
+            _figures(missing, columns_with_missing="count(*)", columns_high_missing="count_if(high_missing)"),
             _figures(sentinel_rate(spark, data_dir), sentinel_percent="sentinel_percent"),
             _figures(
                 key_coverage(spark, data_dir).where(F.col("table_name") == "bureau"),
@@ -408,9 +402,11 @@ def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 def exploration_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Write every section of the exploration as a table, and return its headline figures."""
     report = RunFolder(spark, report_dir)
-    sections = {"headline_figures": headline_figures, **REPORT_SECTIONS}
 
     def write(name: str) -> DataFrame:
-        return report.save(name, sections[name](spark, data_dir))
+        return report.save(name, REPORT_SECTIONS[name](spark, data_dir))
 
-    return run_together(spark, *(partial(write, name) for name in sections))[0]
+    with background_jobs(spark) as submit:
+        sections = {name: submit(write, name) for name in REPORT_SECTIONS}
+        figures = _headline_figures(spark, data_dir, sections["missing_summary"].result())
+        return report.save("headline_figures", figures)

@@ -1,5 +1,6 @@
 """The Spark jobs of boosting. Each reads the binned rows once and serves a whole wave of trees."""
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
@@ -18,8 +19,9 @@ from riskloom.functions.gradients import (
     loss_terms,
 )
 from riskloom.functions.trees import Model, leaf_positions, leaf_values
-from riskloom.operators.auc import roc_auc
+from riskloom.operators.evaluation import model_auc
 from riskloom.operators.relational import collect_bounded
+from riskloom.schema import LABEL
 from riskloom.sources.storage import checkpoint
 from riskloom.training.binning import Binned, Chunk, read_chunks
 from riskloom.training.growth import Sapling
@@ -80,9 +82,10 @@ def find_splits(binned: Binned, saplings: Sequence[Sapling]) -> dict[int, dict[i
         while sources > MAX_FAN_IN:
             sums = sums.withColumn("source", (F.col("source") / MAX_FAN_IN).cast("int"))
             sums = sums.groupBy("tree", "leaf", "source").applyInArrow(merged_sums, _SUMS)
-            sources = -(-sources // MAX_FAN_IN)
+            sources = math.ceil(sources / MAX_FAN_IN)
         splits = sums.groupBy("tree", "leaf").applyInArrow(merged_split, _SPLITS)
 
+    # There is at most one row per open leaf.
     by_tree: dict[int, dict[int, Split]] = defaultdict(dict)
     for tree, leaf, *split in splits.collect():
         by_tree[tree][leaf] = Split(*split)
@@ -162,14 +165,14 @@ def held_out_aucs(
                 steps = list(leaf_values(trees, codes, len(rows), bin_goes_left))
                 margins = chunk.margins[trial].take(rows) + np.cumsum(steps, axis=0)
                 columns = [np.full(len(rows), trial), chunk.labels.take(rows), to_lists(margins)]
-                yield pa.record_batch(columns, names=["trial", "label", "margins"])
+                yield pa.record_batch(columns, names=["trial", LABEL, "margins"])
 
     each_row_once = binned.rows.where(F.pmod("draw", F.lit(binned.layout.lanes)) == F.col("lane"))
-    staged = each_row_once.mapInArrow(stages, "trial long, label int, margins array<double>").select(
-        "trial", "label", F.posexplode("margins").alias("tree", "margin")
+    staged = each_row_once.mapInArrow(stages, f"trial long, {LABEL} int, margins array<double>").select(
+        "trial", LABEL, F.posexplode("margins").alias("tree", "margin")
     )
     aucs = {trial: [None] * len(trees) for trial, trees in wave.items()}
-    measured = roc_auc(staged, "margin", "label", ["trial", "tree"])
+    measured = model_auc(staged, ["trial", "tree"], "margin")
     for row in collect_bounded(measured, sum(map(len, aucs.values())), "a wave's AUCs").to_pylist():
         aucs[row["trial"]][row["tree"]] = row["auc"]
     return aucs

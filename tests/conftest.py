@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         # Far from UTC, so that an accidental time zone shift shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", settings)
     yield session
     session.stop()
 

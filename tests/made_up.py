@@ -115,7 +115,7 @@ def _delivered_files(dice: random.Random, clients: list[int]) -> list[dict]:
         lines = [csv_line(map(str.upper, header)), *(csv_line(map(row.get, header)) for row in records)]
         lines.insert(2, "")
         bodies.append(dice.choice(["\n", "\r\n"]).join(lines) + dice.choice(["", "\n"]))
-    # Deliberately damaged files.
+    # Deliberately damaged files, made up for the tests.
     numbers = ["1e3", "+.5", "7.", "1e999", "Infinity", "1f", "0x10", " 1", '"1,000"', "NA", '"null"', "-"]
     counts = ["+3", "2.0", "2147483648", "1e2", "٣", "N/A"]
     texts = ['"open', 'in"side', '"a"b', '""', '""""', " NA", "x,y"]

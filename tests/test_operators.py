@@ -1,6 +1,7 @@
 """General operators against NumPy, pandas or brute force, planned as they would be for large data."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,17 +10,20 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.auc import bounded_auc, roc_auc
 from riskloom.operators.correlation import correlate_columns, correlate_with_label, screen_against_label
+from riskloom.operators.drift import column_drift
 from riskloom.operators.encoding import encode, fit_dictionary
 from riskloom.operators.evaluation import confusion_by_cutoff, stopping_points
 from riskloom.operators.histogram import histogram
-from riskloom.operators.ranking import magnitude_bucket, rank_rows
+from riskloom.operators.ranking import magnitude_bucket, rank_rows, slice_by_magnitude, slice_by_range
 from riskloom.operators.relational import (
     attach_to_repeated,
     broadcast_if_small,
     collect_bounded,
     literal_frame,
 )
+from riskloom.operators.reports import population_histograms, with_client_pages
 from riskloom.operators.sampling import assign_stratified_folds
+from riskloom.sources.tables import read_table
 from tests.made_up import CATEGORIES
 from tests.support import pairwise_auc, plan_of, tuples
 
@@ -43,6 +47,12 @@ def test_magnitude_buckets_never_fall(spark):
     assert buckets == sorted(buckets)
 
 
+def test_range_slices_stay_even_and_ordered_when_values_crowd(spark):
+    crowded = spark.range(4000).selectExpr("id % 4 = 0 AS g", "1.7e9 + id / 1000 AS x")
+    slices = slice_by_range(crowded, ["g"], "x").toPandas().sort_values(["g", "x"])["_slice"]
+    assert slices.is_monotonic_increasing and slices.value_counts().max() < 800
+
+
 def test_folds_are_balanced_shuffled_and_independent_of_partitioning(spark):
     rows = spark.range(1003).selectExpr("id AS sk_id_curr", "int(id % 11 = 0) AS target")
     folds = assign_stratified_folds(rows).toPandas().sort_values("sk_id_curr")
@@ -166,13 +176,14 @@ def _scores(spark, groups):
     return literal_frame(spark, rows, "name string, score double, label int").repartition(3)
 
 
-def test_auc_equals_a_count_of_all_pairs(spark, scored_groups):
-    scores = _scores(spark, scored_groups)
-    aucs = {row.name: row.auc for row in roc_auc(scores, "score", "label", ["name"]).collect()}
+@pytest.mark.parametrize("slicing", [slice_by_range, slice_by_magnitude])
+def test_auc_equals_a_count_of_all_pairs(spark, scored_groups, slicing):
+    measure = partial(roc_auc, _scores(spark, scored_groups), "score", "label", slicing=slicing)
+    aucs = {row.name: row.auc for row in measure(by=["name"]).collect()}
     assert aucs == {name: pairwise_auc(*zip(*rows)) for name, rows in scored_groups.items()}
     assert aucs["by hand"] == 3.5 / 6
     everything = [row for rows in scored_groups.values() for row in rows]
-    assert roc_auc(scores, "score", "label").first().auc == pairwise_auc(*zip(*everything))
+    assert measure().first().auc == pairwise_auc(*zip(*everything))
 
 
 def test_auc_bounds_hold_even_when_all_scores_share_a_bucket(spark, scored_groups):
@@ -188,6 +199,20 @@ def test_auc_bounds_hold_even_when_all_scores_share_a_bucket(spark, scored_group
             assert row.auc_high - row.auc_low <= 0.002
 
 
+def test_drift_is_the_widest_gap_between_the_two_distributions(spark):
+    dice = np.random.default_rng(5)
+    train, test = np.round(dice.normal(size=900), 2), np.round(dice.normal(0.2, 2, size=300), 1)
+    frames = (literal_frame(spark, zip([*values.tolist(), None]), "x double") for values in (train, test))
+    widest = max(abs((train <= x).mean() - (test <= x).mean()) for x in (*train, *test))
+    assert tuples(column_drift(*frames, ["x"])) == [("x", "numeric", 900, 300, pytest.approx(widest))]
+
+
+def test_a_report_does_without_a_profile_column_that_the_form_lacks(spark, awkward_data):
+    clients = read_table(spark, awkward_data, "application_test").drop("region_rating_client")
+    profile = with_client_pages(clients, population_histograms(clients)).first().profile
+    assert profile[-1] == ("region_rating", 0)
+
+
 def test_stopping_ignores_ties_and_peaks_after_the_stop(spark):
     curves = {1: [0.6, 0.7, 0.7, 0.69, 0.75], 2: [0.6, 0.5, 0.7, 0.6], 3: [0.7, 0.6, 0.6], 4: [None]}
     rows = [(fold, no, auc) for fold, aucs in curves.items() for no, auc in enumerate(aucs, 1)]

@@ -88,7 +88,7 @@ def test_scoring_and_explaining_regroup_nothing(plan, job):
     ],
 )
 def test_the_trees_are_evaluated_once(plan, job):
-    assert plan(job).count("ArrowEvalPython") == 1
+    assert len(re.findall("ArrowEvalPython|MapInArrow", plan(job))) == 1
 
 
 @pytest.mark.parametrize(

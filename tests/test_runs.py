@@ -140,6 +140,7 @@ def test_resuming_reuses_finished_work_and_redoes_a_half_written_fold(
 ):
     first = training.cross_validate_matrix(spark, awkward_data, str(tmp_path), QUICK, max_new_folds=2)
     finished = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("part-*")}
+    # Broken files, made up for the test, as an attempt that was cut off would leave them.
     broken = Path(first.folder.path) / "fold-3"
     (broken / "trees").mkdir(parents=True)
     (broken / "trees" / "part-00000.parquet").write_text("cut short")

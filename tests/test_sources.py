@@ -58,6 +58,7 @@ def test_line_breaks_in_quotes_can_be_allowed(spark, tmp_path):
     assert tuples(read_csv(spark, str(tmp_path / "t.csv"), quoted_line_breaks=True)) == rows
 
 
+# Deliberately damaged records, made up for the test.
 @pytest.mark.parametrize("record", ["1,soon,C", "1,2", "1,2,C,more"])
 def test_a_damaged_source_record_stops_the_load(spark, tmp_path, record):
     (tmp_path / "t.csv").write_text(f"SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n{record}\n")
@@ -66,7 +67,7 @@ def test_a_damaged_source_record_stops_the_load(spark, tmp_path, record):
 
 
 def test_each_delivered_record_gets_the_first_reason_that_applies(spark):
-    # Deliberately damaged records.
+    # Deliberately damaged records, made up for the test.
     outcomes = {
         '1e3," F, ""x"" ",7,whatever': (None, 7, 1000.0, ' F, "x" '),
         '"NULL",NA,+8,': (None, 8, None, None),
@@ -158,6 +159,7 @@ def test_a_keyed_table_keeps_the_newest_rows_through_replays_and_snapshots(spark
 def test_a_half_written_upsert_is_invisible_and_can_be_redone(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id")
     table.upsert(spark.range(2), 1)
+    # A broken file, made up for the test, as a writer that was cut off would leave it.
     (tmp_path / "0000000002-changes").mkdir()
     (tmp_path / "0000000002-changes" / "part-00000.parquet").write_text("cut short")
     assert (table.last_version(), table.read().count()) == (1, 2)
