@@ -1,5 +1,6 @@
 """The run folder: everything that training hands over to prediction."""
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -85,6 +86,13 @@ class RunFolder:
         self.require(item)
         return read_json(self.spark, self.path_of(item))
 
+    def load_json_if_whole(self, item: str) -> Any:
+        """The document, or None if it is absent or its writer was cut off."""
+        try:
+            return self.load_json(item)
+        except (FileNotFoundError, json.JSONDecodeError):
+            return None
+
     def save_model(self, model: SavedModel, item: str = "model") -> None:
         """Save the trees as a model table, and beside it the feature names in matrix order."""
         about = {"name": model.name, "fold": model.fold, "features": list(model.features)}
