@@ -1,0 +1,65 @@
+"""The Spark jobs that follow a finished wave of trees: adding it to the margins, and measuring it."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from riskloom.functions.arrays import chunks, to_lists
+from riskloom.functions.gradients import MAX_CHUNK_ROWS, bin_goes_left
+from riskloom.functions.trees import Model, leaf_values
+from riskloom.operators.evaluation import model_auc
+from riskloom.operators.relational import collect_bounded
+from riskloom.schema import LABEL
+from riskloom.sources.storage import checkpoint
+from riskloom.training.binning import Binned, Chunk, read_chunks
+
+# New trees by the number of the trial that they belong to.
+Wave = dict[int, Model]
+
+
+def add_trees(binned: Binned, wave: Wave) -> Binned:
+    """The binned rows with each trial's new trees added to its margins.
+
+    The result is checkpointed: losing an executor then costs at most the wave in progress.
+    """
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in chunks(batches, MAX_CHUNK_ROWS):
+            chunk = Chunk.of(rows)
+            margins = chunk.margins.copy()
+            for trial, trees in wave.items():
+                margins[trial] += sum(leaf_values(trees, chunk.codes, len(rows), bin_goes_left))
+            updated = rows.drop_columns("margins").append_column("margins", to_lists(margins))
+            yield from updated.to_batches()
+
+    advanced = binned.rows.mapInArrow(advance, binned.rows.schema.toNullable())
+    return replace(binned, rows=checkpoint(advanced))
+
+
+def held_out_aucs(
+    binned: Binned, wave: Wave, held_out_folds: Sequence[int]
+) -> dict[int, list[float | None]]:
+    """Per trial, the exact AUC on its held-out fold after each of its new trees."""
+
+    def stages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in read_chunks(batches):
+            for trial, trees in wave.items():
+                rows = np.flatnonzero(chunk.folds == held_out_folds[trial])
+                codes = chunk.codes.take(rows, axis=1)
+                steps = list(leaf_values(trees, codes, len(rows), bin_goes_left))
+                margins = chunk.margins[trial].take(rows) + np.cumsum(steps, axis=0)
+                columns = [np.full(len(rows), trial), chunk.labels.take(rows), to_lists(margins)]
+                yield pa.record_batch(columns, names=["trial", LABEL, "margins"])
+
+    each_row_once = binned.rows.where(F.pmod("draw", F.lit(binned.layout.lanes)) == F.col("lane"))
+    staged = each_row_once.mapInArrow(stages, f"trial long, {LABEL} int, margins array<double>").select(
+        "trial", LABEL, F.posexplode("margins").alias("tree", "margin")
+    )
+    aucs = {trial: [None] * len(trees) for trial, trees in wave.items()}
+    measured = model_auc(staged, ["trial", "tree"], "margin")
+    for row in collect_bounded(measured, sum(map(len, aucs.values())), "a wave's AUCs").to_pylist():
+        aucs[row["trial"]][row["tree"]] = row["auc"]
+    return aucs
