@@ -12,7 +12,6 @@ from riskloom.sources.storage import checkpoint
 # Doubles that differ only by summation order must not swap ranks, so they compare at 9 decimals.
 RANK_DECIMALS = 9
 
-_BUCKETS_PER_LOG_UNIT = 1024
 _BELOW_LEAST_LOG = -750.0
 
 
@@ -20,10 +19,10 @@ def rank_key(value: ColumnOrName) -> Column:
     return round_half_even(value, RANK_DECIMALS)
 
 
-def magnitude_bucket(value: ColumnOrName) -> Column:
-    """A bucket number that never falls as the value rises. A bucket spans 0.1% of its values' size."""
+def magnitude_bucket(value: ColumnOrName, span: float = 0.001) -> Column:
+    """A bucket number that never falls as the value rises. ``span`` is a bucket's relative width."""
     value = as_column(value)
-    steps = F.floor((F.log(F.abs(value)) - _BELOW_LEAST_LOG) * _BUCKETS_PER_LOG_UNIT)
+    steps = F.floor((F.log(F.abs(value)) - _BELOW_LEAST_LOG) / span)
     return F.when(value > 0, steps).when(value < 0, -steps).otherwise(0)
 
 
