@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import clip, flag, sentinel_to_null, smoothed_ratio
-from riskloom.operators.relational import attach, small_side
+from riskloom.operators.relational import attach, is_small
 from riskloom.operators.rollup import (
     Measure,
     count,
@@ -20,6 +20,7 @@ from riskloom.operators.rollup import (
     total,
 )
 from riskloom.schema import CLIENT, CREDIT, HISTORY_TABLES, LOAN, SCHEMAS
+from riskloom.sources.storage import checkpoint
 from riskloom.sources.tables import Tables
 
 # Monthly bureau statuses that mean overdue, by rising severity.
@@ -210,16 +211,17 @@ def history_of(clients: DataFrame, tables: Tables) -> Tables:
     To score a day's applications, the histories then only have to be scanned, not all rolled up.
     For many clients that would not pay, and the tables stay as they are.
     """
-    few = small_side(clients.select(CLIENT))
-    if few is None:
+    wanted = checkpoint(clients.select(CLIENT))
+    if not is_small(wanted):
         return tables
     own = {
-        name: tables[name].join(few, CLIENT, "left_semi")
+        name: tables[name].join(F.broadcast(wanted), CLIENT, "left_semi")
         for name in HISTORY_TABLES
         if CLIENT in SCHEMAS[name].names
     }
-    if (credits := small_side(own["bureau"].select(CREDIT))) is not None:
-        own["bureau_balance"] = tables["bureau_balance"].join(credits, CREDIT, "left_semi")
+    credits = checkpoint(own["bureau"].select(CREDIT))
+    if is_small(credits):
+        own["bureau_balance"] = tables["bureau_balance"].join(F.broadcast(credits), CREDIT, "left_semi")
     return tables.replace(**own)
 
 

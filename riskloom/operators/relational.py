@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskloom.functions.columns import ColumnOrName, literal_array, quoted, typed_array
+from riskloom.sources.storage import checkpoint
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 64 << 20
@@ -34,18 +35,23 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     return rows
 
 
-def small_side(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """The frame marked for broadcast if it measures small in rows and in bytes, otherwise None."""
-    rows = frame.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows or rows.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
+def is_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether a stored table measures few enough rows and bytes to be broadcast.
+
+    Only the two totals are fetched. The table is read for them, so it should be cheap to read.
+    """
+    widths = stored.select(F.octet_length(F.to_json(F.struct("*"))).alias("width"))
+    rows, size = widths.limit(max_rows + 1).agg(F.count("*"), F.sum("width")).first()
+    return rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A join side that is broadcast if it measures small, and left to a shuffle join otherwise."""
-    small = small_side(frame, max_rows)
-    return frame if small is None else small
+    """A join side that is broadcast if it measures small, and left to a shuffle join otherwise.
+
+    Either way it is computed once, into a checkpoint that the measurement and the join both read.
+    """
+    stored = checkpoint(frame)
+    return F.broadcast(stored) if is_small(stored, max_rows) else stored
 
 
 def in_few_tasks(frame: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Where jobs put their data: the cluster's shared folder, checkpoints and output tables.
 
 Paths go through Hadoop's file system API, so local folders, HDFS and object stores all work.
-Nothing here deletes anything. An output that is written again is first moved to ``_replaced``
-beside it, where it stays until the owner's retention policy takes it.
+Nothing here deletes anything. An output that is written again is built in ``_staging`` beside it
+and swapped in once complete; the earlier version is kept in ``_replaced``.
 """
 
 import json
 import tempfile
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from typing import Any
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 REPLACED_FOLDER = "_replaced"
+STAGING_FOLDER = "_staging"
 _COMPLETE_MARKER = "_SUCCESS"
 _OUTPUT_FILE_PREFIXES = ("part-", ".part-", _COMPLETE_MARKER, f".{_COMPLETE_MARKER}", "_temporary")
 
@@ -76,32 +78,58 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, child(path, _COMPLETE_MARKER))
 
 
-def write_table(frame: DataFrame, path: str, file_format: str = "parquet", **options: Any) -> None:
-    """Write a table, taking the place of an earlier or half-written one at that path."""
-    _set_aside(frame.sparkSession, path)
-    writer = frame.write.format(file_format).options(**options)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(str(path))
+def write_table(
+    frame: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    **options: Any,
+) -> None:
+    """Write a table, taking the place of an earlier or half-written one at that path.
 
+    The earlier table stays readable at its path until the new one is complete.
+    """
+    spark = frame.sparkSession
+    writer = frame.write.format(file_format).partitionBy(list(partition_by)).options(**options)
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    if not exists(spark, path):
+        writer.save(str(path))
+        return
+    own = (*_OUTPUT_FILE_PREFIXES, *(f"{column}=" for column in partition_by))
+    foreign = [name for name in list_names(spark, path) if not name.startswith(own)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, so it is not an earlier output table")
+    staged = _beside(spark, path, STAGING_FOLDER)
+    writer.save(staged)
+    move(spark, path, _beside(spark, path, REPLACED_FOLDER))
+    move(spark, staged, path)
 
-def store_table(frame: DataFrame, path: str) -> DataFrame:
+
+def store_table(frame: DataFrame, path: str, **options: Any) -> DataFrame:
     """Write a Parquet table and return it as read back, which also cuts the frame's lineage."""
-    write_table(frame, path)
+    write_table(frame, path, **options)
     return frame.sparkSession.read.schema(frame.schema).parquet(str(path))
 
 
-def _set_aside(spark: SparkSession, path: str) -> None:
+def materialize(frame: DataFrame, purpose: str, **options: Any) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that readers can skip columns and know the size."""
+    return store_table(frame, new_folder(frame.sparkSession, purpose), **options)
+
+
+def _beside(spark: SparkSession, path: str, folder: str) -> str:
+    """An unused path for one version of a table, in the given folder next to that table."""
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return
-    foreign = [name for name in list_names(spark, path) if not name.startswith(_OUTPUT_FILE_PREFIXES)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, so it is not an earlier output table")
     stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     parent = file_system.makeQualified(location).getParent().toString()
-    _, kept = _resolve(spark, child(parent, REPLACED_FOLDER, f"{location.getName()}-{stamp}"))
-    file_system.mkdirs(kept.getParent())
-    if not file_system.rename(location, kept):
-        raise OSError(f"Could not move the earlier table at {path} to {kept.toString()}")
+    return child(parent, folder, f"{location.getName()}-{stamp}")
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    _, destination = _resolve(spark, new_path)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(location, destination):
+        raise OSError(f"Could not move {path} to {new_path}")
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
