@@ -69,7 +69,12 @@ class Ragged(NamedTuple):
         return np.repeat(np.arange(len(self.offsets) - 1, dtype=np.int32), self.lengths)
 
     def take(self, rows: np.ndarray) -> "Ragged":
-        return Ragged.of_bytes(self.to_binary().take(pa.array(rows)), self.values.dtype)
+        """The given rows. Arrow copies them faster, but first has to convert all the offsets."""
+        if 4 * len(rows) > len(self.offsets):
+            return Ragged.of_bytes(self.to_binary().take(pa.array(rows)), self.values.dtype)
+        starts = self.offsets[rows]
+        lengths = self.offsets[rows + 1] - starts
+        return Ragged(self.values.take(ranges(starts, lengths)), offsets_of(lengths))
 
     def regroup(self, offsets: np.ndarray) -> "Ragged":
         """Concatenate neighbouring rows; ``offsets`` says at which row each new row starts."""
@@ -129,13 +134,21 @@ def sized_batches(
         yield pa.concat_batches(pending)
 
 
-def one_row(**columns: np.ndarray | pa.Array | bytes) -> pa.RecordBatch:
-    """A batch whose single row holds each array as a list."""
+def pack_row(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """A batch of one row: NumPy arrays become their bytes, and Arrow arrays become lists."""
     return pa.record_batch(
         {
-            name: pa.array([values], pa.binary())
-            if isinstance(values, bytes)
+            name: pa.array([values.tobytes()], pa.binary())
+            if isinstance(values, np.ndarray)
             else pa.ListArray.from_arrays([0, len(values)], values)
             for name, values in columns.items()
         }
     )
+
+
+def packed_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, pa.Buffer | pa.Array]]:
+    """The rows that ``pack_row`` made, one at a time and without copying them."""
+    for batch in batches:
+        for cells in zip(*batch.columns):
+            values = (cell.values if pa.types.is_nested(cell.type) else cell.as_buffer() for cell in cells)
+            yield dict(zip(batch.schema.names, values))

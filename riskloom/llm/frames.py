@@ -29,12 +29,3 @@ def packed_row(frame: DataFrame) -> Column:
 def id_remainder(column: ColumnOrName, divisor: int) -> Column:
     """The CRC-32 of an id's decimal digits modulo ``divisor``: a split that any tool can repeat."""
     return F.crc32(as_column(column).cast("string").cast("binary")) % divisor
-
-
-def block_pairs(index_blocks: DataFrame, query_blocks: DataFrame) -> DataFrame:
-    """Every block of an index with every block of queries; both must be stored tables.
-
-    Each row packs thousands of items. A task reads one split of either table straight from
-    storage, so neither side is shuffled or broadcast, and neither has a limit on its size.
-    """
-    return index_blocks.join(query_blocks.hint("shuffle_replicate_nl"))

@@ -1,11 +1,27 @@
 """Each corpus operator applied to a whole table of a data folder, with its production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import boilerplate, bpe, mixing, simhash
+from riskloom.llm import (
+    boilerplate,
+    bpe,
+    language_model,
+    mixing,
+    neighbours,
+    pii,
+    search,
+    simhash,
+    toxicity,
+    unigram,
+    warc,
+)
+from riskloom.llm.frames import id_remainder
+from riskloom.llm.pii_candidates import KINDS
+from riskloom.llm.pii_examples import made_up_examples
 from riskloom.llm.tokenizer import load_tokenizer
 from riskloom.operators.relational import spread
+from riskloom.sources.storage import new_folder
 from riskloom.sources.tables import table_path
 
 
@@ -13,6 +29,31 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    documents = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(documents, pii.fit_detector(made_up_examples(spark)))
+    return found.withColumn("certain", F.filter("spans", lambda span: span.certain)).select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed("certain"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(neighbours.build_index(vectors), vectors.where("vec_id % 100 = 0"))
+
+
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of each web page, less the lines that its host repeats."""
     pages = read_corpus_table(spark, folder, "pages").select(
@@ -24,19 +65,79 @@ def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
     documents = spread(read_corpus_table(spark, folder, "documents"))
-    return bpe.encode(documents, load_tokenizer(), round_trip=True).select(
+    return with_token_digests(bpe.encode(documents, load_tokenizer(), round_trip=True)).drop("token_ids")
+
+
+def with_token_digests(encoded: DataFrame) -> DataFrame:
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
     )
 
 
+def _toxicity_held_out() -> Column:
+    return id_remainder("doc_id", 4).eqNullSafe(2)
+
+
+def toxicity_model(spark: SparkSession, documents: DataFrame, folder: str) -> toxicity.ToxicityModel:
+    """The model that three quarters of the folder's labels give; the others can then judge it."""
+    return toxicity.fit_toxicity(documents, read_corpus_table(spark, folder, "labels").where(~_toxicity_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was kept from the model."""
+    documents = spread(read_corpus_table(spark, folder, "documents"))
+    score = toxicity_model(spark, documents, folder).score("text")
+    scored = documents.select("doc_id", _toxicity_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the pages as deduplicated web archives, and list each record as it reads back."""
+    path = new_folder(spark, "archives")
+    warc.write_archives(read_corpus_table(spark, folder, "pages"), path)
+    records = warc.resolve_revisits(warc.read_archives(spark, path, payloads=False))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best BM25 matches in the corpus for the whole text of every fiftieth document."""
+    documents = read_corpus_table(spark, folder, "documents")
+    return search.search(search.build_index(spread(documents)), documents.where("doc_id % 50 = 0"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into the weighted mix of the sources."""
     return mixing.plan_mix(read_corpus_table(spark, folder, "documents")).usage()
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under the attention model and under the unigram baseline.
+
+    Both learn from four fifths of the documents.
+    """
+    documents = spread(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
+    training = ~id_remainder("doc_id", 5).eqNullSafe(1)
+    subwords = language_model.tokenize(documents, load_tokenizer(), training)
+    scores = language_model.score(subwords, language_model.train(subwords))
+    counts = unigram.count_words(documents.where(training))
+    baseline = unigram.unigram_scores(documents, counts)
+    key = F.struct("id", "digest")
+    return scores.withColumn("key", key).join(baseline.withColumn("key", key).drop("id"), "key").select(
+        F.col("id").alias("doc_id"),
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(counts.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "n_subwords",
+    )
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near copies that it belongs to."""
     return simhash.near_duplicate_groups(spread(read_corpus_table(spark, folder, "documents")))
