@@ -17,7 +17,7 @@ from riskloom.llm.buffers import Ragged, offsets_of, ranges, run_starts
 # Logits are held within this, so that exponentials stay finite in single precision.
 _LOGIT_LIMIT = 30
 _SMOOTHING = 0.5
-_TOKENS_AT_ONCE = 1 << 14
+_TOKENS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)

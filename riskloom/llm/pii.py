@@ -91,7 +91,7 @@ def fit_detector(examples: DataFrame, settings: DetectorSettings = DetectorSetti
     trees = (_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in ensemble.trees)
     margin = " + ".join(f"{weight}D * {tree}" for weight, tree in zip(ensemble.treeWeights, trees))
 
-    margins = checkpoint(sample.where(held_back).selectExpr("kind", "label", f"{let('features', 'features', margin)} AS margin"))
+    margins = checkpoint(sample.where(held_back).selectExpr("kind", "label", f"{margin} AS margin"))
     platt = LogisticRegression(regParam=1e-3).fit(margins.withColumn("features", array_to_vector(F.array("margin"))))
     calibrated = f"1 / (1 + exp(-({platt.intercept}D + {platt.coefficients[0]}D * ({{}}))))".format
     scored = margins.withColumn("probability", F.expr(calibrated("margin")))
@@ -114,7 +114,7 @@ def find_personal_data(documents: DataFrame, detector: Detector, text_column: st
 
     # One generator's spans never overlap, so in sorted order a span's rivals lie next to it.
     reach = len(GENERATORS)
-    strength = "struct(int({0}.certain), {0}.end - {0}.start, -{0}.start, {0}.probability + 0)".format
+    strength = "struct(int({0}.certain), {0}.end - {0}.start, -{0}.start, {0}.probability)".format
     beaten = f"""exists(slice(passing, greatest(1, n + 1 - {reach}), {2 * reach + 1}), rival ->
         rival.kind = span.kind AND rival.start < span.end AND span.start < rival.end
         AND {strength("rival")} > {strength("span")})"""

@@ -83,11 +83,13 @@ GENERATORS = (
     Generator("card", r"[0-9](?:[ -]?[0-9])++", _PASSES_LUHN),
     Generator("card", r"(?<![0-9])[0-9]{13,19}(?![0-9])"),
     Generator("card", r"(?<![0-9])[2-6][0-9]{3}([ .-])[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{4})?(?![0-9])"),
+    Generator("card", r"(?<![0-9])(?:[0-9]{4}(?:[ .-][0-9]{4}){3}|3[0-9]{3} [0-9]{6} [0-9]{5})(?![ .-]?[0-9])"),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", "length(digits) BETWEEN 9 AND 15"),
     Generator(
         "phone",
         r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\)|[0-9]{2,5})[ ./-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
     ),
+    Generator("phone", r"(?<![0-9])[0-9]{3}[ .-][0-9]{3,4}[ .-][0-9]{4}(?![0-9])"),
     Generator("phone", r"(?<![0-9])0[1-9](?:[ .-][0-9]{2}){4}(?![0-9])"),
 )
 

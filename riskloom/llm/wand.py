@@ -19,7 +19,7 @@ from riskloom.llm.top_k import BestHits
 BLOCK_DOCUMENTS = 128
 
 # A list is long if it holds this share of the shard; the limit bounds the matrices of a block.
-_LONG_LIST_SHARE = 0.02
+_LONG_LIST_SHARE = 0.04
 _MAX_LONG_LISTS = 4096
 # Impacts are multiples of this, so their sums are exact and equal texts tie in any shard.
 _IMPACT_GRID = 2.0**-30
