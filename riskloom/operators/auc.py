@@ -4,11 +4,14 @@ AUC is the share of (positive, negative) pairs in which the positive scores high
 half. No pair is ever formed: counting the negatives below each distinct score is enough.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.tallies import count_wins
 from riskloom.operators.ranking import magnitude_bucket, slice_by_range
 from riskloom.operators.relational import lookup
 from riskloom.operators.rollup import sum_or_zero
@@ -74,6 +77,27 @@ def roc_auc(
     return groups.select(*by, "positives", "negatives", auc, *totals)
 
 
+def auc_of_tallies(tallies: DataFrame) -> DataFrame:
+    """Exact ``auc`` per ``group`` and ``round_no``, from the packed rows of ``tally_rounds``.
+
+    The tallies are shuffled once, by slice. After that a slice is one row of three numbers.
+    """
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        merged = [
+            (*key, *count_wins(row[-1] for row in parts)) for key, parts in groupby(rows, lambda row: row[:-1])
+        ]
+        if merged:
+            yield pa.record_batch(list(map(pa.array, zip(*merged))), [*keys, "positives", "negatives", "wins"])
+
+    keys = tallies.columns[:-1]
+    schema = "group long, round_no long, slice long, positives long, negatives long, wins double"
+    slices = tallies.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(merge, schema)
+    rounds = _merge_ranges(slices, ["group", "round_no"], "slice", [])
+    return rounds.select("group", F.col("round_no").cast("int"), F.try_divide("wins", _pairs()).alias("auc"))
+
+
 def bounded_auc(
     scores: DataFrame, score: str, label: str, by: Sequence[str], max_gap: float = 0.002
 ) -> DataFrame:

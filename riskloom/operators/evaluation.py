@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.trees import Model
-from riskloom.operators.auc import POOLED_FOLD, roc_auc, with_pooled
+from riskloom.operators.auc import POOLED_FOLD, auc_of_tallies, roc_auc, with_pooled
 from riskloom.operators.ranking import rank_rows, slice_by_magnitude, summary_window
 from riskloom.operators.relational import overall
-from riskloom.operators.scoring import predicted_class, staged_margins
+from riskloom.operators.scoring import predicted_class, staged_tallies
 from riskloom.schema import CLIENT, LABEL
 from riskloom.sources.storage import checkpoint
 
@@ -44,17 +44,22 @@ def summarise_folds(fold_aucs: DataFrame) -> DataFrame:
     )
 
 
+def fold_curves(rows: DataFrame, models: Mapping[int, Model]) -> DataFrame:
+    """``(fold, round_no, auc)``: the exact AUC of each fold's rows after each tree of its model."""
+    aucs = auc_of_tallies(staged_tallies(rows, models, LABEL))
+    return aucs.select(F.col("group").cast("int").alias("fold"), "round_no", "auc")
+
+
 def auc_by_round(rows: DataFrame, model: Model) -> DataFrame:
     """The learning curve: ``train_auc`` and ``valid_auc`` after each boosting round.
 
     The boolean column ``held_out`` tells validation rows from training rows. One pass through the
     trees gives the margins of all boosting rounds.
     """
-    stages = staged_margins(rows.withColumn("fold", F.lit(1)), {1: model}, keep=["held_out", LABEL])
-    aucs = model_auc(stages, ["round_no", "held_out"], "margin")
+    aucs = fold_curves(rows.withColumn("fold", F.col("held_out").cast("int")), {0: model, 1: model})
     return aucs.groupBy("round_no").agg(
-        F.max(F.when(~F.col("held_out"), F.col("auc"))).alias("train_auc"),
-        F.max(F.when(F.col("held_out"), F.col("auc"))).alias("valid_auc"),
+        F.max(F.when(F.col("fold") == 0, F.col("auc"))).alias("train_auc"),
+        F.max(F.when(F.col("fold") == 1, F.col("auc"))).alias("valid_auc"),
     )
 
 

@@ -6,20 +6,23 @@ compile.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import chunks, to_lists, to_matrix
+from riskloom.functions.arrays import chunks, to_matrix
 from riskloom.functions.columns import ColumnOrName, as_column, double_array, flag, sigmoid
+from riskloom.functions.tallies import TALLY_SCHEMA, tally_rounds
 from riskloom.functions.trees import Batch, Model, leaf_values, margins, split_features
 from riskloom.operators.ranking import rank_summary
 from riskloom.operators.sampling import fold_by_id
 
 DECISION_THRESHOLD = 0.5
-_MARGINS_PER_CHUNK = 1 << 23
+_VALUES_PER_CHUNK = 1 << 23
+_TALLIES_PER_BATCH = 128
 
 
 def _batch(features: Sequence[str], rows: pa.Array) -> Batch:
@@ -39,14 +42,14 @@ def margin_under(model: Model) -> Column:
 
 def _by_fold(
     models: Mapping[int, Model], features: Sequence[str], folds: pa.Array, rows: pa.Array
-) -> Iterator[tuple[Model, np.ndarray, Batch]]:
-    """Divide rows by fold: each fold's model, the places of its rows, and those rows."""
+) -> Iterator[tuple[int, np.ndarray, Batch]]:
+    """Divide rows by fold: each fold, the places of its rows, and those rows."""
     matrix, fold_of_row = to_matrix(rows, len(features)), folds.to_numpy()
-    for fold in np.unique(fold_of_row):
+    for fold in np.unique(fold_of_row).tolist():
         if fold not in models:
             raise LookupError(f"There is no model for fold {fold}")
         places = np.flatnonzero(fold_of_row == fold)
-        yield models[fold], places, dict(zip(features, matrix.take(places, axis=1)))
+        yield fold, places, dict(zip(features, matrix.take(places, axis=1)))
 
 
 def margin_under_own_fold(models: Mapping[int, Model]) -> Column:
@@ -56,8 +59,8 @@ def margin_under_own_fold(models: Mapping[int, Model]) -> Column:
     @F.arrow_udf("double")
     def own_fold_margin(folds: pa.Array, rows: pa.Array) -> pa.Array:
         result = np.empty(len(rows))
-        for model, places, batch in _by_fold(models, features, folds, rows):
-            result[places] = margins(model, batch, len(places))
+        for fold, places, batch in _by_fold(models, features, folds, rows):
+            result[places] = margins(models[fold], batch, len(places))
         return pa.array(result)
 
     return own_fold_margin("fold", double_array(features))
@@ -76,24 +79,18 @@ def mean_score_under(models: Sequence[Model]) -> Column:
     return mean_score(double_array(features))
 
 
-def staged_margins(frame: DataFrame, models: Mapping[int, Model], keep: Sequence[str]) -> DataFrame:
-    """One row per input row and tree of its ``fold``'s model: ``round_no`` and the ``margin`` so far."""
-    features, keep = split_features(models.values()), ["fold", *keep]
-    chunk_rows = max(1, _MARGINS_PER_CHUNK // max(map(len, models.values())))
+def staged_tallies(frame: DataFrame, models: Mapping[int, Model], label: str) -> DataFrame:
+    """The rows' margins after each tree of their ``fold``'s model, packed by ``tally_rounds``."""
+    features = split_features(models.values())
 
-    def running_margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, chunk_rows):
-            for model, places, batch in _by_fold(models, features, chunk["fold"], chunk["values"]):
-                running = np.cumsum(list(leaf_values(model, batch, len(places))), axis=0)
-                kept = chunk.select(keep).take(places)
-                yield from kept.append_column("values", to_lists(running)).to_batches()
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, max(1, _VALUES_PER_CHUNK // (len(features) + 1))):
+            for fold, places, batch in _by_fold(models, features, chunk["fold"], chunk["values"]):
+                stages = accumulate(leaf_values(models[fold], batch, len(places)))
+                for rows in batched(tally_rounds(fold, stages, chunk[label].to_numpy()[places]), _TALLIES_PER_BATCH):
+                    yield pa.record_batch(list(map(pa.array, zip(*rows))), ["group", "round_no", "slice", "tally"])
 
-    inputs = frame.select(*keep, double_array(features).alias("values"))
-    return (
-        inputs.mapInArrow(running_margins, inputs.schema.toNullable())
-        .select(*keep, F.posexplode("values").alias("position", "margin"))
-        .select(*keep, (F.col("position") + 1).alias("round_no"), "margin")
-    )
+    return frame.select("fold", label, double_array(features).alias("values")).mapInArrow(tally, TALLY_SCHEMA)
 
 
 def with_score(frame: DataFrame, margin: Column) -> DataFrame:

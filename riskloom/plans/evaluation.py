@@ -15,7 +15,6 @@ from riskloom.operators.scoring import (
     is_high_risk,
     margin_under_own_fold,
     split_counts,
-    staged_margins,
     with_decisions,
     with_own_fold_score,
 )
@@ -84,8 +83,7 @@ def early_stopping(
     """After how many trees each fold's model should be cut."""
     tables = Tables(spark, data_dir)
     rows = spread(tables["application_train"]).withColumn("fold", fold_by_id())
-    stages = staged_margins(rows, load_models(tables["model_trees"], FORM), keep=[LABEL])
-    curves = evaluation.model_auc(stages, ["fold", "round_no"], "margin")
+    curves = evaluation.fold_curves(rows, load_models(tables["model_trees"], FORM))
     return evaluation.stopping_points(curves, patience)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
-    # Training writes a checkpoint per wave of trees; let Spark drop those no longer in use.
+    # Training checkpoints its margins again and again; let Spark drop those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams keep a row per client or credit, which can outgrow the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
