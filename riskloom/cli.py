@@ -9,20 +9,24 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.relational import literal_frame
 from riskloom.plans import (
     evaluation,
     experiments,
     explanation,
     exploration,
+    exploration_report,
     features,
     intake,
     loading,
     prediction,
     quality,
+    run_reports,
     screening,
     steps,
     training,
 )
+from riskloom.schema import CLIENT
 from riskloom.session import build_session
 from riskloom.sources.storage import store_table
 from riskloom.streaming import history as history_streams
@@ -49,6 +53,7 @@ JOBS = _jobs_in(
     intake,
     quality,
     exploration,
+    exploration_report,
     features,
     screening,
     training,
@@ -67,6 +72,14 @@ def _train(spark: SparkSession, data_dir: str, run_dir: str, **options) -> DataF
     return trained.run.load("fold_report").orderBy("fold")
 
 
+def _load(spark: SparkSession, infer_types: bool, **options) -> DataFrame:
+    return (loading.load_inferred_dataset if infer_types else loading.load_dataset)(spark, **options)
+
+
+def _report(spark: SparkSession, run_dir: str, ids: list[int]) -> DataFrame:
+    return run_reports.report_named_clients(spark, run_dir, literal_frame(spark, zip(ids), f"{CLIENT} long"))
+
+
 def _run(spark: SparkSession, job: str, data_dir: str, output: str | None) -> DataFrame:
     result = JOBS[job](spark, data_dir)
     return store_table(result, output) if output else result
@@ -91,10 +104,11 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(folder)
         return subparser
 
-    load = command("load", loading.load_dataset, "Turn CSV exports into tables.", "source_dir", "output_dir")
+    load = command("load", _load, "Turn CSV exports into tables.", "source_dir", "output_dir")
     load.add_argument("--quoted-line-breaks", action="store_true", help="fields may span lines")
+    load.add_argument("--infer-types", action="store_true", help="take every column's type from its values")
 
-    command("explore", exploration.exploration_report, "Profile the tables.", "data_dir", "report_dir")
+    command("explore", exploration_report.exploration_report, "Profile the tables.", "data_dir", "report_dir")
     matrix = command(
         "features", features.feature_matrix_build, "Build the feature matrices.", "data_dir", "output_dir"
     )
@@ -117,6 +131,9 @@ def build_parser() -> argparse.ArgumentParser:
         "run_dir",
         "output_dir",
     )
+    command("explain", run_reports.explain_run, "Explain every application of a run.", "run_dir")
+    report = command("report", _report, "Report on named clients of a run.", "run_dir")
+    report.add_argument("ids", type=int, nargs="+", metavar="id")
 
     stream = command("stream", _stream, "Bring a streaming job's tables up to date.")
     stream.add_argument("job", choices=STREAMS, metavar="job")

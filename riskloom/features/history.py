@@ -225,18 +225,23 @@ def history_of(clients: DataFrame, tables: Tables) -> Tables:
     return tables.replace(**own)
 
 
-def with_behaviour(applications: DataFrame, tables: Tables, *metrics: str) -> DataFrame:
-    """Append the named plain measures of past behaviour, null for a client without that history.
+def behaviour_measures() -> dict[str, tuple[str, Measure]]:
+    """Plain measures of a client's past behaviour, each with the table that it comes from.
 
     These are for reading rather than for the model, so the refusal share is not smoothed.
     """
-    available = {
+    return {
         "bureau_count": ("bureau", size()),
         "refused_ratio": ("previous_application", share_equal("name_contract_status", "Refused")),
         "pos_dpd_mean": ("pos_cash_balance", mean("sk_dpd")),
         "cc_dpd_mean": ("credit_card_balance", mean("sk_dpd")),
         "late_ratio": ("installments_payments", mean(late_payment())),
     }
+
+
+def with_behaviour(applications: DataFrame, tables: Tables, *metrics: str) -> DataFrame:
+    """Append the named ``behaviour_measures``, null for a client without that history."""
+    available = behaviour_measures()
     rollups = []
     for metric in metrics or available:
         table, measure = available[metric]

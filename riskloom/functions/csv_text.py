@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Field texts that mean "no value".
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
+INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 # Possessive quantifiers keep matching linear in the length of a record, however long it is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
@@ -39,6 +40,17 @@ def is_missing(field: Column) -> Column:
     return field.isNull() | field.isin(*MISSING_TOKENS)
 
 
+def strict_number(field: str, data_type: str) -> str:
+    """SQL for a field as a finite number of the given type, and null for any other text.
+
+    A cast alone would also take edge spaces, "NAN", "inf", "1f" and hexadecimal.
+    """
+    if data_type in INTEGER_TYPES:
+        return rf"if({field} RLIKE r'{_INTEGER}', try_cast({field} AS {data_type}), NULL)"
+    number = f"try_cast({field} AS {data_type})"
+    return rf"if({field} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)"
+
+
 def field_kind(field: Column) -> Column:
     """``missing``, ``integer`` (within 64 bits), ``decimal`` (any other finite number) or ``text``."""
     return (

@@ -40,7 +40,8 @@ def plain_words(texts: pa.Array) -> Words:
     """
     raw, coded = coded_words(texts)
     marked = pc.invert(pc.utf8_is_alnum(raw))
-    parts = pc.replace_substring_regex(raw.filter(marked), "^[(\\[]*[\"'“‘„«]", f"{_OPENING} ", max_replacements=1)
+    parts = raw.filter(marked)
+    parts = pc.replace_substring_regex(parts, "^[(\\[]*[\"'“‘„«]", f"{_OPENING} ", max_replacements=1)
     parts = pc.replace_substring_regex(parts, "[\"'”’“»][.,;:!?)\\]]*$", f" {_CLOSING}")
     parts = pc.replace_substring_regex(parts, f"[^\\pL\\pN\\pM{_MASKS}{_OPENING}{_CLOSING}]+", " ")
     pieces, spelled = coded_words(pc.replace_with_mask(raw, marked, parts))

@@ -74,9 +74,8 @@ def fit_detector(examples: DataFrame, settings: DetectorSettings = DetectorSetti
     A third of the texts is kept from the trees. It turns their margin into a probability (Platt
     scaling) and sets a threshold for each kind.
     """
-    proposed = examples.select(
-        F.xxhash64(F.lit(settings.seed), "text").alias("draw"), "spans", F.inline_outer(F.expr(candidates(_text("text"))))
-    )
+    draw = F.xxhash64(F.lit(settings.seed), "text").alias("draw")
+    proposed = examples.select(draw, "spans", F.inline_outer(F.expr(candidates(_text("text")))))
     is_marked = f"exists(spans, span -> span.kind = {_KIND_NAMES}[kind] AND span.start = start AND span.end = end)"
     labelled = proposed.where("kind IS NOT NULL").withColumn("label", F.expr(f"double({is_marked} <=> true)"))
     sample = checkpoint(top_k(labelled.drop("spans"), settings.max_candidates, "draw", "start", "end", "kind"))
@@ -119,7 +118,8 @@ def find_personal_data(documents: DataFrame, detector: Detector, text_column: st
         rival.kind = span.kind AND rival.start < span.end AND span.start < rival.end
         AND {strength("rival")} > {strength("span")})"""
     chosen = let(
-        "passing", f"sort_array({passing})",
+        "passing",
+        f"sort_array({passing})",
         f"filter(passing, (span, n) -> span.certain OR NOT (span <=> get(passing, n - 1) OR {beaten}))",
     )
     ordered = f"array_sort({chosen}, (a, b) -> IF(a.start = b.start, a.kind - b.kind, a.start - b.start))"

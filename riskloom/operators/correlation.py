@@ -24,20 +24,33 @@ def _pearson(sab: Column, saa: Column, sbb: Column, both_vary: Column) -> Column
     return F.when(both_vary, clip(F.try_divide(sab, F.sqrt(saa) * F.sqrt(sbb)), -1.0, 1.0))
 
 
+def _pair_measures(first: Column, second: Column) -> list[Column]:
+    x, y = F.when(second.isNotNull(), first), F.when(first.isNotNull(), second)
+    # Merged partial variances of a constant need not be exactly 0, so the extremes decide.
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    correlation = _pearson(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y), both_vary)
+    return [F.count(x).alias("pair_count"), correlation.alias("correlation")]
+
+
 def correlate_with_label(frame: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """``(feature, pair_count, correlation)`` for a few features, in built-in aggregates."""
     values = melt(frame, features, [label], name="feature")
     names = literal_frame(frame.sparkSession, zip(features), "feature string")
-    x = F.when(F.col(label).isNotNull(), F.col("value"))
-    y = F.when(F.col("value").isNotNull(), F.col(label).cast("double"))
-    # Merged partial variances of a constant need not be exactly 0, so the extremes decide.
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    correlation = _pearson(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y), both_vary)
-    return (
-        values.unionByName(names, allowMissingColumns=True)
-        .groupBy("feature")
-        .agg(F.count(x).alias("pair_count"), correlation.alias("correlation"))
-    )
+    by_feature = values.unionByName(names, allowMissingColumns=True).groupBy("feature")
+    return by_feature.agg(*_pair_measures(F.col("value"), F.col(label).cast("double")))
+
+
+def correlate_pairs(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column_a, column_b, pair_count, correlation)`` for a few columns, in one built-in aggregation.
+
+    Each column is paired with those listed before it. A row of nulls lists the pairs of an empty table.
+    """
+    blank = literal_frame(frame.sparkSession, [(None,)], "values array<double>")
+    pairs = literal_array(({"a": a, "b": b} for a in range(len(columns)) for b in range(a)), "struct<a:int,b:int>")
+    values = frame.select(double_array(columns).alias("values")).union(blank).select("values", F.inline(pairs))
+    names = (F.get(literal_array(columns), side).alias(f"column_{side}") for side in "ab")
+    measures = _pair_measures(F.get("values", "a"), F.get("values", "b"))
+    return values.groupBy("a", "b").agg(*names, *measures).drop("a", "b")
 
 
 def screen_against_label(frame: DataFrame, features: Sequence[str], label: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import literal_array, quoted, round_half_even
 from riskloom.operators.ranking import rank_rows, rank_summary, summary_window
-from riskloom.operators.relational import literal_frame, union_tagged
+from riskloom.operators.relational import attach, literal_frame, melt, union_tagged
+from riskloom.schema import text_columns
 
 HIGH_MISSING_PERCENT = 50
 
@@ -38,6 +39,20 @@ def count_missing(frame: DataFrame, columns: Sequence[str] | None = None) -> Dat
     )
 
 
+def summarise_values(frame: DataFrame) -> DataFrame:
+    """``count_missing``, plus each number column's range and mean size, and each text column's variety."""
+    text = text_columns(frame.schema)
+    numbers = melt(frame, [name for name in frame.columns if name not in text]).groupBy("column_name")
+    ranges = numbers.agg(
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.avg(F.abs("value")).alias("mean_abs")
+    )
+    texts = melt(frame, text, value_type="string").groupBy("column_name")
+    variety = texts.agg(F.count_distinct("value").alias("distinct_texts"))
+    none_seen = F.when(F.col("data_type") == "string", 0)
+    summary = attach(count_missing(frame), "column_name", ranges, variety)
+    return summary.withColumn("distinct_texts", F.coalesce("distinct_texts", none_seen))
+
+
 def rank_missing(frame: DataFrame) -> DataFrame:
     """The columns that have nulls, emptiest first, flagged if more than half is missing."""
     share = round_half_even(F.col("missing_count") / F.col("row_count") * 100, 2)

@@ -65,13 +65,13 @@ _AGGREGATES = {"count": F.count, "sum": sum_or_zero, "mean": F.avg, "min": F.min
 _MERGES = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
 
 
+def aggregates(measures: Mapping[str, Measure]) -> list[Column]:
+    return [_AGGREGATES[measure.statistic](measure.value).alias(name) for name, measure in measures.items()]
+
+
 def rollup(frame: DataFrame, key: str, measures: Mapping[str, Measure]) -> DataFrame:
     """One row per non-null key with the named measures. Works on batches and on streams."""
-    aggregates = (
-        _AGGREGATES[measure.statistic](measure.value).alias(name)
-        for name, measure in measures.items()
-    )
-    return frame.where(F.col(key).isNotNull()).groupBy(key).agg(*aggregates)
+    return frame.where(F.col(key).isNotNull()).groupBy(key).agg(*aggregates(measures))
 
 
 def mergeable(measures: Mapping[str, Measure]) -> dict[str, Measure]:

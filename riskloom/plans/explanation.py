@@ -1,4 +1,7 @@
-"""Explanations and client reports for whole tables of applicants, under the first form model."""
+"""Explanations and client reports for whole tables of applicants, under the first form model.
+
+``run_reports`` has the same for the model that a training run saved.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +21,8 @@ from riskloom.operators.reports import (
 )
 from riskloom.operators.sampling import draw_sample
 from riskloom.operators.scoring import margin_under, risk_label, split_counts, with_score
-from riskloom.schema import CLIENT
+from riskloom.plans.run_reports import client_reports, explain_rows, open_finished_run
+from riskloom.schema import CLIENT, LABEL
 from riskloom.sources.models import FORM, FULL, load_model
 from riskloom.sources.run_folder import RunFolder
 from riskloom.sources.tables import Tables, read_table
@@ -55,8 +59,14 @@ def base_value(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each form column adds to each test application's log-odds."""
+def shapley_values(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """What each form column adds to each test application's log-odds.
+
+    Given ``run_dir``, that run's own model and test applications are explained instead.
+    """
+    if run_dir:
+        run = open_finished_run(spark, run_dir)
+        return attribution_rows(explain_rows(run, run.load_model().trees, run.load("test_matrix")), [CLIENT])
     explained = _explain_forms(Tables(spark, data_dir), "application_test")
     return attribution_rows(explained, [CLIENT])
 
@@ -112,8 +122,17 @@ def client_vs_population(spark: SparkSession, data_dir: str, output_dir: str | N
     return placed.select(CLIENT, "column_name", "client_value", "population_count", *BIN_COLUMNS)
 
 
-def client_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write one record per test applicant: score, risk label, profile, comparison and waterfall."""
+def client_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dir: str | None = None
+) -> DataFrame:
+    """Write one record per test applicant: score, risk label, profile, comparison and waterfall.
+
+    Given ``run_dir``, the records come from that run's own model and test applications instead.
+    """
+    if run_dir:
+        run = open_finished_run(spark, run_dir)
+        reports = client_reports(run, run.load_model().trees).where("split = 'test'")
+        return RunFolder(spark, output_dir).save("client_reports", reports.drop("split", LABEL, "model_margin"))
     tables = Tables(spark, data_dir)
     explained = with_waterfall(_explain_forms(tables, "application_test"))
     reports = with_client_pages(explained, population_histograms(tables["application_train"])).select(

@@ -138,26 +138,31 @@ CLIENT_PROFILE_SQL = f"""
 
 _COMPARED = f"amt_income_total, amt_credit, amt_annuity, {SCORES}"
 
-CLIENT_VS_POPULATION_SQL = f"""
-    WITH population AS MATERIALIZED (
-        {histogram(f"SELECT *, 50 AS bins FROM ({train_cells(_COMPARED)})", "column_name")}
-    )
-    SELECT sk_id_curr, client.column_name, value AS client_value,
-        (SELECT coalesce(sum(bin_count), 0) FROM population AS whole
-            WHERE whole.column_name = client.column_name)::BIGINT AS population_count,
-        bin_no, bin_low, bin_high, bin_count
-    FROM ({cells(f"SELECT sk_id_curr, {_COMPARED} {TEST}", "sk_id_curr")}) AS client
-    LEFT JOIN population ON population.column_name = client.column_name
-        AND value >= bin_low AND if(bin_no = 49, value <= high, value < bin_high)
-"""
 
-_PROFILE_ENTRIES = ", ".join(
+def places_in_population(clients: str) -> str:
+    return f"""
+        WITH population AS MATERIALIZED (
+            {histogram(f"SELECT *, 50 AS bins FROM ({train_cells(_COMPARED)})", "column_name")}
+        )
+        SELECT sk_id_curr, client.column_name, value AS client_value,
+            (SELECT coalesce(sum(bin_count), 0) FROM population AS whole
+                WHERE whole.column_name = client.column_name)::BIGINT AS population_count,
+            bin_no, bin_low, bin_high, bin_count
+        FROM ({cells(f"SELECT sk_id_curr, {_COMPARED} {clients}", "sk_id_curr")}) AS client
+        LEFT JOIN population ON population.column_name = client.column_name
+            AND value >= bin_low AND if(bin_no = 49, value <= high, value < bin_high)
+    """
+
+
+CLIENT_VS_POPULATION_SQL = places_in_population(TEST)
+
+PROFILE_ENTRIES = ", ".join(
     f"struct_pack(measure := '{name}', measure_value := {value})" for name, value in _PROFILE.items()
 )
 
 CLIENT_REPORT_SQL = f"""
     SELECT sk_id_curr, score, {RISK_LABEL} AS risk_label, base_value,
-        [{_PROFILE_ENTRIES}] AS profile, population, waterfall
+        [{PROFILE_ENTRIES}] AS profile, population, waterfall
     FROM application_test JOIN ({scores(TEST, "form", "fold = 1")}) USING (sk_id_curr)
     JOIN (
         SELECT sk_id_curr,

@@ -1,6 +1,8 @@
 """Getting to know the data: balance, gaps, distributions, and what goes with default."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features import history
@@ -14,7 +16,7 @@ from riskloom.functions.columns import (
     percent,
     sentinel_to_null,
 )
-from riskloom.operators.correlation import correlate_columns, correlate_with_label
+from riskloom.operators.correlation import correlate_pairs, correlate_with_label
 from riskloom.operators.encoding import count_categories, melt_categories
 from riskloom.operators.histogram import BIN_COLUMNS, column_histograms, histogram, with_density
 from riskloom.operators.profiling import (
@@ -28,8 +30,6 @@ from riskloom.operators.ranking import rank_key, rank_summary, summary_window
 from riskloom.operators.relational import attach, melt, overall, top_k, union_rows, union_tagged
 from riskloom.operators.rollup import count, rollup, size, total
 from riskloom.schema import CLIENT, LABEL, SOURCE_TABLES, text_columns
-from riskloom.session import background_jobs
-from riskloom.sources.run_folder import RunFolder
 from riskloom.sources.tables import Tables, read_table
 
 # The applicant categories and the numeric columns that the reports look at first.
@@ -66,6 +66,12 @@ DENSITY_COLUMNS_BY_BINS = {
     40: EXTERNAL_SCORES,
 }
 REPAYMENT_METRICS = ("pos_dpd_mean", "cc_dpd_mean", "late_ratio")
+STATUS_COLUMNS = {
+    "bureau": ["credit_active"],
+    "bureau_balance": ["status"],
+    "previous_application": ["name_contract_status", "name_contract_type"],
+    "pos_cash_balance": ["name_contract_status"],
+}
 
 # The bands by which default rates are reported.
 AGE_BANDS = Bands((18, 25, 35, 45, 55, 65, 100), ("18-25", "25-35", "35-45", "45-55", "55-65", "65+"))
@@ -161,40 +167,43 @@ def density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def history_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six distributions from the history tables, clipped so that long tails don't hide the rest."""
-    tables = Tables(spark, data_dir)
-    credits = rollup(tables["bureau"], CLIENT, {"loans": size()})
-    payments = history.with_payment_features(tables["installments_payments"])
+def history_measures() -> dict[str, dict[str, tuple[Column, int]]]:
+    """By table, the clipped values to show and their numbers of bins. Bureau's is per client."""
+    return {
+        "bureau": {"bureau_loans": (clip("bureau_count", upper=20), 20)},
+        "pos_cash_balance": {"pos_dpd": (clip("sk_dpd", upper=50), 30)},
+        "credit_card_balance": {
+            "card_dpd": (clip("sk_dpd", upper=30), 30),
+            "card_balance_limit_ratio": (clip(history.balance_limit_ratio(), 0, 2), 50),
+        },
+        "installments_payments": {
+            "payment_diff": (clip("payment_diff", -10_000, 10_000), 50),
+            "days_past_due": (clip("days_past_due", upper=30), 30),
+        },
+    }
 
-    def measured(table: DataFrame, **measures: tuple) -> DataFrame:
-        entries = (
-            F.struct(
-                F.lit(name).alias("measure"),
-                F.lit(bins).alias("bins"),
-                value.cast("double").alias("value"),
-            )
-            for name, (value, bins) in measures.items()
-        )
-        return table.select(F.inline(F.array(*entries)))
 
-    values = union_rows(
-        [
-            measured(credits, bureau_loans=(clip("loans", upper=20), 20)),
-            measured(tables["pos_cash_balance"], pos_dpd=(clip("sk_dpd", upper=50), 30)),
-            measured(
-                tables["credit_card_balance"],
-                card_dpd=(clip("sk_dpd", upper=30), 30),
-                card_balance_limit_ratio=(clip(history.balance_limit_ratio(), 0, 2), 50),
-            ),
-            measured(
-                payments,
-                payment_diff=(clip("payment_diff", -10_000, 10_000), 50),
-                days_past_due=(clip("days_past_due", upper=30), 30),
-            ),
-        ]
+def measured(table: DataFrame, measures: Iterable[tuple[str, tuple[Column, int]]]) -> DataFrame:
+    """One ``(measure, bins, value)`` for each row and named measure."""
+    entries = (
+        F.struct(F.lit(name).alias("measure"), F.lit(bins).alias("bins"), value.cast("double").alias("value"))
+        for name, (value, bins) in measures
     )
-    return histogram(values, "bins", ["measure"]).select("measure", *BIN_COLUMNS)
+    return table.select(F.inline(F.array(*entries)))
+
+
+def history_histograms_of(tables: Tables, credits: DataFrame, extremes: DataFrame | None = None) -> DataFrame:
+    """``history_histograms``, given each client's ``bureau_count``."""
+    payments = history.with_payment_features(tables["installments_payments"])
+    sources = tables.replace(bureau=credits, installments_payments=payments)
+    values = union_rows(measured(sources[name], own.items()) for name, own in history_measures().items())
+    return histogram(values, "bins", ["measure"], extremes).select("measure", *BIN_COLUMNS)
+
+
+def history_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six distributions from the history tables, clipped so that long tails don't hide the rest."""
+    tables = Tables(spark, data_dir)
+    return history_histograms_of(tables, rollup(tables["bureau"], CLIENT, {"bureau_count": size()}))
 
 
 def application_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,21 +213,16 @@ def application_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_categories(counts, "row_count", ["column_name"])
 
 
+def rank_statuses(counts: Mapping[str, DataFrame]) -> DataFrame:
+    """``status_value_counts``, given each table's ``count_categories``."""
+    ranked = rank_categories(union_tagged("table_name", counts), "row_count", ["table_name", "column_name"])
+    return ranked.where((F.col("table_name") != "pos_cash_balance") | (F.col("rank_no") <= TOP_POS_STATUSES))
+
+
 def status_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each state and contract type occurs in the history; for loan balances the top five."""
-    columns = {
-        "bureau": ["credit_active"],
-        "bureau_balance": ["status"],
-        "previous_application": ["name_contract_status", "name_contract_type"],
-        "pos_cash_balance": ["name_contract_status"],
-    }
     tables = Tables(spark, data_dir)
-    counts = union_tagged(
-        "table_name", {name: count_categories(tables[name], own) for name, own in columns.items()}
-    )
-    return rank_categories(counts, "row_count", ["table_name", "column_name"]).where(
-        (F.col("table_name") != "pos_cash_balance") | (F.col("rank_no") <= TOP_POS_STATUSES)
-    )
+    return rank_statuses({name: count_categories(tables[name], own) for name, own in STATUS_COLUMNS.items()})
 
 
 def default_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,19 +243,18 @@ def default_rate_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_rate_by(_train(spark, data_dir), band, AGE_BANDS.labels, LABEL)
 
 
-def _default_rate_by_metric(spark: SparkSession, data_dir: str, metric: str, bands: Bands) -> DataFrame:
-    band = cut(F.coalesce(metric, F.lit(0)), bands)
-    return default_rate_by(_labels_with(spark, data_dir, metric), band, bands.labels, LABEL)
+def default_rate_by_metric(clients: DataFrame, metric: str, bands: Bands) -> DataFrame:
+    return default_rate_by(clients, cut(F.coalesce(metric, F.lit(0)), bands), bands.labels, LABEL)
 
 
 def default_rate_by_bureau_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do applicants with more credits at other lenders default more often? No history counts as 0."""
-    return _default_rate_by_metric(spark, data_dir, "bureau_count", BUREAU_COUNT_BANDS)
+    return default_rate_by_metric(_labels_with(spark, data_dir, "bureau_count"), "bureau_count", BUREAU_COUNT_BANDS)
 
 
 def default_rate_by_refusal_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do applicants who were refused more often default more often? No history counts as never."""
-    return _default_rate_by_metric(spark, data_dir, "refused_ratio", REFUSAL_BANDS)
+    return default_rate_by_metric(_labels_with(spark, data_dir, "refused_ratio"), "refused_ratio", REFUSAL_BANDS)
 
 
 def default_rate_by_lateness_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +277,7 @@ def default_rate_by_lateness_trend(spark: SparkSession, data_dir: str) -> DataFr
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and ten key numeric columns, each correlated with each."""
-    return correlate_columns(_train(spark, data_dir), [LABEL, *KEY_NUMBERS]).drop("mean_a")
+    return correlate_pairs(_train(spark, data_dir), [LABEL, *KEY_NUMBERS])
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,64 +352,3 @@ def payment_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(late).alias("late_share"),
         (1 - F.avg(late)).alias("on_time_share"),
     )
-
-
-REPORT_SECTIONS = {
-    "preview": preview_rows,
-    "class_balance": class_balance,
-    "missing_summary": missing_summary,
-    "status_value_counts": status_value_counts,
-    "employment_histogram": employment_histogram,
-    "density_by_class": density_by_class,
-    "history_histograms": history_histograms,
-    "default_rate_by_category": default_rate_by_category,
-    "default_rate_by_age": default_rate_by_age,
-    "default_rate_by_bureau_count": default_rate_by_bureau_count,
-    "default_rate_by_refusal_ratio": default_rate_by_refusal_ratio,
-    "correlation_matrix": correlation_matrix,
-    "target_correlation": target_correlation,
-}
-
-
-def _figures(summary: DataFrame, **figures: str) -> DataFrame:
-    """Named SQL expressions over a one-row summary, as ``(metric, metric_value)`` rows."""
-    values = summary.selectExpr(*(f"{figure} AS {name}" for name, figure in figures.items()))
-    return melt(values, list(figures), name="metric", value="metric_value")
-
-
-def _headline_figures(spark: SparkSession, data_dir: str, missing: DataFrame) -> DataFrame:
-    """The 28 numbers that sum the exploration up. ``missing`` spares a second full-width scan."""
-    sizes = table_shapes(spark, data_dir).toDF("table_name", "rows", "columns")
-    return union_rows(
-        [
-            melt(sizes, ["rows", "columns"], ["table_name"]).selectExpr(
-                "column_name || '_' || table_name AS metric", "value AS metric_value"
-            ),
-            _figures(_train(spark, data_dir), default_percent=f"100 * avg({LABEL})"),
-            _figures(missing, columns_with_missing="count(*)", columns_high_missing="count_if(high_missing)"),
-            _figures(sentinel_rate(spark, data_dir), sentinel_percent="sentinel_percent"),
-            _figures(
-                key_coverage(spark, data_dir).where(F.col("table_name") == "bureau"),
-                bureau_percent_of_train="percent_of_train",
-            ),
-            _figures(loans_per_client(spark, data_dir), mean_loans="mean_loans", max_loans="max_loans"),
-            _figures(mean_dpd_rate(spark, data_dir), mean_dpd_rate="mean_dpd_rate"),
-            _figures(payment_timeliness(spark, data_dir), late_share="late_share"),
-            behaviour_correlation(spark, data_dir).selectExpr(
-                "'corr_' || metric AS metric", "correlation AS metric_value"
-            ),
-        ]
-    )
-
-
-def exploration_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """Write every section of the exploration as a table, and return its headline figures."""
-    report = RunFolder(spark, report_dir)
-
-    def write(name: str) -> DataFrame:
-        return report.save(name, REPORT_SECTIONS[name](spark, data_dir))
-
-    with background_jobs(spark) as submit:
-        sections = {name: submit(write, name) for name in REPORT_SECTIONS}
-        figures = _headline_figures(spark, data_dir, sections["missing_summary"].result())
-        return report.save("headline_figures", figures)

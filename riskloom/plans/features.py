@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from riskloom.features import history
 from riskloom.features.application import all_applications, with_application_features
 from riskloom.features.matrix import Matrices, build_matrices
+from riskloom.features.trends import RECENT_FROM_MONTH, with_delinquency_trends
 from riskloom.functions.columns import double_array
 from riskloom.operators.encoding import encode, fit_dictionary
 from riskloom.operators.profiling import shapes
 from riskloom.operators.relational import attach
 from riskloom.operators.rollup import finish_rollup, maximum, rollup, size, total
+from riskloom.operators.sampling import fold_by_id
+from riskloom.operators.target_encoding import SMOOTHING, encode_by_target, fit_target_rates
 from riskloom.schema import CLIENT, LABEL, LOAN, text_columns
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.run_folder import RunFolder
@@ -173,3 +176,27 @@ def incremental_pos_features(
     """The loan-balance features, built up load by load as a monthly schedule would."""
     loads = monthly_loads(read_table(spark, data_dir, "pos_cash_balance"))
     return merge_pos_loads(spark, loads, output_dir or new_folder(spark, "pos-features"))
+
+
+def dpd_trend_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recent_from: int = RECENT_FROM_MONTH
+) -> DataFrame:
+    """Write, per application, how delinquency on credits, loans and cards moved from older to recent months."""
+    tables = Tables(spark, data_dir)
+    trends = with_delinquency_trends(all_applications(tables).select("split", CLIENT), tables, recent_from)
+    return RunFolder(spark, output_dir).save("dpd_trends", trends)
+
+
+def target_encoding(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, smoothing: float = SMOOTHING
+) -> DataFrame:
+    """Replace each category by a smoothed default rate that never uses the application's own label.
+
+    The rates are saved as ``target_encodings``, and all applications are encoded from that table.
+    """
+    tables = Tables(spark, data_dir)
+    train = tables["application_train"].withColumn("fold", fold_by_id())
+    text = text_columns(train.schema)
+    rates = RunFolder(spark, output_dir).save("target_encodings", fit_target_rates(train, text, LABEL, smoothing))
+    rows = all_applications(tables).withColumn("fold", F.when(F.col("split") == "train", fold_by_id()))
+    return encode_by_target(rows, rates, text, ["split", CLIENT, "fold"])

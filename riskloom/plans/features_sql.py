@@ -257,3 +257,39 @@ CATEGORY_DICTIONARY_SQL = f"""
     )
     SELECT *, coalesce(train_code = test_code, false) AS codes_agree FROM codes
 """
+
+
+def _trend(source: str, months: str) -> str:
+    return f"""LEFT JOIN (
+        SELECT sk_id_curr,
+            avg(value) FILTER (months_balance >= -12) AS {source}_dpd_recent,
+            avg(value) FILTER (months_balance < -12) AS {source}_dpd_older,
+            {source}_dpd_recent - {source}_dpd_older AS {source}_dpd_change,
+            if(count(DISTINCT months_balance) > 1, regr_slope(value, months_balance), NULL) AS {source}_dpd_slope
+        FROM ({months}) WHERE value IS NOT NULL GROUP BY sk_id_curr
+    ) USING (sk_id_curr)"""
+
+
+_BUREAU_MONTHS = """SELECT *, coalesce(status IN ('1', '2', '3', '4', '5'), false)::INT AS value
+    FROM bureau_balance JOIN bureau USING (sk_id_bureau)"""
+
+DPD_TRENDS_SQL = f"""
+    FROM (SELECT split, sk_id_curr FROM ({APPLICATIONS_SQL}))
+    {_trend("bb", _BUREAU_MONTHS)}
+    {_trend("pos", "SELECT *, sk_dpd AS value FROM pos_cash_balance")}
+    {_trend("cc", "SELECT *, sk_dpd AS value FROM credit_card_balance")}
+"""
+
+_TARGET_RATES = ", ".join(
+    f"""(SELECT (count(*) FILTER (other.{name} IS NOT DISTINCT FROM own.{name} AND other.target = 1)
+            + 20 * avg(other.target)) / (count(*) FILTER (other.{name} IS NOT DISTINCT FROM own.{name}) + 20)
+        FROM folded AS other WHERE other.fold <> coalesce(own.fold, 0)) AS {name}"""
+    for name in TEXT
+)
+
+TARGET_ENCODING_SQL = f"""
+    WITH folded AS MATERIALIZED (
+        SELECT *, if(split = 'train', 1 + (sk_id_curr % 5 + 5) % 5, NULL)::INT AS fold FROM ({APPLICATIONS_SQL})
+    )
+    SELECT split, sk_id_curr, fold, {_TARGET_RATES} FROM folded AS own
+"""

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from riskloom.features.application import with_application_features
 from riskloom.features.history import history_features, history_of
-from riskloom.functions.columns import literal_array
+from riskloom.functions.columns import flag, literal_array
 from riskloom.functions.trees import Model, split_features
-from riskloom.operators.encoding import encode
+from riskloom.operators.encoding import UNKNOWN_CODE, encode
 from riskloom.operators.relational import attach_to_repeated, latest_per_key, select_existing
-from riskloom.operators.scoring import mean_score_under, risk_label
+from riskloom.operators.scoring import margin_under, mean_score_under, risk_label, with_score
 from riskloom.operators.type_inference import infer_types
 from riskloom.schema import APPLICATION, CLIENT, text_columns
 from riskloom.session import run_together
@@ -31,10 +31,13 @@ from riskloom.sources.run_folder import RunFolder
 from riskloom.sources.storage import checkpoint, child, new_folder, store_table, write_table
 from riskloom.sources.tables import Tables, read_table
 
+RECORD_ID = ("file_id", "line_no")
+
 
 def admit(files: DataFrame, quarantine_path: str) -> DataFrame:
     """Parse files once, write the bad records to the quarantine and return the good ones."""
-    records = checkpoint(parse_applications(files))
+    raw_if_rejected = F.when(F.col("rejection").isNotNull(), F.col("raw"))
+    records = checkpoint(parse_applications(files).withColumn("raw", raw_if_rejected))
     write_table(rejected(records), quarantine_path)
     return accepted(records)
 
@@ -124,15 +127,19 @@ def application_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     return pending.table.read().select(*compact_form(), "change_kind", "file_id")
 
 
-def score_records(records: DataFrame, tables: Tables, models: Sequence[Model]) -> DataFrame:
-    """Each accepted record's mean score under models that read the feature matrix."""
-    record_id = ["file_id", "line_no"]
-    needed = [*record_id, CLIENT, *split_features(models)]
+def _with_model_inputs(records: DataFrame, tables: Tables, models: Sequence[Model], *keep: str) -> DataFrame:
+    """The records with those form and history features that the models split on."""
+    needed = [*RECORD_ID, CLIENT, *keep, *split_features(models)]
     forms = select_existing(with_application_features(records), needed)
     clients = records.select(CLIENT).distinct()
     history = select_existing(history_features(clients, history_of(clients, tables)), needed)
-    rows = attach_to_repeated(forms, CLIENT, history, record_id)
-    scores = rows.select(*record_id, CLIENT, mean_score_under(models).alias("score"))
+    return attach_to_repeated(forms, CLIENT, history, RECORD_ID)
+
+
+def score_records(records: DataFrame, tables: Tables, models: Sequence[Model]) -> DataFrame:
+    """Each accepted record's mean score under models that read the feature matrix."""
+    rows = _with_model_inputs(records, tables, models)
+    scores = rows.select(*RECORD_ID, CLIENT, mean_score_under(models).alias("score"))
     return scores.withColumn("risk_label", risk_label())
 
 
@@ -151,10 +158,22 @@ def score_new_applications(
 
 
 def score_deliveries(spark: SparkSession, data_dir: str, run_dir: str, output_dir: str) -> DataFrame:
-    """Score every accepted record with a training run's own model and category codes."""
+    """Score every accepted record with a training run's own model and category codes.
+
+    ``unseen_categories`` counts a record's texts that the run's dictionary lacks, a sign of drift.
+    """
     tables, run = Tables(spark, data_dir), RunFolder(spark, run_dir)
+    run.require("model", "model.json", "dictionary")
     run.require_finished()
     model, dictionary = run.load_model(), run.load("dictionary")
     records = admit(tables["application_files"], child(output_dir, "quarantine"))
-    encoded = encode(records, dictionary, text_columns(APPLICATION), ["file_id", "line_no"])
-    return store_table(score_records(encoded, tables, [model.trees]), child(output_dir, "scores"))
+    text = text_columns(APPLICATION)
+    blanks = sum(flag(F.col(name).isNull()) for name in text)
+    unknown = sum(flag(F.col(name) == UNKNOWN_CODE) for name in text)
+    encoded = encode(records.withColumn("blanks", blanks), dictionary, text, RECORD_ID)
+    encoded = encoded.withColumn("unseen_categories", unknown - F.col("blanks"))
+    rows = _with_model_inputs(encoded, tables, [model.trees], "unseen_categories")
+    scores = with_score(rows, margin_under(model.trees)).select(
+        *RECORD_ID, CLIENT, "margin", "score", risk_label().alias("risk_label"), "unseen_categories"
+    )
+    return store_table(scores, child(output_dir, "scores"))

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.profiling import count_missing
+from riskloom.operators.profiling import count_missing, summarise_values
 from riskloom.operators.relational import union_tagged
 from riskloom.schema import SCHEMAS
 from riskloom.session import run_together
@@ -39,3 +39,20 @@ def load_dataset(
         "column_count",
         "missing_count",
     )
+
+
+def load_inferred_dataset(
+    spark: SparkSession, source_dir: str, output_dir: str, quoted_line_breaks: bool = False
+) -> DataFrame:
+    """``load_dataset`` for exports of unknown layout: each column gets the type that all its values suggest.
+
+    Returns one row per written column with that type and a summary of its values.
+    """
+    sources = find_csv_sources(spark, source_dir)
+
+    def load(name: str) -> DataFrame:
+        typed = read_csv(spark, sources[name], quoted_line_breaks=quoted_line_breaks)
+        return summarise_values(store_table(typed, table_path(output_dir, name)))
+
+    reports = run_together(spark, *(partial(load, name) for name in sources))
+    return union_tagged("table_name", dict(zip(sources, reports))).withColumnRenamed("data_type", "inferred_type")

@@ -7,21 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.matrix import build_matrices, with_all_features
-from riskloom.functions.columns import sigmoid
-from riskloom.functions.trees import Model, split_features
+from riskloom.functions.trees import Model
 from riskloom.operators.auc import POOLED_FOLD
 from riskloom.operators.evaluation import auc_by_fold, pick_exemplars
-from riskloom.operators.explain import with_attributions, with_waterfall
-from riskloom.operators.relational import (
-    attach,
-    broadcast_if_small,
-    collect_bounded,
-    select_existing,
-    union_rows,
-    union_tagged,
-)
-from riskloom.operators.reports import PROFILE_COLUMNS, population_histograms, with_client_pages
-from riskloom.operators.sampling import FOLDS, draw_sample
+from riskloom.operators.relational import attach, collect_bounded, select_existing, union_tagged
+from riskloom.operators.reports import PROFILE_COLUMNS
+from riskloom.operators.sampling import FOLDS
 from riskloom.operators.scoring import (
     margin_under,
     mean_score_under,
@@ -32,6 +23,7 @@ from riskloom.operators.scoring import (
 )
 from riskloom.plans.evaluation import form_scores
 from riskloom.plans.features import save_matrices
+from riskloom.plans.run_reports import client_reports, open_finished_run
 from riskloom.schema import CLIENT, LABEL, numeric_features
 from riskloom.session import run_together
 from riskloom.sources.csv_tables import read_submission, write_submission
@@ -44,16 +36,7 @@ from riskloom.training.cross_validation import best_of
 log = logging.getLogger(__name__)
 
 SUBMISSION = "submission.csv"
-HANDOVER = (
-    "model",
-    "model.json",
-    "auc.json",
-    "oof_scores",
-    "train_matrix",
-    "test_matrix",
-    "train_profiles",
-    "test_profiles",
-)
+_EXEMPLARS = 3
 
 
 def save_profiles(run: RunFolder, tables: Tables) -> None:
@@ -96,34 +79,13 @@ def prepare_run(spark: SparkSession, data_dir: str, run_dir: str | None = None)
 
 
 def report_exemplars(run: RunFolder, model: Model) -> DataFrame:
-    """Write ``client_reports`` for the surest right, the surest wrong and the first test client.
-
-    A labelled client's ``score`` is the out-of-fold one, which may come from another fold's model
-    than the one explained; ``model_margin`` is what the waterfall adds up to.
-    """
-    train, test, train_profiles = map(run.load, ("train_matrix", "test_matrix", "train_profiles"))
-    chosen = broadcast_if_small(pick_exemplars(run.load("oof_scores"), test).drop(LABEL))
-    features = select_existing(union_rows([train, test]), [CLIENT, *split_features([model])])
-    profiles = union_rows([train_profiles, run.load("test_profiles")]).join(chosen, CLIENT, "left_semi")
-    scored = features.join(chosen, CLIENT).withColumn("model_margin", margin_under(model))
-    explained, pages = run_together(
-        run.spark,
-        lambda: with_waterfall(with_attributions(scored, model, draw_sample(train))),
-        lambda: with_client_pages(profiles, population_histograms(train_profiles)),
-    )
-    score = F.coalesce("oof_score", sigmoid("model_margin"))
-    reports = explained.join(pages.select(CLIENT, "profile", "population"), CLIENT).select(
-        "client_role",
-        CLIENT,
-        score.alias("score"),
-        risk_label(score).alias("risk_label"),
-        "model_margin",
-        "base_value",
-        "profile",
-        "population",
-        "waterfall",
-    )
-    return run.save("client_reports", reports)
+    """Write ``client_reports`` for the surest right, the surest wrong and the first test client."""
+    exemplars = pick_exemplars(run.load("oof_scores"), run.load("test_matrix")).select("client_role", CLIENT)
+    chosen = collect_bounded(exemplars, _EXEMPLARS, "the exemplary clients")
+    ids = chosen[CLIENT].to_pylist()
+    reports = client_reports(run, model, lambda rows: rows.where(F.col(CLIENT).isin(ids))).drop("split", LABEL)
+    roles = run.spark.createDataFrame(chosen, exemplars.schema)
+    return run.save("client_reports", reports.join(roles, CLIENT).select("client_role", *reports.columns))
 
 
 def predict(spark: SparkSession, run_dir: str, submission_path: str | None = None) -> DataFrame:
@@ -132,9 +94,7 @@ def predict(spark: SparkSession, run_dir: str, submission_path: str | None = Non
     The submission replaces an earlier one, by default the training job's. Returns it as read back,
     beside the fold of the model used and the run's out-of-fold AUC.
     """
-    run = RunFolder(spark, run_dir)
-    run.require(*HANDOVER)
-    run.require_finished()
+    run = open_finished_run(spark, run_dir)
     model, oof_auc = run.load_model(), run.load_json("auc.json")["oof_auc"]
     log.info("Scoring with the model of fold %d; out-of-fold AUC %s", model.fold, oof_auc)
     submission_path = submission_path or run.path_of(SUBMISSION)

@@ -21,7 +21,7 @@ PROFILE_COLUMNS = """sk_id_curr, amt_income_total, amt_credit, amt_annuity, amt_
 _BEST = "(SELECT best_fold FROM best)"
 
 
-def _run(out_of_fold_scores: str) -> str:
+def saved_run(out_of_fold_scores: str) -> str:
     return f"""
         oof AS MATERIALIZED ({out_of_fold_scores}),
         aucs AS MATERIALIZED ({auc_by_fold("FROM oof")}),
@@ -34,14 +34,14 @@ def _run(out_of_fold_scores: str) -> str:
 
 
 PREDICTION_RUN_SQL = f"""
-    WITH {_run(FULL_SCORES_SQL)}
+    WITH {saved_run(FULL_SCORES_SQL)}
     SELECT sk_id_curr, score AS target, fold AS best_fold,
         (SELECT auc FROM aucs WHERE fold = 0) AS oof_auc
     FROM ({scores(with_all_features(TEST), "full", f"fold = {_BEST}")})
 """
 
 EXEMPLAR_REPORTS_SQL = f"""
-    WITH {_run(FULL_SCORES_SQL)},
+    WITH {saved_run(FULL_SCORES_SQL)},
     chosen AS MATERIALIZED ({exemplars("FROM oof")}),
     chosen_rows AS MATERIALIZED (
         {with_all_features(f"FROM ({APPLICATIONS_SQL}) SEMI JOIN chosen USING (sk_id_curr)")}
@@ -62,7 +62,7 @@ RUN_DATA_SQL = f"""
 """
 
 BEST_FORM_MODEL_SCORES_SQL = f"""
-    WITH {_run(FORM_SCORES_SQL)}
+    WITH {saved_run(FORM_SCORES_SQL)}
     SELECT sk_id_curr, fold, score FROM ({scores(TEST, "form", f"fold = {_BEST}")})
 """
 

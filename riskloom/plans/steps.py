@@ -59,9 +59,12 @@ def employed_defaulters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_risk_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw profile of every client whom the form models rate as high risk."""
-    tables = Tables(spark, data_dir)
-    profiles = select_existing(tables["application_train"], [*PROFILE_COLUMNS, LABEL])
-    return lookup(profiles, form_scores(tables).where(is_high_risk()), CLIENT)
+    return select_existing(form_scores(Tables(spark, data_dir)).where(is_high_risk()), [*PROFILE_COLUMNS, LABEL])
+
+
+def profiles_by_id(spark: SparkSession, data_dir: str, ids: DataFrame) -> DataFrame:
+    """The raw profile of each applicant whose id occurs in ``ids``, a table of any size."""
+    return lookup(profile_columns(spark, data_dir), ids, CLIENT)
 
 
 def cleaned_employment(spark: SparkSession, data_dir: str) -> DataFrame:

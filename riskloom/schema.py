@@ -108,6 +108,7 @@ SCHEMAS = {
         "nodes", T.ArrayType(TREE_NODE)
     ),
 }
+SCHEMAS["coded_model_trees"] = SCHEMAS["model_trees"]
 
 APPLICATION_TABLES = ("application_train", "application_test")
 HISTORY_TABLES = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.features import history
 from riskloom.functions.columns import flag
-from riskloom.operators.relational import attach, latest_per_key
+from riskloom.operators.relational import broadcast_if_small, latest_per_key
 from riskloom.operators.rollup import count_equal, maximum, mean, rollup, size, total
 from riskloom.schema import CLIENT, CREDIT, LOAN
 from riskloom.sources.storage import checkpoint
@@ -29,6 +29,14 @@ def stream_installment_features(
     return job.maintain("installment_features", CLIENT, features)
 
 
+def with_owners(credits: DataFrame, bureau: DataFrame) -> DataFrame:
+    """The credits of a batch that have a client, with that client. A small batch shuffles nothing.
+
+    Measuring the batch also runs it in full, which Spark needs in order to update its state.
+    """
+    return broadcast_if_small(credits).join(bureau.select(CREDIT, CLIENT).dropna(), CREDIT)
+
+
 def stream_bureau_delinquency(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -52,9 +60,7 @@ def stream_bureau_delinquency(
     }
 
     def update(changed: DataFrame, number: int) -> None:
-        owners = read_table(spark, data_dir, "bureau").select(CREDIT, CLIENT)
-        # The checkpoint runs the batch in full, which Spark needs in order to update its state.
-        new = checkpoint(attach(changed, CREDIT, owners)).where(F.col(CLIENT).isNotNull())
+        new = checkpoint(with_owners(changed, read_table(spark, data_dir, "bureau")))
         old = new.limit(0) if credits.last_version() is None else credits.read(only=new)
         moves = new.withColumn("sign", F.lit(1)).union(old.withColumn("sign", F.lit(-1)))
         # Clients come first: after a stop between the two, the old figures are no longer needed.

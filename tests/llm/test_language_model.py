@@ -139,5 +139,5 @@ def test_the_number_of_common_words_changes_no_baseline(spark, many_tasks):
     chance = random.Random(2)
     documents = frame_of(spark, [(n, prose(chance, 40)) for n in range(100)])
     counts = unigram.count_words(documents.where("doc_id < 70"))
-    few, many = (np.array(sorted(unigram.unigram_scores(documents, counts, common_words=n).collect())) for n in (3, 9999))
-    assert few == pytest.approx(many)
+    few, many = (sorted(unigram.unigram_scores(documents, counts, common_words=n).collect()) for n in (3, 9999))
+    assert np.array(few) == pytest.approx(np.array(many))

@@ -49,7 +49,8 @@ def found_in(spark, detector, texts):
 
 def test_certain_spans_are_those_of_the_strict_rules(spark, detector):
     chance = random.Random(1)
-    pieces = [*"@@...  -+()\n_aé😀", "1", "25", "007", "256", "b.c", "x@y.z", "1.2.3.4", "4111 1111", "+49 30", "000000"]
+    pieces = [*"@@...  -+()\n_aé😀", "1", "25", "007", "256", "b.c", "x@y.z", "1.2.3.4"]
+    pieces += ["4111 1111", "+49 30", "000000"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(3000)] + ODD_TEXTS
     for row in found_in(spark, detector, texts).collect():
         assert [span[:3] for span in row.spans if span.certain] == strict_spans(row.text), row.text

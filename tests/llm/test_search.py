@@ -57,7 +57,8 @@ def test_most_documents_are_never_scored_in_full():
     holders = dict(zip(shard.terms.to_pylist(), shard.lists.lengths))
     weights = np.array([math.log(5001 / holders[term]) for term in block.terms.to_pylist()])
     dampening = 0.3 + 0.9 * shard.lengths / shard.lengths.mean()
-    pivots = wand.search_shard(shard, dampening, wand.Queries(block.terms, weights, block.lists), BestHits(block.ids, 10))
+    asked = wand.Queries(block.terms, weights, block.lists)
+    pivots = wand.search_shard(shard, dampening, asked, BestHits(block.ids, 10))
     assert pivots < 0.15 * 5000 * 30
 
 

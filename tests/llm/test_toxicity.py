@@ -56,7 +56,11 @@ def scores_of(spark, model, texts):
 
 
 def test_misspellings_count_and_quotations_do_not(spark):
-    abusive = ["You nitwit, you BLOCKHEAD!", "what a n1twit,a blokhed and a d*lt", 'He said "fine". Nitwit. Dolt, "ok" dolt']
+    abusive = [
+        "You nitwit, you BLOCKHEAD!",
+        "what a n1twit,a blokhed and a d*lt",
+        'He said "fine". Nitwit. Dolt, "ok" dolt',
+    ]
     harmless = ['She wrote "you nitwit, you blockhead" in the play.', "The word nitwit is old.", "A block of wit."]
     scores = scores_of(spark, ToxicityModel(Lexicon.of_terms(INSULTS)), abusive + harmless + ODD_TEXTS)
     assert [score >= THRESHOLD for score in scores] == [True] * 3 + [False] * (3 + len(ODD_TEXTS))

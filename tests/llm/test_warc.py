@@ -39,7 +39,8 @@ def test_round_trip_with_a_hot_payload_and_odd_rows(spark, many_tasks, tmp_path,
         rows[198],
     ]
     path = str(tmp_path / "archives")
-    write_archives(with_clashing_columns(frame_of(spark, rows, SCHEMA)), path, min_revisit_bytes=least, records_per_file=50)
+    pages = with_clashing_columns(frame_of(spark, rows, SCHEMA))
+    write_archives(pages, path, min_revisit_bytes=least, records_per_file=50)
     found = resolve_revisits(read_archives(spark, path)).collect()
     summary = Counter((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in found)
     assert summary == plain_records(rows, least)
@@ -50,7 +51,8 @@ def test_round_trip_with_a_hot_payload_and_odd_rows(spark, many_tasks, tmp_path,
 
 
 def test_each_record_is_its_own_gzip_member_and_a_payload_is_stored_once(spark, tmp_path):
-    write_archives(frame_of(spark, [(n, "https://example.com", "<p>same</p>") for n in range(3)], SCHEMA, 1), tmp_path / "a")
+    rows = [(n, "https://example.com", "<p>same</p>") for n in range(3)]
+    write_archives(frame_of(spark, rows, SCHEMA, 1), tmp_path / "a")
     (file,) = (tmp_path / "a").glob("*.warc.gz")
     rest, records = file.read_bytes(), []
     while rest:

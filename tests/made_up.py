@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from riskloom.schema import APPLICATION, SCHEMAS, numeric_features
+from riskloom.schema import APPLICATION, SCHEMAS, numeric_features, text_columns
 
 # Case, edge spaces, two Unicode forms of one word, and code points whose UTF-16 order differs.
 CATEGORIES = ["a", "A", " a", "a ", "Café", "Café", "Ａ", "\U00020bb7", 'x,"y"', "x\\y"]
@@ -173,6 +173,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             for no in range(500)
         ]
         tables[name] = rows + rows[:25]
+    features = [*text_columns(APPLICATION), *FULL_FEATURES]
+    tables["coded_model_trees"] = [
+        {"tree_id": no, "model_name": "coded", "fold": 1, "round_no": no, "nodes": random_tree(dice, features, 5)}
+        for no in range(1, 21)
+    ]
     return tables
 
 

@@ -42,6 +42,9 @@ def test_training_takes_settings_and_can_be_resumed(awkward_data, tmp_path, caps
     "line",
     [
         "load csv data --quoted-line-breaks",
+        "load csv data --infer-types",
+        "explain run",
+        "report run 7 8",
         "explore data report",
         "features data out --shared-codes",
         "predict run --submission-path out",

@@ -11,6 +11,7 @@ from riskloom.plans import (
     explanation,
     explanation_sql,
     exploration,
+    exploration_report,
     exploration_sql,
     features,
     features_sql,
@@ -56,7 +57,9 @@ DEFINITIONS = {
     features.category_dictionary: features_sql.CATEGORY_DICTIONARY_SQL,
     features.encode_with_train_dictionary: features_sql.ENCODED_TEST_SQL,
     features.incremental_pos_features: features_sql.INCREMENTAL_POS_FEATURES_SQL,
-    exploration.exploration_report: exploration_sql.HEADLINE_FIGURES_SQL,
+    features.dpd_trend_features: features_sql.DPD_TRENDS_SQL,
+    features.target_encoding: features_sql.TARGET_ENCODING_SQL,
+    exploration_report.exploration_report: exploration_sql.HEADLINE_FIGURES_SQL,
     exploration.table_shapes: exploration_sql.TABLE_SHAPES_SQL,
     exploration.preview_rows: exploration_sql.PREVIEW_ROWS_SQL,
     exploration.class_balance: exploration_sql.CLASS_BALANCE_SQL,

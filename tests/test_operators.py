@@ -8,6 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.functions import tallies
+from riskloom.operators import target_encoding
 from riskloom.operators.auc import bounded_auc, roc_auc
 from riskloom.operators.correlation import correlate_columns, correlate_with_label, screen_against_label
 from riskloom.operators.drift import column_drift
@@ -19,6 +21,7 @@ from riskloom.operators.relational import (
     attach_to_repeated,
     broadcast_if_small,
     collect_bounded,
+    is_small,
     literal_frame,
 )
 from riskloom.operators.reports import population_histograms, with_client_pages
@@ -87,6 +90,39 @@ def test_a_side_is_broadcast_only_if_it_measures_small(spark):
         collect_bounded(side, 99, "the test")
 
 
+def test_a_side_that_measures_large_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    side = broadcast_if_small(spark.range(1000).mapInArrow(counting, "id long"), max_rows=10)
+    assert spark.range(1000).join(side, "id").count() == computed.value == 1000
+    assert not is_small(spark.range(70).selectExpr("repeat('x', 1000000) AS wide"))
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_target_rates_leave_out_the_own_fold(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(target_encoding, "is_small", lambda frame: broadcast)
+    labelled = [(1, 1, "a", 1), (2, 2, "a", 1), (3, 2, None, 0), (4, 3, None, 0), (5, 3, "A", 0)]
+    unlabelled = [(6, None, "a", None), (7, None, "unseen", None)]
+    rows = literal_frame(spark, labelled + unlabelled, "id long, fold int, kind string, target int")
+    rates = target_encoding.fit_target_rates(rows.dropna(subset=["fold"]), ["kind"], "target", smoothing=2)
+    encoded = tuples(target_encoding.encode_by_target(rows, rates, ["kind"], ["id", "fold"]))
+    assert [rate for _, _, rate in encoded] == pytest.approx([1 / 2, 5 / 9, 2 / 9, 4 / 9, 2 / 3, 0.7, 0.4])
+
+
+def test_tallies_from_many_tasks_merge_to_the_exact_count(monkeypatch):
+    monkeypatch.setattr(tallies, "_ENTRIES_PER_MERGE", 20)
+    dice = np.random.default_rng(5)
+    margins, labels = dice.integers(0, 32, (10, 40)) / 32, dice.integers(0, 2, (10, 40))
+    parts = [row[-1] for own, marks in zip(margins, labels) for row in tallies.tally_rounds(0, [own], marks)]
+    positives, negatives, wins = tallies.count_wins(parts)
+    assert wins / (positives * negatives) == pairwise_auc(margins.ravel().tolist(), labels.ravel())
+
+
 def test_a_key_with_most_of_the_rows_is_joined_in_several_tasks(spark):
     rows = spark.range(4000).selectExpr("id", "if(id % 4 = 0, id, -1) AS key")
     lookups = spark.range(-1, 2000).selectExpr("id AS key", "id * 10 AS found")

@@ -5,8 +5,13 @@ import re
 import pytest
 
 from riskloom.features.history import history_features
+from riskloom.operators import ranking, relational
 from riskloom.plans import evaluation, explanation, exploration, features, prediction, screening, steps
+from riskloom.plans.exploration_report import exploration_report
+from riskloom.schema import HISTORY_TABLES
+from riskloom.sources import storage
 from riskloom.sources.tables import Tables
+from riskloom.streaming.history import with_owners
 from tests.support import plan_of, sample_data
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -77,8 +82,6 @@ def test_scoring_and_explaining_regroup_nothing(plan, job):
     [
         evaluation.out_of_fold_scores,
         evaluation.cv_summary,
-        evaluation.learning_curve,
-        evaluation.early_stopping,
         evaluation.select_exemplars,
         evaluation.threshold_sweep,
         evaluation.segment_auc,
@@ -100,3 +103,34 @@ def test_many_columns_take_one_scan(plan, job):
 
 def test_the_background_sample_needs_no_full_sort(plan):
     assert "TakeOrderedAndProject(limit=100" in plan(explanation.background_sample)
+
+
+@pytest.mark.parametrize("job", [evaluation.learning_curve, evaluation.early_stopping])
+def test_curves_shuffle_packed_tallies_and_no_row_per_application_and_tree(plan, job):
+    text = plan(job)
+    assert "Generate" not in text
+    assert re.findall(r"MapInArrow (\w+)", text) == ["merge", "tally"]
+    assert keyed_shuffles(text[text.index("MapInArrow merge") :]) == 1
+
+
+def test_the_correlation_matrix_needs_no_python(plan):
+    text = plan(exploration.correlation_matrix)
+    assert not re.search("Arrow|Python|Window", text) and keyed_shuffles(text) == 1
+
+
+def test_a_small_batch_does_not_shuffle_the_bureau_table(spark):
+    bureau = Tables(spark, sample_data("sf0.001"))["bureau"]
+    assert keyed_shuffles(plan_of(with_owners(spark.range(3).toDF("sk_id_bureau"), bureau))) == 0
+
+
+def test_the_exploration_report_scans_each_history_table_at_most_twice(spark, plan, monkeypatch):
+    plans, write_table, checkpoint = [], storage.write_table, relational.checkpoint
+
+    def recording(action):
+        return lambda frame, *rest, **options: plans.append(plan_of(frame)) or action(frame, *rest, **options)
+
+    monkeypatch.setattr(storage, "write_table", recording(write_table))
+    monkeypatch.setattr(relational, "checkpoint", recording(checkpoint))
+    monkeypatch.setattr(ranking, "checkpoint", recording(checkpoint))
+    plan(exploration_report)
+    assert all(1 <= "".join(plans).count(f"/{name}.parquet") <= 2 for name in HISTORY_TABLES)

@@ -12,7 +12,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.plans import experiments, exploration, intake, prediction, training
+from riskloom.functions.trees import split_features
+from riskloom.operators.relational import literal_frame
+from riskloom.plans import experiments, explanation, exploration, intake, prediction, run_reports, training
+from riskloom.plans.exploration_report import APPLICATION_SECTIONS, exploration_report
 from riskloom.sources.csv_tables import read_submission
 from riskloom.sources.run_folder import RunFolder
 from riskloom.sources.tables import read_table
@@ -156,9 +159,37 @@ def test_resuming_reuses_finished_work_and_redoes_a_half_written_fold(
     assert tuples(second.scores().select(membership)) == tuples(spark.read.parquet(str(tmp_path / "folds")))
 
 
-def test_form_models_can_be_cross_validated(spark):
-    scores = training.cross_validate_form(spark, sample_data("sf0.01"), settings=QUICK).toPandas()
+def test_form_models_can_be_cross_validated_but_not_into_the_folder_of_another_request(spark, tmp_path):
+    scores = training.cross_validate_form(spark, sample_data("sf0.01"), str(tmp_path), QUICK).toPandas()
     assert scores.sk_id_curr.is_unique and set(scores.fold) == {1, 2, 3, 4, 5} and auc_of(scores) >= 0.62
+    for scale, settings in (("sf0.001", QUICK), ("sf0.01", replace(QUICK, max_leaves=5))):
+        with pytest.raises(ValueError, match="other input or settings"):
+            training.cross_validate_form(spark, sample_data(scale), str(tmp_path), settings)
+
+
+def test_a_trained_run_explains_every_application(spark, tmp_path):
+    data_dir, run = sample_data("sf0.01"), RunFolder(spark, str(tmp_path))
+    rows = training.explain_trained_run(spark, data_dir, run.path, QUICK).toPandas().set_index("sk_id_curr")
+    model = run.load_model()
+    shapley = pd.DataFrame(np.stack(rows.shapley), rows.index, model.features)
+    background = explanation.background_sample(spark, data_dir).toPandas().sk_id_curr
+    np.testing.assert_allclose(rows.base_value + shapley.sum(axis=1), rows.margin, atol=1e-9)
+    np.testing.assert_allclose(shapley.loc[background].mean(), 0, atol=1e-9)
+    assert not shapley.drop(columns=split_features([model.trees])).any(axis=None)
+    assert auc_of(rows[rows.held_out]) == run.load("cv_summary").first().best_auc
+    assert run.load("waterfalls").count() == 15 * len(rows)
+
+    written = run.load("attributions").where("split = 'test'").drop("split")
+    assert all(row.shapley == shapley.at[row.sk_id_curr, row.feature] for row in written.collect())
+    assert_same_rows(explanation.shapley_values(spark, data_dir, run.path).toArrow(), written.toArrow())
+    reports = explanation.client_report(spark, data_dir, run_dir=run.path)
+    assert dict(tuples(reports.select("sk_id_curr", "score"))) == dict(rows.score[rows.split == "test"])
+
+    client = int(rows.index[0])
+    ids = literal_frame(spark, zip([client, client, -5, None]), "sk_id_curr long")
+    unknown, known = run_reports.report_named_clients(spark, run.path, ids).orderBy("sk_id_curr").collect()
+    assert tuple(unknown) == (-5, "unknown", *[None] * 8)
+    assert (known.split, known.model_margin) == (rows.split[client], rows.margin[client])
 
 
 def test_exported_trees_give_the_fitted_margins(spark, tmp_path):
@@ -193,7 +224,7 @@ def test_the_search_keeps_the_best_candidate(spark, tmp_path):
     assert best.valid_auc >= 0.62
 
 
-def test_the_blend_fits_the_labels_at_least_as_well_as_any_of_its_learners(spark):
+def test_on_rows_that_it_never_saw_the_blend_is_as_good_as_any_of_its_learners(spark):
     scores = experiments.stacked_models(spark, sample_data("sf0.01"), settings=QUICK).toPandas()
     assert scores.sk_id_curr.is_unique and set(scores.split) == {"train", "test"}
     assert scores.filter(like="score").stack(future_stack=True).between(0, 1).all()
@@ -204,8 +235,14 @@ def test_the_blend_fits_the_labels_at_least_as_well_as_any_of_its_learners(spark
 
 
 def test_the_exploration_report_holds_every_section(spark, awkward_data, tmp_path):
-    figures = exploration.exploration_report(spark, awkward_data, str(tmp_path))
+    figures = exploration_report(spark, awkward_data, str(tmp_path))
     report = RunFolder(spark, str(tmp_path))
     assert tuples(report.load("headline_figures")) == tuples(figures) and figures.count() == 28
-    for name, section in exploration.REPORT_SECTIONS.items():
+    from_history = (
+        exploration.history_histograms,
+        exploration.status_value_counts,
+        exploration.default_rate_by_bureau_count,
+        exploration.default_rate_by_refusal_ratio,
+    )
+    for name, section in (APPLICATION_SECTIONS | {job.__name__: job for job in from_history}).items():
         assert_same_rows(report.load(name).toArrow(), section(spark, awkward_data).toArrow())

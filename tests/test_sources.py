@@ -62,10 +62,32 @@ def test_line_breaks_in_quotes_can_be_allowed(spark, tmp_path):
 @pytest.mark.parametrize("record", ["1,soon,C", "1,2", "1,2,C,more"])
 def test_a_damaged_source_record_stops_the_load(spark, tmp_path, record):
     (tmp_path / "t.csv").write_text(f"SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n{record}\n")
-    with pytest.raises(Exception, match="CAST_INVALID_INPUT|FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="Not a finite int.*soon|FAILED_READ_FILE"):
         read_csv(spark, str(tmp_path / "t.csv"), SCHEMAS["bureau_balance"]).collect()
 
 
+# Deliberately damaged numbers, made up for the test.
+@pytest.mark.parametrize("number", ["NAN", "-NaN", "inf", "-Infinity", "1f", "0x1p3", " 1", "1e999"])
+def test_only_finite_decimal_numbers_are_read(spark, tmp_path, number):
+    (tmp_path / "t.csv").write_text(f"SK_ID_BUREAU,AMT_ANNUITY\n1,-2.5e1\n2,{number}\n")
+    with pytest.raises(Exception, match="Not a finite double.*amt_annuity"):
+        read_csv(spark, str(tmp_path / "t.csv"), SCHEMAS["bureau"]).collect()
+    assert tuples(read_csv(spark, str(tmp_path / "t.csv"))) == [(1, "-2.5e1"), (2, number)]
+
+
+def test_a_failed_rewrite_leaves_the_earlier_submission_in_place(spark, tmp_path):
+    path, clients = str(tmp_path / "submission.csv"), spark.range(3).toDF("sk_id_curr")
+    failing = clients.selectExpr("*", "double(raise_error('failed for the test')) AS score")
+    with pytest.raises(Exception, match="failed for the test"):
+        write_submission(failing, path)
+    with pytest.raises(FileNotFoundError, match="no complete submission"):
+        read_submission(spark, path)
+    write_submission(clients.selectExpr("*", "0.5D AS score"), path)
+    with pytest.raises(Exception, match="failed for the test"):
+        write_submission(failing, path)
+    assert tuples(read_submission(spark, path)) == [(0, 0.5), (1, 0.5), (2, 0.5)]
+
+
 def test_each_delivered_record_gets_the_first_reason_that_applies(spark):
     # Deliberately damaged records, made up for the test.
     outcomes = {
