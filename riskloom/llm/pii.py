@@ -102,18 +102,21 @@ def find_personal_data(documents: DataFrame, detector: Detector, text_column: st
 
     Positions are code points with the end exclusive, ordered by start and then as in ``KINDS``.
     A span that passes its kind's strict rule is ``certain`` and always stays. Another stays if its
-    probability reaches the threshold and no stronger span of its kind overlaps it. Null and empty
+    probability reaches the threshold and no stronger span of its kind overlaps it. A certain span
+    under the threshold, as when a rule has swallowed the next number, hides no other. Null and empty
     texts have no spans. Rows are judged one by one, so repeats and other columns do not matter.
     """
     thresholds = ", ".join(f"{detector.thresholds[kind]}D" for kind in KINDS)
     scored = f"""transform({candidates(_text(text_column))}, candidate -> named_struct(
         'kind', candidate.kind, 'start', candidate.start, 'end', candidate.end, 'certain', candidate.certain,
         'probability', {let("features", "candidate.features", detector.probability)}))"""
-    passing = f"filter({scored}, span -> span.certain OR span.probability >= array({thresholds})[span.kind])"
+    likely = f"{{0}}.probability >= array({thresholds})[{{0}}.kind]"
+    passing = f"filter({scored}, span -> span.certain OR {likely.format('span')})"
 
     # One generator's spans never overlap, so in sorted order a span's rivals lie next to it.
     reach = len(GENERATORS)
-    strength = "struct(int({0}.certain), {0}.end - {0}.start, -{0}.start, {0}.probability)".format
+    merits = [f"int({likely})", "int({0}.certain)", "{0}.end - {0}.start", "-{0}.start", "{0}.probability"]
+    strength = f"struct({', '.join(merits)})".format
     beaten = f"""exists(slice(passing, greatest(1, n + 1 - {reach}), {2 * reach + 1}), rival ->
         rival.kind = span.kind AND rival.start < span.end AND span.start < rival.end
         AND {strength("rival")} > {strength("span")})"""
