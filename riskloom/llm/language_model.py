@@ -6,6 +6,7 @@ and Spark averages the changes. Every training token is used once per epoch. Onl
 count per vocabulary entry reach the submitting process.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -24,6 +25,8 @@ from riskloom.sources.storage import materialize
 _HELD_OUT = -1
 _TEXT_BATCH_BYTES = 8 << 20
 _WORDS_AT_ONCE = 1 << 15
+# A longer task learns more between two averagings, but is more to do again if its executor is lost.
+_MAX_SPLITS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -95,6 +98,13 @@ def _token_rows(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterato
     return (Ragged.of_bytes(batch["tokens"], id_type) for batch in sized_batches(batches, "tokens"))
 
 
+def in_long_tasks(scan: DataFrame) -> DataFrame:
+    """A scan in as few whole waves of tasks as keep each task's share of it bounded."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(scan.rdd.getNumPartitions() / (cores * _MAX_SPLITS_PER_TASK))
+    return scan.coalesce(cores * max(waves, 1))
+
+
 def _summed(tokens: DataFrame, vector_of_task, size: int) -> np.ndarray:
     """Add up one vector per task. Spark sums the entries, so no task receives all the vectors."""
 
@@ -103,7 +113,7 @@ def _summed(tokens: DataFrame, vector_of_task, size: int) -> np.ndarray:
         places = np.flatnonzero(vector)
         yield pa.record_batch({"place": places, "value": vector[places].astype(np.float64)})
 
-    tasks = tokens.select("tokens").coalesce(tokens.sparkSession.sparkContext.defaultParallelism)
+    tasks = in_long_tasks(tokens.select("tokens"))
     sums = tasks.mapInArrow(entries, "place long, value double").groupBy("place").sum("value").toArrow()
     total = np.zeros(size)
     total[sums[0].to_numpy()] = sums[1].to_numpy()

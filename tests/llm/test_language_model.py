@@ -141,3 +141,10 @@ def test_the_number_of_common_words_changes_no_baseline(spark, many_tasks):
     counts = unigram.count_words(documents.where("doc_id < 70"))
     few, many = (sorted(unigram.unigram_scores(documents, counts, common_words=n).collect()) for n in (3, 9999))
     assert np.array(few) == pytest.approx(np.array(many))
+
+
+def test_a_training_task_does_not_grow_with_the_corpus(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for splits, tasks in ((1, 1), (8 * cores, cores), (80 * cores + 1, 11 * cores)):
+        scan = spark.range(splits, numPartitions=splits)
+        assert language_model.in_long_tasks(scan).rdd.getNumPartitions() == tasks
