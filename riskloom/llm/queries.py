@@ -21,7 +21,7 @@ from riskloom.llm.pii_candidates import KINDS
 from riskloom.llm.pii_examples import made_up_examples
 from riskloom.llm.tokenizer import load_tokenizer
 from riskloom.operators.relational import spread
-from riskloom.sources.storage import new_folder
+from riskloom.sources.storage import materialize, new_folder
 from riskloom.sources.tables import table_path
 
 
@@ -59,7 +59,8 @@ def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_corpus_table(spark, folder, "pages").select(
         "page_id", boilerplate.host_of("url").alias("host"), boilerplate.visible_lines("html").alias("text")
     )
-    return boilerplate.drop_boilerplate(pages, "host")
+    # Counting and dropping each read the pages, and stripping the markup costs more than both.
+    return boilerplate.drop_boilerplate(materialize(pages, "page-texts"), "host")
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
