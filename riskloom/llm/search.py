@@ -42,6 +42,19 @@ def _texts(frame: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def _inverted(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[wand.Postings]:
     for batch in sized_batches(batches, budget=size):
         yield wand.invert(batch["id"].to_numpy(), batch["text"])
+    # Workers are reused, and the search that follows has no use for the room that the words took.
+    pa.default_memory_pool().release_unused()
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Numbers from 0 up in the fewest bytes that hold the largest."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
+def _lists(narrowed: pa.Buffer, sizes: np.ndarray) -> Ragged:
+    offsets = offsets_of(sizes)
+    width = narrowed.size // offsets[-1] if narrowed.size else 1
+    return Ragged(np.frombuffer(narrowed, f"u{width}"), offsets)
 
 
 def build_index(
@@ -60,8 +73,8 @@ def build_index(
                 lengths=pa.array(shard.lengths),
                 terms=shard.terms,
                 sizes=pa.array(shard.lists.lengths, pa.int32()),
-                documents=shard.lists.values,
-                counts=shard.counts,
+                documents=_narrowed(shard.lists.values),
+                counts=_narrowed(shard.counts),
             )
 
     texts = _texts(documents, id_column, text_column)
@@ -79,7 +92,7 @@ def _weighted_queries(index: TextIndex, queries: DataFrame, block_bytes: int) ->
                 query_ids=pa.array(block.ids),
                 query_terms=block.terms,
                 query_sizes=block.lists.lengths.astype(np.int32),
-                askers=block.lists.values,
+                askers=_narrowed(block.lists.values),
             )
 
     shares = query_shares(queries, "text", F.octet_length("text"), block_bytes)
@@ -120,17 +133,15 @@ def search(
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, BestHits] = {}
         for row in packed_rows(batches):
-            documents, counts, askers, query_sizes = (
-                np.frombuffer(row[name], np.int32) for name in ("documents", "counts", "askers", "query_sizes")
-            )
-            lists = Ragged(documents, offsets_of(row["sizes"].to_numpy()))
+            sizes, query_sizes = row["sizes"].to_numpy(), np.frombuffer(row["query_sizes"], np.int32)
+            lists, counts = _lists(row["documents"], sizes), _lists(row["counts"], sizes).values
             lengths, ids = row["lengths"].to_numpy(), row["query_ids"].to_numpy()
             weights = np.zeros(len(query_sizes))
             weights[row["places"].to_numpy()] = row["rarities"].to_numpy() * (k1 + 1)
             wand.search_shard(
                 wand.Postings(np.frombuffer(row["ids"], np.int64), lengths, row["terms"], lists, counts),
                 k1 * (1 - b + b * lengths / mean_length),
-                wand.Queries(row["query_terms"], weights, Ragged(askers, offsets_of(query_sizes))),
+                wand.Queries(row["query_terms"], weights, _lists(row["askers"], query_sizes)),
                 found.setdefault(ids[0], BestHits(ids, k)),
             )
         yield from (best.to_batch() for best in found.values())
