@@ -1,6 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import ColumnOrName, as_column
@@ -26,6 +26,18 @@ def packed_row(frame: DataFrame) -> Column:
     return F.struct(*(as_column(name) for name in frame.columns)).alias("row")
 
 
+def rows_with_keys(frame: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """Each row of ``wanted``, with one ``row`` of the frame whose struct key equals its ``key``.
+
+    The frame is shuffled once, after each task has dropped its repeats. That takes a flat key: on a
+    struct, the join would not reuse the partitions in which the repeats were dropped.
+    """
+    rows = frame.select(F.to_json(key).alias("key"), packed_row(frame))
+    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    once = rows.withColumn("repeat", repeat).where("repeat = 1").drop("repeat")
+    return once.join(wanted.withColumn("key", F.to_json("key")), "key")
+
+
 def id_remainder(column: ColumnOrName, divisor: int) -> Column:
     """The CRC-32 of an id's decimal digits modulo ``divisor``: a split that any tool can repeat."""
     return F.crc32(as_column(column).cast("string").cast("binary")) % divisor

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import as_column
-from riskloom.llm.frames import WORD_PATTERN, packed_row
+from riskloom.llm.frames import WORD_PATTERN, rows_with_keys
 from riskloom.operators.ranking import summary_window
 from riskloom.operators.relational import attach_to_repeated, is_small
 from riskloom.sources.storage import materialize
@@ -81,9 +81,7 @@ class Mix:
         """The input rows, whole and unchanged, once for each epoch that takes half of them or more."""
         readings = self.pieces.groupBy("identity", "start", "size", "epoch").agg(F.sum("words").alias("words"))
         copies = readings.where("2 * words >= size").groupBy("identity").agg(F.count("*").alias("copies"))
-        rows = self.documents.select(self.identity, packed_row(self.documents))
-        repeat = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-        chosen = rows.withColumn("repeat", repeat).where("repeat = 1").join(copies, "identity")
+        chosen = rows_with_keys(self.documents, self.identity, copies.withColumnRenamed("identity", "key"))
         return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

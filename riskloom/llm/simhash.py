@@ -16,13 +16,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import as_column
 from riskloom.llm.buffers import Ragged, ranges, run_starts, sized_batches, slices_of, split_words
 from riskloom.llm.components import connected_components, local_roots
-from riskloom.llm.frames import ids_and_texts, packed_row, whole_text
+from riskloom.llm.frames import ids_and_texts, rows_with_keys, whole_text
 from riskloom.operators.relational import attach_to_repeated, broadcast_if_small
 from riskloom.sources.storage import materialize
 
@@ -146,8 +146,8 @@ def fingerprint_links(
     return grouped.mapInArrow(link, "left long, right long").distinct()
 
 
-def _with_first_of_group(prints: DataFrame, key: str, max_distance: int, tile_side: int) -> DataFrame:
-    """Add ``first``: the smallest ``key`` among the rows that a row's fingerprint leads to."""
+def _first_of_groups(prints: DataFrame, key: str, max_distance: int, tile_side: int) -> DataFrame:
+    """``(fingerprint, first)``: the smallest ``key`` among the rows that each fingerprint leads to."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(key).alias("first")), "fingerprints")
     components = connected_components(fingerprint_links(distinct, max_distance, tile_side))
     linked = materialize(
@@ -155,10 +155,9 @@ def _with_first_of_group(prints: DataFrame, key: str, max_distance: int, tile_si
     )
     firsts = linked.groupBy("component").agg(F.min("first").alias("first_linked"))
     linked = attach_to_repeated(linked.drop("first"), "component", firsts, ["fingerprint"])
-    groups = distinct.join(linked, "fingerprint", "left").select(
+    return distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("first_linked", "first").alias("first")
     )
-    return attach_to_repeated(prints, "fingerprint", groups, [key])
 
 
 def near_duplicate_groups(
@@ -177,7 +176,8 @@ def near_duplicate_groups(
     other. A null id takes part but names no group, and repeated rows get equal results.
     """
     prints = _with_fingerprints(ids_and_texts(documents, id_column, text_column), shingle_words)
-    return _with_first_of_group(prints, "id", max_distance, tile_side).select(
+    groups = _first_of_groups(prints, "id", max_distance, tile_side)
+    return attach_to_repeated(prints, "fingerprint", groups, ["id"]).select(
         F.col("id").alias(id_column),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("first").alias("component_id"),
@@ -199,7 +199,5 @@ def drop_near_duplicates(
     number = F.coalesce(as_column(id_column).cast("long"), F.lit(np.iinfo(np.int64).max))
     key = F.struct(number.alias("id"), F.xxhash64(as_column(text_column)).alias("text")).alias("key")
     prints = _with_fingerprints(documents.select(key, whole_text(text_column).alias("text")), shingle_words)
-    firsts = _with_first_of_group(prints, "key", max_distance, TILE_SIDE).where("key = first")
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    rows = documents.select(key, packed_row(documents)).withColumn("repeat", repeat).where("repeat = 1")
-    return rows.join(firsts, "key", "left_semi").select("row.*")
+    firsts = _first_of_groups(prints, "key", max_distance, TILE_SIDE).select(F.col("first").alias("key"))
+    return rows_with_keys(documents, key, firsts.distinct()).select("row.*")

@@ -40,6 +40,18 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
+def shuffles_of_whole_rows(plan) -> int:
+    own = plan.nodeName() == "Exchange" and "text:string" in plan.schema().catalogString()
+    return own + sum(shuffles_of_whole_rows(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources])
+def test_texts_are_shuffled_once(spark, many_tasks, stage):
+    folder = data_folder("sf0.001")
+    result = stage(spark, read_corpus_table(spark, folder, "documents"), folder)
+    assert shuffles_of_whole_rows(result._jdf.queryExecution().executedPlan().initialPlan()) == 1
+
+
 @pytest.mark.parametrize("filled", [True, False])
 def test_odd_rows_and_an_empty_table(spark, tmp_path, filled):
     texts = [*ODD_TEXTS, prose(random.Random(1), 100_000)]
