@@ -177,7 +177,9 @@ def test_a_trained_run_explains_every_application(spark, tmp_path):
     np.testing.assert_allclose(shapley.loc[background].mean(), 0, atol=1e-9)
     assert not shapley.drop(columns=split_features([model.trees])).any(axis=None)
     assert auc_of(rows[rows.held_out]) == run.load("cv_summary").first().best_auc
-    assert run.load("waterfalls").count() == 15 * len(rows)
+    steps = run.load("waterfalls").orderBy("step_no").toPandas().groupby("sk_id_curr")
+    assert set(steps.size()) == {min(15, len(split_features([model.trees])))}
+    np.testing.assert_allclose(steps.running_margin.last(), rows.margin.sort_index(), atol=1e-9)
 
     written = run.load("attributions").where("split = 'test'").drop("split")
     assert all(row.shapley == shapley.at[row.sk_id_curr, row.feature] for row in written.collect())
