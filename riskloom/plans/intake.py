@@ -107,7 +107,7 @@ class PendingApplications:
     def merge(self, records: DataFrame) -> None:
         """Replace or insert each applicant's whole row by their latest accepted record."""
         winners = latest_per_key(records, CLIENT, ARRIVAL)
-        stored = self.table.read().select(CLIENT, F.col("change_kind").alias("so_far"))
+        stored = self.table.read(only=records).select(CLIENT, F.col("change_kind").alias("so_far"))
         kind = F.when(F.col("so_far") != "inserted", "replaced").otherwise("inserted")
         changes = winners.join(stored, CLIENT, "left").withColumn("change_kind", kind)
         self.table.upsert(changes.drop("so_far"), self.table.last_version() + 1)

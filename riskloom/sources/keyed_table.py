@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from riskloom.sources.storage import checkpoint, child, is_complete, list_names,
 
 _VERSION = "_version"
 _FOLDER = re.compile(r"(\d+)-(changes|snapshot)")
+_MAX_PUSHED_KEYS = 128
 
 
 class KeyedTable:
@@ -55,9 +58,9 @@ class KeyedTable:
         if live and version < live[0][0]:
             raise ValueError(f"{self.path} is at version {live[0][0]}; {version} comes too late")
         stamped = rows.withColumn(_VERSION, F.lit(version).cast("long"))
-        write_table(stamped, self._folder(version, "changes"))
+        write_table(stamped.sortWithinPartitions(self.key), self._folder(version, "changes"))
         if len(live) >= self.snapshot_every:
-            write_table(self._current_rows(), self._folder(version, "snapshot"))
+            write_table(self._current_rows().sortWithinPartitions(self.key), self._folder(version, "snapshot"))
 
     def accumulate(self, rows: DataFrame, measures: Mapping[str, Measure], version: int) -> None:
         """Add raw rows to the table, which holds the ``mergeable`` roll-up of all rows before them.
@@ -75,7 +78,8 @@ class KeyedTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or ``only`` those whose key occurs in the given frame.
 
-        Keys are picked before versions are compared, so the rest is scanned but not regrouped.
+        Files are sorted by key, so a few keys cost a Parquet page each per file. For many keys the
+        table is scanned, but only their rows are regrouped. ``only`` should be cheap to read.
         """
         return self._current_rows(only).drop(_VERSION)
 
@@ -84,11 +88,18 @@ class KeyedTable:
         if not folders:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet")
         stored = self.spark.read.parquet(*folders)
-        rows = stored if only is None else lookup(stored, only, self.key)
+        rows = stored if only is None else self._rows_of(stored, only)
         if len(folders) > 1:
             rows = latest_per_key(rows, self.key, [*self.newest_by, _VERSION])
         return select_existing(rows, stored.columns)
 
+    def _rows_of(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        keys = wanted.select(self.key).take(_MAX_PUSHED_KEYS + 1)
+        if len(keys) > _MAX_PUSHED_KEYS:
+            return lookup(stored, wanted, self.key)
+        # Parquet skips pages for each equality, but for a list of values only outside of its range.
+        return stored.where(reduce(or_, (F.col(self.key) == key for (key,) in keys), F.lit(False)))
+
     def _folder(self, version: int, kind: str) -> str:
         return child(self.path, f"{version:010d}-{kind}")
 

@@ -178,6 +178,18 @@ def test_a_keyed_table_keeps_the_newest_rows_through_replays_and_snapshots(spark
         table.upsert(rows({}), 0)
 
 
+def test_a_few_keys_are_fetched_without_scanning_the_keyed_table(spark, tmp_path):
+    size, table = 1_000_003, KeyedTable(spark, str(tmp_path), "key")
+    table.upsert(spark.range(size, numPartitions=1).selectExpr(f"id * 7919 % {size} AS key", "-key AS value"), 1)
+    few = table.read(only=literal_frame(spark, [(5,), (None,), (999_000,), (5,), (-1,)], "key long"))
+    assert sorted(map(tuple, few.collect())) == [(5, -5), (999_000, -999_000)]
+    scan = few._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < size / 10
+    for count in (0, 128, 129):
+        keys = spark.range(count).selectExpr("id * 7000 AS key")
+        assert tuples(table.read(only=keys)) == [(n * 7000, n * -7000) for n in range(count)]
+
+
 def test_a_half_written_upsert_is_invisible_and_can_be_redone(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id")
     table.upsert(spark.range(2), 1)
