@@ -4,6 +4,7 @@ Every word of every training text is counted. The commonest words, a bounded num
 with the tasks. All others are joined, and being rare they make no hot key.
 """
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,25 +24,33 @@ COMMON_WORDS = 200_000
 
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
-_LONGEST_COMMON_WORD = 64
+_MAX_KEY_BYTES = 65
 _TEXT_BATCH_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
 class WordCounts:
-    """Stored rows ``(word, count)``, their total count and their number."""
+    """Stored rows ``(word, count)``, their total count and their number. Very long words are digests."""
 
     table: DataFrame
     tokens: int
     distinct: int
 
 
+def _bounded_keys(words: pa.Array) -> pa.Array:
+    """The words, each very long one as a blank and its SHA-256, which no real word can equal."""
+    is_long = pc.greater(pc.binary_length(words), _MAX_KEY_BYTES)
+    digests = [" " + hashlib.sha256(word.as_buffer()).hexdigest() for word in words.filter(is_long)]
+    return pc.replace_with_mask(words, is_long, pa.array(digests)) if digests else words
+
+
 def count_words(documents: DataFrame, text_column: str = "text") -> WordCounts:
     """Count the words, with A-Z lowered, and one end per row. A null text is empty."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, budget=_TEXT_BATCH_BYTES):
-            yield pa.record_batch(pc.value_counts(split_words(batch["text"])[0]).flatten(), ["word", "count"])
+            words, counts = pc.value_counts(split_words(batch["text"])[0]).flatten()
+            yield pa.record_batch({"word": _bounded_keys(words), "count": counts})
             yield pa.record_batch({"word": [_END], "count": [batch.num_rows]})
 
     partial = documents.select(whole_text(text_column).alias("text")).mapInArrow(count, "word string, count long")
@@ -64,8 +73,7 @@ def unigram_scores(
     ``digest`` is the XXH64 of the text. Tokens are the words and one end, and a token is known if it
     was counted. ``base_score`` sums ``log10((c + 0.5) / (N + 0.5 (V + 1)))`` over the tokens.
     """
-    short = counts.table.where((F.octet_length("word") <= _LONGEST_COMMON_WORD) & (F.col("count") > 1))
-    common = top_k(short, common_words, F.desc("count")).toArrow()
+    common = top_k(counts.table.where(F.col("count") > 1), common_words, F.desc("count")).toArrow()
     words, word_counts = common["word"].combine_chunks(), np.append(common["count"].to_numpy(), 0)
 
     def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +81,7 @@ def unigram_scores(
             distinct, coded = coded_words(batch["text"])
             tokens = np.insert(coded.values, coded.offsets[1:], len(distinct))
             offsets = coded.offsets + np.arange(batch.num_rows + 1)
-            distinct = pa.concat_arrays([distinct, pa.array([_END])])
+            distinct = pa.concat_arrays([_bounded_keys(distinct), pa.array([_END])])
             seen = word_counts[pc.index_in(distinct, words).fill_null(-1).to_numpy()]
             is_rare = (seen == 0)[tokens]
             logs = np.where(seen > 0, np.log10(seen + SMOOTHING), 0)[tokens]

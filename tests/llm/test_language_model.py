@@ -143,6 +143,17 @@ def test_the_number_of_common_words_changes_no_baseline(spark, many_tasks):
     assert np.array(few) == pytest.approx(np.array(many))
 
 
+@pytest.mark.parametrize("common_words", [1, 99])
+def test_very_long_words_are_counted_exactly_under_short_keys(spark, common_words):
+    rows = [(n, f"{'é' * 500} {'x' * (62 + n % 7)} {'y' * 90}{n}") for n in range(40)]
+    documents = frame_of(spark, rows)
+    counts = unigram.count_words(documents.where("crc32(string(doc_id)) % 5 != 1"))
+    assert counts.table.agg(F.max(F.octet_length("word"))).first()[0] == 65
+    scores = unigram.unigram_scores(documents, counts, common_words=common_words).drop("digest")
+    expected = sorted((number, tokens, known, score) for number, _, tokens, known, _, score in plain_baseline(rows))
+    assert np.array(sorted(scores.collect())) == pytest.approx(np.array(expected))
+
+
 def test_a_training_task_does_not_grow_with_the_corpus(spark):
     cores = spark.sparkContext.defaultParallelism
     for splits, tasks in ((1, 1), (8 * cores, cores), (80 * cores + 1, 11 * cores)):
