@@ -18,6 +18,7 @@ from riskloom.llm.buffers import Ragged, offsets_of, ranges, run_starts
 _LOGIT_LIMIT = 30
 _SMOOTHING = 0.5
 _TOKENS_AT_ONCE = 1 << 15
+_WINDOWS_IN_CACHE = 256
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,8 @@ class AttentionModel:
         """The natural logarithm of each text's probability."""
         windows, owners = self.windows(texts)
         step = max(1, _TOKENS_AT_ONCE // self.shape.stride)
-        totals = [Pass(self, windows[at : at + step]).log_probabilities() for at in range(0, len(windows), step)]
+        batches = (windows[at : at + step] for at in range(0, len(windows), step))
+        totals = [Pass(self, batch, learning=False).log_probabilities() for batch in batches]
         return np.bincount(owners, np.concatenate(totals))
 
 
@@ -124,30 +126,65 @@ def _frequency_classes(mass: np.ndarray, count: int) -> np.ndarray:
     return classes
 
 
+class _Attention:
+    """The layers up to the hidden one, over so few windows that their arrays stay in the CPU's cache."""
+
+    def __init__(self, parts: Parts, rows: np.ndarray, mask: np.ndarray, hidden: np.ndarray):
+        """Write the input of the hidden layer into ``hidden``, by window and scored position."""
+        self.parts = parts
+        stride, width = len(mask), len(parts.query)
+        self.inputs = parts.embeddings.take(rows, axis=0)
+        self.keys = self.inputs.transpose(0, 2, 1).copy()
+        self.current = self.inputs[:, -stride:].reshape(-1, width)
+        self.queries = (self.current @ parts.query).reshape(len(rows), stride, width)
+        self.weights = _exponentiate(self.queries @ self.keys)
+        self.weights *= mask
+        self.weights /= _spread_row_sums(self.weights)
+        self.context = (self.weights @ self.inputs).reshape(-1, width)
+        own = self.current @ parts.from_token
+        np.add(own, self.context @ parts.from_context, out=hidden.reshape(own.shape))
+
+    def backward(self, d_hidden: np.ndarray, slopes: Parts, d_inputs: np.ndarray) -> np.ndarray:
+        """Add to the matrices' ``slopes``, fill ``d_inputs``, and return the slopes of the mask's logarithm."""
+        parts, shape = self.parts, self.queries.shape
+        d_context = (d_hidden @ parts.from_context.T.copy()).reshape(shape)
+        d_scores = d_context @ self.keys
+        d_scores -= _spread_row_sums(d_scores * self.weights)
+        d_scores *= self.weights
+        d_queries = (d_scores @ self.inputs).reshape(self.current.shape)
+        slopes.from_token[:] += self.current.T @ d_hidden
+        slopes.from_context[:] += self.context.T @ d_hidden
+        slopes.query[:] += self.current.T @ d_queries
+
+        np.matmul(self.weights.transpose(0, 2, 1), d_context, out=d_inputs)
+        d_inputs += d_scores.transpose(0, 2, 1) @ self.queries
+        d_current = d_hidden @ parts.from_token.T.copy()
+        d_current += d_queries @ parts.query.T.copy()
+        d_inputs[:, -shape[1] :] += d_current.reshape(shape)
+        return d_scores.sum(axis=0)
+
+
 class Pass:
-    """The forward pass over a batch of windows, holding what the backward pass needs."""
+    """The forward pass over a batch of windows. If ``learning``, it holds what the backward pass needs."""
 
-    def __init__(self, model: AttentionModel, windows: np.ndarray):
+    def __init__(self, model: AttentionModel, windows: np.ndarray, learning: bool = True):
         self.model = model
         shape = model.shape
-        self.parts = parts = shape.parts(model.weights)
+        parts = shape.parts(model.weights)
         self.rows = model.embedding_rows.take(windows[:, :-1])
         self.targets = windows[:, -shape.stride :].ravel()
-        self.inputs = parts.embeddings.take(self.rows, axis=0)
-        self.current = self.inputs[:, -shape.stride :].reshape(-1, shape.width)
-        self.queries = (self.current @ parts.query).reshape(len(windows), shape.stride, -1)
 
         # The mask zeroes every position after the current one, and carries the bias of the others.
         self.distances = np.arange(shape.window)[-shape.stride :, None] - np.arange(shape.window)
         mask = np.where(self.distances >= 0, np.exp(parts.distance_bias)[self.distances], 0)
-        self.attention = _exponentiate(self.queries @ self.inputs.transpose(0, 2, 1))
-        self.attention *= mask
-        self.attention *= 1 / _row_sums(self.attention)[..., None]
-        self.context = (self.attention @ self.inputs).reshape(-1, shape.width)
-
-        hidden = self.current @ parts.from_token
-        hidden += self.context @ parts.from_context
-        np.maximum(hidden, 0, out=hidden)
+        hidden = np.empty((len(windows), shape.stride, shape.hidden), model.weights.dtype)
+        self.blocks = []
+        for first in range(0, len(windows), _WINDOWS_IN_CACHE):
+            block = slice(first, first + _WINDOWS_IN_CACHE)
+            self.blocks.append((block, _Attention(parts, self.rows[block], mask, hidden[block])))
+            if not learning:
+                self.blocks.clear()
+        hidden = np.maximum(hidden, 0, out=hidden).reshape(-1, shape.hidden)
         hidden[:, -1] = 1
 
         # Sorted by class, the tokens that take the same way through the tree share one product.
@@ -170,15 +207,14 @@ class Pass:
     def log_probabilities(self) -> np.ndarray:
         """By window, the sum of its targets' log probabilities."""
         totals = self.model.log_shares.take(self.targets)
-        inverse = np.ones(self.scored)
-        for factors in (self.odds + 1).T:
-            inverse *= factors
-        totals[self.order[: self.scored]] -= np.log(inverse)
-        return _row_sums(totals.reshape(len(self.inputs), -1))
+        losses = np.zeros(len(totals), self.odds.dtype)
+        losses[self.order[: self.scored]] = _row_sums(np.log(self.odds + 1))
+        totals -= losses
+        return _row_sums(totals.reshape(len(self.rows), -1))
 
     def gradient(self) -> np.ndarray:
         """The gradient of the summed negative log probability, laid out like the weights."""
-        shape, parts = self.model.shape, self.parts
+        shape = self.model.shape
         gradient = np.zeros_like(self.model.weights)
         slopes = shape.parts(gradient)
 
@@ -194,24 +230,15 @@ class Pass:
         d_sorted[:, -1] = 0
         places = np.empty_like(self.order)
         places[self.order] = np.arange(len(places))
-        d_hidden = d_sorted.take(places, axis=0)
-        slopes.from_token[:] = self.current.T @ d_hidden
-        slopes.from_context[:] = self.context.T @ d_hidden
-
-        d_context = (d_hidden @ parts.from_context.T).reshape(self.queries.shape)
-        d_scores = d_context @ self.inputs.transpose(0, 2, 1)
-        d_scores -= _row_sums(d_context * self.context.reshape(d_context.shape))[..., None]
-        d_scores *= self.attention
-        seen = self.distances >= 0
-        slopes.distance_bias[:] = np.bincount(self.distances[seen], d_scores.sum(axis=0)[seen], shape.window)
-        d_queries = (d_scores @ self.inputs).reshape(-1, shape.width)
-        slopes.query[:] = self.current.T @ d_queries
+        places = places.reshape(-1, shape.stride)
 
-        d_inputs = self.attention.transpose(0, 2, 1) @ d_context
-        d_inputs += d_scores.transpose(0, 2, 1) @ self.queries
-        d_current = d_hidden @ parts.from_token.T
-        d_current += d_queries @ parts.query.T
-        d_inputs[:, -shape.stride :] += d_current.reshape(self.queries.shape)
+        d_inputs = np.empty((*self.rows.shape, shape.width), gradient.dtype)
+        d_mask = sum(
+            attention.backward(d_sorted.take(places[block].ravel(), axis=0), slopes, d_inputs[block])
+            for block, attention in self.blocks
+        )
+        seen = self.distances >= 0
+        slopes.distance_bias[:] = np.bincount(self.distances[seen], d_mask[seen], shape.window)
         _add_rows(slopes.embeddings, self.rows, d_inputs)
         return gradient
 
@@ -228,6 +255,12 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (values.reshape(-1, size) @ np.ones(size, values.dtype)).reshape(values.shape[:-1])
 
 
+def _spread_row_sums(values: np.ndarray) -> np.ndarray:
+    """Each row's sum in every cell of that row, which is faster than broadcasting it along a short axis."""
+    size = values.shape[-1]
+    return (values.reshape(-1, size) @ np.ones((size, size), values.dtype)).reshape(values.shape)
+
+
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     order = np.argsort(rows.ravel(), kind="stable")
     rows = rows.ravel()[order]

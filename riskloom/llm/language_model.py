@@ -15,14 +15,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskloom.llm.attention import Adam, AttentionModel, Pass, Shape
-from riskloom.llm.buffers import Ragged, coded_words, sized_batches
+from riskloom.llm.buffers import Ragged, Words, sized_batches
 from riskloom.llm.frames import ids_and_texts
 from riskloom.llm.tokenizer import Tokenizer
+from riskloom.llm.unigram import END, MAX_KEY_BYTES, PARTIAL_SCHEMA, CommonWords, ended_words
 from riskloom.sources.storage import materialize
 
-_HELD_OUT = -1
+_SUBWORD_SCHEMA = "id long, digest long, tokens binary, round int"
+# In place of a round: a text that is only scored, and a task's count of its training tokens.
+_HELD_OUT, _TALLY = -1, -2
 _TEXT_BATCH_BYTES = 8 << 20
 _WORDS_AT_ONCE = 1 << 15
 # A longer task learns more between two averagings, but is more to do again if its executor is lost.
@@ -45,6 +50,8 @@ class Subwords:
     """Stored rows ``(id, digest, tokens, round)``; ``digest`` is the XXH64 of the text."""
 
     table: DataFrame
+    # One row per task that wrote the table, whose ``tokens`` are its training count of each id.
+    tallies: DataFrame
     # The tokenizer's ids and, after them, the one that ends a text.
     vocabulary: int
     rounds: int
@@ -54,16 +61,23 @@ class Subwords:
         return np.min_scalar_type(self.vocabulary)
 
 
-def subwords_of(texts: pa.Array, tokenizer: Tokenizer) -> Ragged:
-    """The ids of each text's words, lowered and each led by a space, and then the end id."""
-    words, coded = coded_words(texts)
+def _spellings(words: pa.Array, tokenizer: Tokenizer, id_type: np.dtype) -> pa.Array:
+    """The ids of each word, led by a space, as bytes. The end of a text has an id of its own."""
     spaced = pc.binary_join_element_wise("", words, " ")
-    id_type = np.min_scalar_type(tokenizer.size + 1)
-    parts = [tokenizer.encode(spaced[at : at + _WORDS_AT_ONCE]) for at in range(0, len(words), _WORDS_AT_ONCE)]
-    parts.append(Ragged(np.array([tokenizer.size]), np.array([0, 1])))
-    spellings = pa.concat_arrays([Ragged(ids.astype(id_type), offsets).to_binary() for ids, offsets in parts])
-    ended = np.insert(coded.values, coded.offsets[1:], len(words))
-    return Ragged.of_bytes(spellings.take(ended), id_type).regroup(coded.offsets + np.arange(len(texts) + 1))
+    parts = (tokenizer.encode(spaced[at : at + _WORDS_AT_ONCE]) for at in range(0, len(words), _WORDS_AT_ONCE))
+    chunks = [Ragged(ids.astype(id_type), offsets).to_binary() for ids, offsets in parts]
+    spelled = pa.chunked_array(chunks, pa.large_binary()).combine_chunks()
+    end = pa.scalar(id_type.type(tokenizer.size).tobytes(), spelled.type)
+    return pc.if_else(pc.equal(words, END), end, spelled)
+
+
+def _subwords(words: Words, places: np.ndarray, ready: pa.Array, tokenizer: Tokenizer, id_type: np.dtype) -> Ragged:
+    """Each text's ids. Only the words without a place among the ``ready`` spellings are encoded."""
+    # A very long word has the place of its digest, which is not spelled like it.
+    is_new = (places < 0) | (pc.binary_length(words.distinct).to_numpy() > MAX_KEY_BYTES)
+    spellings = pa.concat_arrays([ready, _spellings(words.distinct.filter(is_new), tokenizer, id_type)])
+    spellings = spellings.take(np.where(is_new, len(ready) + np.cumsum(is_new) - 1, places))
+    return Ragged.of_bytes(spellings.take(words.texts.values), id_type).regroup(words.texts.offsets)
 
 
 def tokenize(
@@ -73,25 +87,42 @@ def tokenize(
     id_column: str = "doc_id",
     text_column: str = "text",
     rounds: int = 6,
+    common: CommonWords | None = None,
 ) -> Subwords:
-    """Store every row as subword ids. A null, empty or blank text is just the end id.
+    """Store every row as the subword ids of its lowered words. A null, empty or blank text is just the end id.
 
     Rows for which ``training`` is true are dealt into rounds by a hash. Each round is twice as large
     as the one before, so that the tasks agree often while the weights still move fast.
+
+    ``common`` words are encoded once and not in every batch. With them the table also gets what
+    ``unigram.finish_scores`` needs, so that the baseline does not have to read the texts again.
     """
     vocabulary = tokenizer.size + 1
+    id_type = np.min_scalar_type(vocabulary)
+    ready = _spellings(common.words if common else pa.array([], pa.string()), tokenizer, id_type)
+    schema = T.StructType.fromDDL(f"{_SUBWORD_SCHEMA}, {PARTIAL_SCHEMA}" if common else _SUBWORD_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = np.zeros(vocabulary, np.int64)
         for batch in sized_batches(batches, budget=_TEXT_BATCH_BYTES):
-            tokens = subwords_of(batch["text"], tokenizer).to_binary().cast(pa.binary())
-            yield batch.set_column(2, "tokens", tokens)
+            words = ended_words(batch["text"])
+            places = common.places(words.distinct) if common else np.full(len(words.distinct), -1)
+            tokens = _subwords(words, places, ready, tokenizer, id_type).to_binary()
+            learned = Ragged.of_bytes(tokens.filter(pc.not_equal(batch["round"], _HELD_OUT)), id_type)
+            tally += np.bincount(learned.values, minlength=vocabulary)
+            columns = {name: batch[name] for name in ("id", "digest", "round")} | {"tokens": tokens.cast(pa.binary())}
+            baseline = common.partial_scores(words, places) if common else {}
+            yield pa.record_batch(columns | baseline, schema=arrow_schema)
+        yield pa.RecordBatch.from_pylist([{"tokens": tally.tobytes(), "round": _TALLY}], arrow_schema)
 
     texts = ids_and_texts(documents, id_column, text_column, training.alias("training"))
     draw = F.pmod(F.xxhash64("id", "digest"), (1 << rounds) - 1) + 1
     dealt = F.when(F.col("training"), F.length(F.bin(draw)) - 1).otherwise(_HELD_OUT)
     texts = texts.withColumn("digest", F.xxhash64("text")).select("id", "digest", "text", dealt.alias("round"))
-    table = texts.mapInArrow(encode, "id long, digest long, tokens binary, round int")
-    return Subwords(materialize(table, "subwords", partition_by=["round"]), vocabulary, rounds)
+    rows = texts.mapInArrow(encode, schema).withColumn("row", F.monotonically_increasing_id())
+    stored, is_tally = materialize(rows, "subwords", partition_by=["round"]), F.col("round") == _TALLY
+    return Subwords(stored.where(~is_tally), stored.where(is_tally), vocabulary, rounds)
 
 
 def _token_rows(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[Ragged]:
@@ -146,10 +177,10 @@ def train(subwords: Subwords, settings: TrainingSettings = TrainingSettings()) -
     table, vocabulary, id_type = subwords.table, subwords.vocabulary, subwords.id_type
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = (np.bincount(texts.values, minlength=vocabulary) for texts in _token_rows(batches, id_type))
+        counts = (rows.values.reshape(-1, vocabulary).sum(axis=0) for rows in _token_rows(batches, np.int64))
         return sum(counts, np.zeros(vocabulary))
 
-    counts = _summed(table.where(F.col("round") != _HELD_OUT), count, vocabulary)
+    counts = _summed(subwords.tallies, count, vocabulary)
     model = AttentionModel.from_counts(counts, settings.shape, settings.seed)
     per_task = counts.sum() / table.sparkSession.sparkContext.defaultParallelism
     step_windows = max(1, int(np.clip(per_task / settings.steps, *settings.step_tokens)) // settings.shape.stride)

@@ -122,10 +122,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents = spread(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
     training = ~id_remainder("doc_id", 5).eqNullSafe(1)
-    subwords = language_model.tokenize(documents, load_tokenizer(), training)
-    scores = language_model.score(subwords, language_model.train(subwords))
     counts = unigram.count_words(documents.where(training))
-    baseline = unigram.unigram_scores(documents, counts)
+    subwords = language_model.tokenize(documents, load_tokenizer(), training, common=unigram.commonest(counts))
+    scores = language_model.score(subwords, language_model.train(subwords))
+    baseline = unigram.finish_scores(subwords.table, counts)
     key = F.struct("id", "digest")
     return scores.withColumn("key", key).join(baseline.withColumn("key", key).drop("id"), "key").select(
         F.col("id").alias("doc_id"),

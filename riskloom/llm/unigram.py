@@ -14,17 +14,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.buffers import coded_words, offsets_of, sized_batches, split_words
+from riskloom.llm.buffers import Ragged, Words, coded_words, sized_batches, split_words
 from riskloom.llm.frames import ids_and_texts, whole_text
 from riskloom.operators.relational import top_k
 from riskloom.sources.storage import materialize
 
 SMOOTHING = 0.5
 COMMON_WORDS = 200_000
-
 # No word is empty, so the empty string can stand for the end of a text.
-_END = ""
-_MAX_KEY_BYTES = 65
+END = ""
+MAX_KEY_BYTES = 65
+PARTIAL_SCHEMA = "n_tokens long, common_logs double, rare array<string>"
+
 _TEXT_BATCH_BYTES = 16 << 20
 
 
@@ -39,7 +40,7 @@ class WordCounts:
 
 def _bounded_keys(words: pa.Array) -> pa.Array:
     """The words, each very long one as a blank and its SHA-256, which no real word can equal."""
-    is_long = pc.greater(pc.binary_length(words), _MAX_KEY_BYTES)
+    is_long = pc.greater(pc.binary_length(words), MAX_KEY_BYTES)
     digests = [" " + hashlib.sha256(word.as_buffer()).hexdigest() for word in words.filter(is_long)]
     return pc.replace_with_mask(words, is_long, pa.array(digests)) if digests else words
 
@@ -51,7 +52,7 @@ def count_words(documents: DataFrame, text_column: str = "text") -> WordCounts:
         for batch in sized_batches(batches, budget=_TEXT_BATCH_BYTES):
             words, counts = pc.value_counts(split_words(batch["text"])[0]).flatten()
             yield pa.record_batch({"word": _bounded_keys(words), "count": counts})
-            yield pa.record_batch({"word": [_END], "count": [batch.num_rows]})
+            yield pa.record_batch({"word": [END], "count": [batch.num_rows]})
 
     partial = documents.select(whole_text(text_column).alias("text")).mapInArrow(count, "word string, count long")
     # The tasks have combined their words already, so they go to the shuffle as they are.
@@ -61,6 +62,43 @@ def count_words(documents: DataFrame, text_column: str = "text") -> WordCounts:
     return WordCounts(table, tokens or 0, distinct)
 
 
+def ended_words(texts: pa.Array) -> Words:
+    """Each text's words, and then its end."""
+    distinct, coded = coded_words(texts)
+    ended = Ragged(np.insert(coded.values, coded.offsets[1:], len(distinct)), coded.offsets + np.arange(len(texts) + 1))
+    return Words(pa.concat_arrays([distinct, pa.array([END])]), ended)
+
+
+@dataclass(frozen=True, eq=False)
+class CommonWords:
+    """The words that travel with the tasks. ``counts`` ends with a 0, which stands for all others."""
+
+    words: pa.Array
+    counts: np.ndarray
+
+    def places(self, distinct: pa.Array) -> np.ndarray:
+        """Where each word is among the common ones, or -1."""
+        return pc.index_in(_bounded_keys(distinct), self.words).fill_null(-1).to_numpy()
+
+    def partial_scores(self, ended: Words, places: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+        """The columns of ``PARTIAL_SCHEMA``: what common words add to each score, and the words left over."""
+        distinct, (tokens, offsets) = ended
+        seen = self.counts[places]
+        logs = np.where(seen > 0, np.log10(seen + SMOOTHING), 0).take(tokens)
+        rare = np.flatnonzero((seen == 0).take(tokens))
+        rare_offsets = pa.array(np.searchsorted(rare, offsets), pa.int32())
+        return {
+            "n_tokens": np.diff(offsets),
+            "common_logs": np.add.reduceat(logs, offsets[:-1]),
+            "rare": pa.ListArray.from_arrays(rare_offsets, _bounded_keys(distinct).take(tokens[rare])),
+        }
+
+
+def commonest(counts: WordCounts, limit: int = COMMON_WORDS) -> CommonWords:
+    common = top_k(counts.table.where(F.col("count") > 1), limit, F.desc("count")).toArrow()
+    return CommonWords(common["word"].combine_chunks(), np.append(common["count"].to_numpy(), 0))
+
+
 def unigram_scores(
     documents: DataFrame,
     counts: WordCounts,
@@ -73,33 +111,22 @@ def unigram_scores(
     ``digest`` is the XXH64 of the text. Tokens are the words and one end, and a token is known if it
     was counted. ``base_score`` sums ``log10((c + 0.5) / (N + 0.5 (V + 1)))`` over the tokens.
     """
-    common = top_k(counts.table.where(F.col("count") > 1), common_words, F.desc("count")).toArrow()
-    words, word_counts = common["word"].combine_chunks(), np.append(common["count"].to_numpy(), 0)
+    common = commonest(counts, common_words)
 
     def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, budget=_TEXT_BATCH_BYTES):
-            distinct, coded = coded_words(batch["text"])
-            tokens = np.insert(coded.values, coded.offsets[1:], len(distinct))
-            offsets = coded.offsets + np.arange(batch.num_rows + 1)
-            distinct = pa.concat_arrays([_bounded_keys(distinct), pa.array([_END])])
-            seen = word_counts[pc.index_in(distinct, words).fill_null(-1).to_numpy()]
-            is_rare = (seen == 0)[tokens]
-            logs = np.where(seen > 0, np.log10(seen + SMOOTHING), 0)[tokens]
-            rare_offsets = pa.array(offsets_of(is_rare)[offsets], pa.int32())
-            yield pa.record_batch(
-                {
-                    "id": batch["id"],
-                    "digest": batch["digest"],
-                    "n_tokens": np.diff(offsets),
-                    "common_logs": np.add.reduceat(logs, offsets[:-1]),
-                    "rare": pa.ListArray.from_arrays(rare_offsets, distinct.take(tokens[is_rare])),
-                }
-            )
+            words = ended_words(batch["text"])
+            scores = common.partial_scores(words, common.places(words.distinct))
+            yield pa.record_batch({"id": batch["id"], "digest": batch["digest"], **scores})
 
     texts = ids_and_texts(documents, id_column, text_column).withColumn("digest", F.xxhash64("text"))
-    schema = "id long, digest long, n_tokens long, common_logs double, rare array<string>"
-    partial = texts.mapInArrow(score_common, schema).withColumn("row", F.monotonically_increasing_id())
-    partial = materialize(partial, "unigram-scores")
+    partial = texts.mapInArrow(score_common, f"id long, digest long, {PARTIAL_SCHEMA}")
+    stored = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "unigram-scores")
+    return finish_scores(stored, counts)
+
+
+def finish_scores(partial: DataFrame, counts: WordCounts) -> DataFrame:
+    """``unigram_scores`` from stored partial scores, each with ``id``, ``digest`` and a unique ``row``."""
     rare = partial.select("row", F.explode("rare").alias("word")).join(counts.table, "word")
     rare = rare.groupBy("row").agg(
         F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_logs")

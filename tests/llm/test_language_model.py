@@ -3,12 +3,14 @@ import random
 import zlib
 from collections import Counter
 from dataclasses import replace
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm import language_model, queries, unigram
+from riskloom.llm import attention, language_model, queries, unigram
 from riskloom.llm.attention import AttentionModel, Pass, Shape
 from riskloom.llm.buffers import Ragged, offsets_of
 from riskloom.llm.language_model import TrainingSettings
@@ -38,8 +40,8 @@ def plain_log_probability(model, tokens):
     padded, total = [VOCABULARY] * lead + tokens, 0.0
     for place, token in enumerate(tokens):
         seen = parts.embeddings[model.embedding_rows[padded[place - place % shape.stride : place + lead]]]
-        attention = np.exp(seen @ (seen[-1] @ parts.query) + parts.distance_bias[: len(seen)][::-1])
-        hidden = np.maximum(seen[-1] @ parts.from_token + attention / attention.sum() @ seen @ parts.from_context, 0)
+        weights = np.exp(seen @ (seen[-1] @ parts.query) + parts.distance_bias[: len(seen)][::-1])
+        hidden = np.maximum(seen[-1] @ parts.from_token + weights / weights.sum() @ seen @ parts.from_context, 0)
         hidden[-1] = 1
         node = int(model.classes[token]) + 2**shape.depth
         while node > 1:
@@ -72,6 +74,14 @@ def test_the_gradient_matches_finite_differences(model):
     assert Pass(model, windows).gradient() == pytest.approx(expected, abs=1e-6)
 
 
+def test_the_size_of_the_attention_blocks_changes_nothing(model, monkeypatch):
+    windows, _ = model.windows(texts_of([*range(VOCABULARY)], [2, 4, 2]))
+    whole = Pass(model, windows)
+    monkeypatch.setattr(attention, "_WINDOWS_IN_CACHE", 3)
+    assert Pass(model, windows).gradient() == pytest.approx(whole.gradient())
+    assert Pass(model, windows, learning=False).log_probabilities() == pytest.approx(whole.log_probabilities())
+
+
 def test_attention_learns_what_the_previous_token_does_not_tell(spark):
     chance = random.Random(1)
     pairs = [("red", "fire"), ("blue", "sea"), ("green", "grass"), ("white", "snow")]
@@ -154,6 +164,26 @@ def test_very_long_words_are_counted_exactly_under_short_keys(spark, common_word
     assert np.array(sorted(scores.collect())) == pytest.approx(np.array(expected))
 
 
+@pytest.mark.parametrize("common_words", [None, 20])
+def test_subwords_and_their_counts_are_those_of_the_tokenizer(spark, common_words):
+    chance, tokenizer = random.Random(3), load_tokenizer()
+    texts = [*ODD_TEXTS, *(f"{prose(chance, 30)} {'Long' * 30}" for _ in range(30))]
+    documents = frame_of(spark, enumerate(texts))
+    common = common_words and unigram.commonest(unigram.count_words(documents), common_words)
+    subwords = language_model.tokenize(documents, tokenizer, F.col("doc_id") % 3 > 0, common=common)
+
+    def plain_ids(text):
+        spelled = (tokenizer.encode(pa.array([f" {word}"])).values.tolist() for word in words_of(text))
+        return [*chain.from_iterable(spelled), tokenizer.size]
+
+    expected = dict(enumerate(map(plain_ids, texts)))
+    stored = subwords.table.collect()
+    assert {row.id: np.frombuffer(row.tokens, subwords.id_type).tolist() for row in stored} == expected
+    learned = [token for number, ids in expected.items() if number % 3 for token in ids]
+    tally = sum(np.frombuffer(row.tokens, np.int64) for row in subwords.tallies.collect())
+    assert (tally == np.bincount(learned, minlength=subwords.vocabulary)).all()
+
+
 def test_a_training_task_does_not_grow_with_the_corpus(spark):
     cores = spark.sparkContext.defaultParallelism
     for splits, tasks in ((1, 1), (8 * cores, cores), (80 * cores + 1, 11 * cores)):
