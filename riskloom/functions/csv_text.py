@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 # Field texts that mean "no value".
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+FIELD_KINDS = ("missing", "integer", "decimal", "text")
 
 # Possessive quantifiers keep matching linear in the length of a record, however long it is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# The usual spellings, too short to overflow. They need no trial conversion.
+_SHORT_INTEGER = r"\A-?+[0-9]{1,18}+\z"
+_SHORT_DECIMAL = r"\A-?+[0-9]{1,18}+(?:\.[0-9]*+)?+\z"
+_PLAIN_TEXT = rf"\A(?!(?:{'|'.join(MISSING_TOKENS)})\z)[^0-9.+-]"
 
 
 def split_lines(body: Column) -> Column:
@@ -51,6 +56,21 @@ def strict_number(field: str, data_type: str) -> str:
     return rf"if({field} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)"
 
 
+def usual_number(field: str, data_type: str) -> str:
+    """SQL like ``strict_number`` that is cheaper, but may also be null for a rarely used spelling."""
+    pattern = _SHORT_INTEGER if data_type in INTEGER_TYPES else _SHORT_DECIMAL
+    return rf"if({field} RLIKE r'{pattern}', try_cast({field} AS {data_type}), NULL)"
+
+
+def rarely(field: str, expression: str) -> str:
+    """SQL for an expression over ``field`` that few rows reach.
+
+    A lambda stays out of the generated code, which for a dozen columns would otherwise grow past
+    what the JVM compiles and so slow down every row.
+    """
+    return f"transform(array({field}), field -> {expression})[0]"
+
+
 def field_kind(field: Column) -> Column:
     """``missing``, ``integer`` (within 64 bits), ``decimal`` (any other finite number) or ``text``."""
     return (
@@ -59,3 +79,14 @@ def field_kind(field: Column) -> Column:
         .when(field.rlike(_DECIMAL) & (F.abs(field.try_cast("double")) < float("inf")), "decimal")
         .otherwise("text")
     )
+
+
+def field_kind_letter(field: Column) -> Column:
+    """The first letter of ``field_kind``. The usual cases come first, and the rest are kept apart as in ``rarely``."""
+    unusual = F.transform(F.array(field), lambda text: F.substring(field_kind(text), 1, 1))[0]
+    return (
+        F.when(field.isNull(), "m")
+        .when(field.rlike(_SHORT_DECIMAL), F.when(field.contains("."), "d").otherwise("i"))
+        .when(field.rlike(_PLAIN_TEXT), "t")
+        .otherwise(unusual)
+    )

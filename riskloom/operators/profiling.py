@@ -1,16 +1,19 @@
 """Describing tables: shapes, missing values, frequencies and label rates per segment."""
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import literal_array, quoted, round_half_even
 from riskloom.operators.ranking import rank_rows, rank_summary, summary_window
-from riskloom.operators.relational import attach, literal_frame, melt, union_tagged
+from riskloom.operators.relational import attach, literal_frame, melt, union_rows, union_tagged
 from riskloom.schema import text_columns
 
 HIGH_MISSING_PERCENT = 50
+# Spark generates code for an aggregate of up to 100 running values, and a column's range needs four.
+_COLUMNS_PER_AGGREGATE = 24
 
 
 def shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -39,13 +42,25 @@ def count_missing(frame: DataFrame, columns: Sequence[str] | None = None) -> Dat
     )
 
 
+def _number_ranges(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column_name, min_value, max_value, mean_abs)``, aggregated before the columns become rows."""
+    schema = "column_name string, min_value double, max_value double, mean_abs double"
+    parts = [literal_frame(frame.sparkSession, [], schema)]
+    for names in batched(columns, _COLUMNS_PER_AGGREGATE):
+        values = (f"double({quoted(name)})" for name in names)
+        ranges = ", ".join(
+            f"struct(min({value}) AS min_value, max({value}) AS max_value, avg(abs({value})) AS mean_abs)"
+            for value in values
+        )
+        totals = frame.selectExpr(f"array({ranges}) AS ranges").select(F.posexplode("ranges"))
+        parts.append(totals.select(F.get(literal_array(names), "pos").alias("column_name"), "col.*"))
+    return union_rows(parts)
+
+
 def summarise_values(frame: DataFrame) -> DataFrame:
     """``count_missing``, plus each number column's range and mean size, and each text column's variety."""
     text = text_columns(frame.schema)
-    numbers = melt(frame, [name for name in frame.columns if name not in text]).groupBy("column_name")
-    ranges = numbers.agg(
-        F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.avg(F.abs("value")).alias("mean_abs")
-    )
+    ranges = _number_ranges(frame, [name for name in frame.columns if name not in text])
     texts = melt(frame, text, value_type="string").groupBy("column_name")
     variety = texts.agg(F.count_distinct("value").alias("distinct_texts"))
     none_seen = F.when(F.col("data_type") == "string", 0)

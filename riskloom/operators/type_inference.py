@@ -1,11 +1,13 @@
 """Column types from the text of all their fields, with the counts that led to each choice."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.csv_text import field_kind
-
-_KINDS = ("missing", "integer", "decimal", "text")
+from riskloom.functions.columns import as_column, literal_array
+from riskloom.functions.csv_text import FIELD_KINDS, field_kind, field_kind_letter
+from riskloom.operators.relational import literal_frame
 
 
 def infer_types(fields: DataFrame, columns: DataFrame) -> DataFrame:
@@ -16,12 +18,29 @@ def infer_types(fields: DataFrame, columns: DataFrame) -> DataFrame:
     """
     kinds = fields.select("column_name", field_kind(F.col("text")).alias("kind"))
     counts = kinds.groupBy("column_name").agg(
-        *(F.count_if(F.col("kind") == kind).alias(f"{kind}_fields") for kind in _KINDS)
+        *(F.count_if(F.col("kind") == kind).alias(f"{kind}_fields") for kind in FIELD_KINDS)
     )
+    return _with_types(columns, counts)
+
+
+def infer_table_types(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``infer_types`` for text that is already in columns.
+
+    Records are counted by the kinds of all their fields, so only those patterns are taken apart by column.
+    """
+    pattern = F.concat(*(field_kind_letter(as_column(name)) for name in names))
+    patterns = table.select(pattern.alias("pattern")).groupBy("pattern").count()
+    kinds = patterns.select("count", F.posexplode(F.split("pattern", "")).alias("position", "kind"))
+    by_column = kinds.groupBy(F.get(literal_array(names), "position").alias("column_name"))
+    counts = (F.sum(F.when(F.col("kind") == kind[0], F.col("count"))).alias(f"{kind}_fields") for kind in FIELD_KINDS)
+    return _with_types(literal_frame(table.sparkSession, zip(names), "column_name string"), by_column.agg(*counts))
+
+
+def _with_types(columns: DataFrame, counts: DataFrame) -> DataFrame:
     only_integers = F.expr("integer_fields > 0 AND missing_fields + decimal_fields = 0")
     inferred = F.when(F.col("text_fields") > 0, "string").when(only_integers, "bigint")
     return (
         columns.join(counts, "column_name", "left")
-        .fillna(0, [f"{kind}_fields" for kind in _KINDS])
+        .fillna(0, [f"{kind}_fields" for kind in FIELD_KINDS])
         .withColumn("inferred_type", inferred.otherwise("double"))
     )
