@@ -1,5 +1,6 @@
 """Checks of keys and grain. Rows are counted per key first, so a heavy key joins as one row."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import quoted
 from riskloom.operators.rollup import sum_or_zero
 
+GRAIN_ROWS_PER_TASK = 500_000
+
 
 def audit_link(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """One row on how well a child table's key refers to its parents.
@@ -38,9 +41,16 @@ def audit_grain(frame: DataFrame, grain: Sequence[str]) -> DataFrame:
     """The keys that should have one row but have more: their ``row_count`` and ``versions``.
 
     One version means plain repeats; more mean that the rows contradict each other. Rows with a
-    null in the key are ignored.
+    null in the key are ignored. The frame is counted first, so it should be cheap to read.
+
+    Nearly all rows differ, so grouping within a scan would hold a whole file split in memory and
+    save nothing. Rows are first dealt to as many tasks as their number needs, and the versions of
+    one key to different tasks.
     """
-    copies = frame.dropna(subset=list(grain)).groupBy(*map(quoted, frame.columns)).count()
+    columns, cores = list(map(quoted, frame.columns)), frame.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(frame.count() / GRAIN_ROWS_PER_TASK))
+    shared = frame.dropna(subset=list(grain)).withColumn("_share", F.pmod(F.xxhash64(*columns), F.lit(tasks)))
+    copies = shared.repartition(tasks, "_share", *grain).groupBy("_share", *columns).count()
     return (
         copies.groupBy(*grain)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
