@@ -7,7 +7,7 @@ from riskloom.functions.gradients import bin_goes_left
 from riskloom.functions.trees import Node, leaf_values
 from riskloom.training import shards, splitting
 from riskloom.training.boosting import fit_all
-from riskloom.training.growth import ROOT
+from riskloom.training.growth import ROOT, Sapling
 from riskloom.training.settings import BoostingSettings, Trial
 
 
@@ -44,3 +44,40 @@ def test_a_packed_tree_gives_the_same_leaf_values(leaves):
     codes = dice.integers(0, 256, (9, 5000), np.uint8)
     [expected] = leaf_values([tree], codes, 5000, bin_goes_left)
     assert (shards.PackedTree.of(tree).leaf_values(codes) == expected).all()
+
+
+def grown(spark, **settings) -> tuple[list, int]:
+    """Five trees on three shards of random codes, and the number of nodes examined for them."""
+    dice, stored = np.random.default_rng(0), []
+    for _ in range(3):
+        codes = dice.integers(0, 40, (12, 2000), np.uint8)
+        labels = (dice.random(2000) < codes[0] / 80 + codes[1] / 160).astype(np.int8)
+        parts = (dice.integers(2**64, size=2000, dtype=np.uint64), labels, np.ones(2000, np.int32), codes)
+        stored.append((tuple(part.tobytes() for part in parts), np.full((1, 2000), -0.5)))
+    trial = Trial(0, BoostingSettings(**settings))
+    saplings = [Sapling.plant(trial, 1.0, round_no, np.full(12, 40), 6000) for round_no in range(1, 6)]
+    trees = splitting.grow_trees(spark.sparkContext.parallelize(stored, 3), {0: saplings})[0]
+    return trees, sum(len(sapling.offers) for sapling in saplings)
+
+
+def test_guessing_the_weakest_gain_spares_nodes_and_never_changes_a_tree(spark, monkeypatch):
+    trees, examined = grown(spark, max_leaves=6)
+    monkeypatch.setattr(splitting, "LIKELY_GAIN_SHARE", 0)
+    unguessed, all_examined = grown(spark, max_leaves=6)
+    monkeypatch.setattr(splitting, "LIKELY_GAIN_SHARE", 3)
+    assert trees == unguessed == grown(spark, max_leaves=6)[0]
+    assert examined < all_examined
+
+
+def test_a_large_side_comes_from_its_parent_whether_sums_are_packed_or_not(spark, monkeypatch):
+    trees, sizes, one_pass = grown(spark, max_leaves=3)[0], [], splitting._one_pass
+
+    def recording(blocks, saplings, new_trees, requests):
+        sizes.extend(saplings[0].size_of(request.leaf) for request in requests if request.leaf != ROOT)
+        return one_pass(blocks, saplings, new_trees, requests)
+
+    monkeypatch.setattr(splitting, "_one_pass", recording)
+    monkeypatch.setattr(splitting, "SMALL_LEAF_ROWS", 700)
+    monkeypatch.setattr(splitting, "MAX_CHUNK_ROWS", 5000)
+    assert grown(spark, max_leaves=3)[0] == trees
+    assert len(sizes) == len(trees)
