@@ -1,5 +1,9 @@
 """How many passes over the shards boosting takes, on made-up rows."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -81,3 +85,18 @@ def test_a_large_side_comes_from_its_parent_whether_sums_are_packed_or_not(spark
     monkeypatch.setattr(splitting, "MAX_CHUNK_ROWS", 5000)
     assert grown(spark, max_leaves=3)[0] == trees
     assert len(sizes) == len(trees)
+
+
+def test_a_settled_worker_skips_its_libraries_but_still_collects_new_garbage():
+    script = """
+import gc
+from riskloom.training.splitting import _settle_worker
+_settle_worker()
+assert len(gc.get_objects()) < 1000
+cycle = []
+cycle.append(cycle)
+_settle_worker()
+del cycle
+assert gc.collect() >= 1
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], check=True)
