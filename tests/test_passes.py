@@ -9,7 +9,7 @@ import pytest
 
 from riskloom.functions.gradients import bin_goes_left
 from riskloom.functions.trees import Node, leaf_values
-from riskloom.training import shards, splitting
+from riskloom.training import shards, shipping, splitting
 from riskloom.training.boosting import fit_all
 from riskloom.training.growth import ROOT, Sapling
 from riskloom.training.settings import BoostingSettings, Trial
@@ -100,3 +100,9 @@ del cycle
 assert gc.collect() >= 1
 """
     subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], check=True)
+
+
+def test_the_code_of_both_stages_is_pickled_once_for_many_passes(spark):
+    shipping._pickled_code.cache_clear()
+    grown(spark, max_leaves=2)
+    assert shipping._pickled_code.cache_info()[:2] == (8, 2)
