@@ -106,3 +106,20 @@ def test_the_code_of_both_stages_is_pickled_once_for_many_passes(spark):
     shipping._pickled_code.cache_clear()
     grown(spark, max_leaves=2)
     assert shipping._pickled_code.cache_info()[:2] == (8, 2)
+
+
+def test_a_tree_on_few_columns_gathers_only_those_and_what_its_margins_need(spark, monkeypatch):
+    take = shards.Block.take
+
+    class Watched(shards.Block):
+        @staticmethod
+        def of(stored):
+            return Watched(*plain_block(stored))
+
+        def take(self, rows, features):
+            assert len(features) <= 3 + 4
+            return take(self, rows, range(len(self.codes)))
+
+    plain_block, trees = shards.Block.of, grown(spark, max_leaves=2, column_share=0.25)[0]
+    monkeypatch.setattr(splitting, "Block", Watched)
+    assert grown(spark, max_leaves=2, column_share=0.25)[0] == trees
