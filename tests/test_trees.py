@@ -110,6 +110,17 @@ def test_shapley_values_are_exact_on_paths_too_long_to_tabulate():
     np.testing.assert_allclose(shapley_matrix(model, features, rows, background).T, expected, atol=1e-12)
 
 
+def test_rows_are_not_sorted_for_a_path_of_twelve_features(monkeypatch):
+    dice, features = random.Random(7), list("abcdefghijkl")
+    model = [grow(dice, features, chain=True)]
+    rows, background = (np.random.default_rng(7).random((2, 12, 60)) > 0.1).astype(float)
+    with monkeypatch.context() as patch:
+        patch.setattr("riskloom.functions.shapley._MAX_TABULATED_FEATURES", 0)
+        by_sorting = shapley_matrix(model, features, rows, background)
+    monkeypatch.delattr(np, "unique")
+    assert by_sorting.any() and (shapley_matrix(model, features, rows, background) == by_sorting).all()
+
+
 def test_shapley_values_add_up_on_a_path_of_seventy_features():
     dice, features = random.Random(6), [f"f{no}" for no in range(70)]
     model = [grow(dice, features, chain=True)]
